@@ -192,8 +192,8 @@ GROUP BY s.product_id
 
 FIRST_LAST_PRICE_SQL = """
 SELECT product_id,
-       arg_min(price, (crawl_timestamp, id)) AS price_old,
-       arg_max(price, (crawl_timestamp, id)) AS price_new
+       arg_min_null(price, (crawl_timestamp, id)) AS price_old,
+       arg_max_null(price, (crawl_timestamp, id)) AS price_new
 FROM price_history WHERE crawl_timestamp IS NOT NULL
 GROUP BY product_id
 """

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.plans import features
+from shelfwatch.operators import latest
+from shelfwatch.plans import features, reports
+from shelfwatch.sources import csv, tables
 from shelfwatch.session import work_dir
 from shelfwatch.sources.tables import read_table
 
@@ -60,3 +62,90 @@ def product_features(spark: SparkSession, base: str, as_of=features.DEFAULT_AS_O
                                    as_of=as_of)
     paths = features.write_feature_outputs(df, work_dir(spark, "product_features"))
     return spark.read.parquet(paths["features"])
+
+
+# ---------------------------------------------------------------- reports
+
+def _written(df: DataFrame, order, label: str) -> DataFrame:
+    """Write a report in its order below the work folder; return what was written."""
+    path = work_dir(df.sparkSession, label)
+    df.orderBy(*order).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _report_inputs(spark: SparkSession, base: str):
+    return (_t(spark, base, "products"), _t(spark, base, "sellers"), _t(spark, base, "price_history"),
+            _t(spark, base, "sales_history"), _t(spark, base, "rating_history"), _t(spark, base, "product_details"))
+
+
+def latest_rows(spark: SparkSession, base: str) -> DataFrame:
+    return latest.latest_rows_with_ties(_t(spark, base, "price_history"))
+
+
+def latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    products, sellers, prices, sales, ratings, details = _report_inputs(spark, base)
+    df = reports.latest_snapshot(products, prices, sales, ratings, details, sellers)
+    return _written(df, reports.snapshot_order(), "latest_snapshot")
+
+
+def latest_snapshot_one_row(spark: SparkSession, base: str) -> DataFrame:
+    products, sellers, prices, sales, ratings, details = _report_inputs(spark, base)
+    df = reports.latest_snapshot(products, prices, sales, ratings, details, sellers, one_row=True)
+    return _written(df, reports.snapshot_order(), "latest_snapshot_one_row")
+
+
+def bestseller_flag(spark: SparkSession, base: str) -> DataFrame:
+    return reports.bestseller_flag(_t(spark, base, "sales_history"))
+
+
+def bestseller_flag_approx(spark: SparkSession, base: str) -> DataFrame:
+    return reports.bestseller_flag(_t(spark, base, "sales_history"), approximate=True)
+
+
+def _export_history(spark: SparkSession, base: str, table: str) -> DataFrame:
+    df = reports.export_history(_t(spark, base, table), _t(spark, base, "products"), table)
+    return _written(df, reports.history_order(), f"export_{table}")
+
+
+def export_price_history(spark: SparkSession, base: str) -> DataFrame:
+    return _export_history(spark, base, "price_history")
+
+
+def export_sales_history(spark: SparkSession, base: str) -> DataFrame:
+    return _export_history(spark, base, "sales_history")
+
+
+def export_rating_history(spark: SparkSession, base: str) -> DataFrame:
+    return _export_history(spark, base, "rating_history")
+
+
+def export_product_details(spark: SparkSession, base: str) -> DataFrame:
+    df = reports.export_product_details(_t(spark, base, "product_details"), _t(spark, base, "products"),
+                                        _t(spark, base, "sellers"))
+    return _written(df, reports.details_order(), "export_product_details")
+
+
+def export_products(spark: SparkSession, base: str) -> DataFrame:
+    return reports.export_products(_t(spark, base, "products"), work_dir(spark, "export_products"))
+
+
+def export_sellers(spark: SparkSession, base: str) -> DataFrame:
+    return reports.export_sellers(_t(spark, base, "sellers"), work_dir(spark, "export_sellers"))
+
+
+def detail_json_fields(spark: SparkSession, base: str) -> DataFrame:
+    return reports.detail_json_fields(_t(spark, base, "product_details"))
+
+
+def export_all(spark: SparkSession, base: str, only: str | None = None, names: dict | None = None) -> DataFrame:
+    products, sellers, prices, sales, ratings, details = _report_inputs(spark, base)
+    frames = reports.report_frames(products, sellers, prices, sales, ratings, details)
+    return reports.export_all(frames, work_dir(spark, "export_all"), only=only, names=names)
+
+
+def csv_export(spark: SparkSession, base: str, name: str | None = None) -> DataFrame:
+    """Write the products report as one headed CSV file and read it back."""
+    out = f"{work_dir(spark, 'csv_export')}/{csv.report_name('products', name)}"
+    products = _t(spark, base, "products")
+    csv.write_csv(products, out, reports.products_order(), single_file=True)
+    return csv.read_csv(spark, out, tables.PRODUCTS)
