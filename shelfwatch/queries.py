@@ -8,14 +8,20 @@ below the session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import logging
 
-from shelfwatch.operators import latest
-from shelfwatch.plans import features, reports
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from shelfwatch.operators import dedup, latest
+from shelfwatch.plans import features, regularize, reports
 from shelfwatch.sources import csv, tables
 from shelfwatch.session import work_dir
 from shelfwatch.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, base: str, name: str, *cols: str) -> DataFrame:
     return read_table(spark, base, name, *cols)
@@ -149,3 +155,141 @@ def csv_export(spark: SparkSession, base: str, name: str | None = None) -> DataF
     products = _t(spark, base, "products")
     csv.write_csv(products, out, reports.products_order(), single_file=True)
     return csv.read_csv(spark, out, tables.PRODUCTS)
+
+
+# ---------------------------------------------------------------- sections and regularisation
+
+def section_labels(spark: SparkSession, base: str) -> DataFrame:
+    return regularize.section_labels(_t(spark, base, "price_history"))
+
+
+def section_filter(spark: SparkSession, base: str) -> DataFrame:
+    return regularize.section_filter(_t(spark, base, "price_history"))
+
+
+def section_counts(spark: SparkSession, base: str) -> DataFrame:
+    return regularize.section_counts(_t(spark, base, "price_history", "crawl_timestamp"))
+
+
+def daily_section_pivot(spark: SparkSession, base: str) -> DataFrame:
+    return regularize.daily_section_pivot(_t(spark, base, "price_history", "crawl_timestamp"))
+
+
+def section_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return regularize.section_coverage(daily_section_pivot(spark, base))
+
+
+def dedup_ignoring_id(spark: SparkSession, base: str) -> DataFrame:
+    return dedup.dedup_ignoring(_t(spark, base, "price_history"), "id")
+
+
+def dedup_sections(spark: SparkSession, base: str, keep: str = "first") -> DataFrame:
+    labelled = regularize.with_sections(_t(spark, base, "price_history")).where(
+        F.col("crawl_section").isNotNull())
+    return regularize.dedup_sections(labelled, keep).select(
+        "id", "product_id", "date", "crawl_section", "crawl_timestamp", "price")
+
+
+def regularize_history(spark: SparkSession, base: str) -> DataFrame:
+    """Regularise the price history, log the rows each step removed, write it."""
+    steps = regularize.regularize_steps(_t(spark, base, "price_history"), _t(spark, base, "products"))
+    observed = {}
+    for name in ("joined", "sectioned", "unique"):
+        observed[name] = Observation(f"rows_{name}")
+    joined = steps["joined"].observe(observed["joined"], F.count(F.lit(1)).alias("n"))
+    # Rebuild the chain on the observed input so one write fills every metric.
+    labelled = regularize.with_sections(joined)
+    sectioned = labelled.where(F.col("crawl_section").isNotNull()).observe(
+        observed["sectioned"], F.count(F.lit(1)).alias("n"))
+    unique_rows = dedup.dedup_ignoring(sectioned, "id").observe(observed["unique"], F.count(F.lit(1)).alias("n"))
+    result = regularize.dedup_sections(unique_rows, "first").select(*steps["result"].columns)
+    path = work_dir(spark, "regularized_price_history")
+    result.write.mode("overwrite").partitionBy("date").parquet(path)
+    n = {k: o.get["n"] for k, o in observed.items()}
+    written = spark.read.parquet(path)
+    log.info("regularize: %d joined rows, %d removed by the section filter, %d exact re-loads removed, "
+             "%d section duplicates removed", n["joined"], n["joined"] - n["sectioned"],
+             n["sectioned"] - n["unique"], n["unique"] - written.count())
+    return written.select(*steps["result"].columns)
+
+
+def _regular(spark: SparkSession, base: str) -> DataFrame:
+    return regularize.regularize_history(_t(spark, base, "price_history"), _t(spark, base, "products"))
+
+
+def daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    return regularize.daily_counts(_regular(spark, base))
+
+
+def observation_frequency(spark: SparkSession, base: str) -> DataFrame:
+    return regularize.observation_frequency(_regular(spark, base))
+
+
+def observation_histogram(spark: SparkSession, base: str) -> DataFrame:
+    return regularize.observation_histogram(_regular(spark, base))
+
+
+# ---------------------------------------------------------------- lookups
+
+def product_ids(spark: SparkSession, base: str) -> DataFrame:
+    return _t(spark, base, "products", "id").orderBy("id")
+
+
+def products_by_category(spark: SparkSession, base: str, category_id: int = 41017) -> DataFrame:
+    return _t(spark, base, "products").where(F.col("category_id") == F.lit(category_id)).orderBy("id")
+
+
+def preview(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    return _t(spark, base, "products").orderBy("id").limit(n)
+
+
+def product_day_lookup(spark: SparkSession, base: str, product_id: int | None = None, day=None) -> DataFrame:
+    """Price rows of one product, optionally on one calendar date.
+
+    Without an explicit product the smallest observed product id is used.
+    The product and day predicates are literals, so they reach the Parquet scan
+    (row groups are skipped on their min/max statistics).
+    """
+    prices = _t(spark, base, "price_history")
+    if product_id is None:
+        product_id = prices.agg(F.min("product_id")).first()[0]
+    out = prices.where(F.col("product_id") == F.lit(product_id))
+    if day is not None:
+        start = dt.datetime.combine(day, dt.time())
+        out = out.where((F.col("crawl_timestamp") >= F.lit(start))
+                        & (F.col("crawl_timestamp") < F.lit(start + dt.timedelta(days=1))))
+    return out
+
+
+def drop_missing_seller(spark: SparkSession, base: str) -> DataFrame:
+    return _t(spark, base, "product_details").where(F.col("seller_id").isNotNull())
+
+
+def dedup_keep_last(spark: SparkSession, base: str) -> DataFrame:
+    return dedup.keep_last(_t(spark, base, "product_details"), ["product_id"], ["id"])
+
+
+def distinct_counts(spark: SparkSession, base: str) -> DataFrame:
+    products = _t(spark, base, "price_history", "product_id").agg(
+        F.count_distinct("product_id").alias("distinct_products"))
+    sellers = (_t(spark, base, "product_details", "seller_id")
+               .where(F.col("seller_id").isNotNull() & (F.col("seller_id") != 0))
+               .agg(F.count_distinct("seller_id").alias("distinct_sellers")))
+    return products.crossJoin(sellers)
+
+
+# Reference SQL (DuckDB, tables as views) for the lookups above.
+PRODUCT_IDS_SQL = "SELECT id FROM products"
+PRODUCTS_BY_CATEGORY_SQL = "SELECT * FROM products WHERE category_id = 41017"
+PREVIEW_SQL = "SELECT * FROM products ORDER BY id LIMIT 5"
+PRODUCT_DAY_LOOKUP_SQL = "SELECT * FROM price_history WHERE product_id = (SELECT min(product_id) FROM price_history)"
+DROP_MISSING_SELLER_SQL = "SELECT * FROM product_details WHERE seller_id IS NOT NULL"
+DEDUP_KEEP_LAST_SQL = """
+SELECT d.* FROM product_details d
+WHERE d.id = (SELECT max(id) FROM product_details x WHERE x.product_id = d.product_id)
+"""
+DISTINCT_COUNTS_SQL = """
+SELECT (SELECT count(DISTINCT product_id) FROM price_history) AS distinct_products,
+       (SELECT count(DISTINCT seller_id) FROM product_details WHERE seller_id IS NOT NULL AND seller_id <> 0)
+         AS distinct_sellers
+"""
