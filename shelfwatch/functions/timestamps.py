@@ -39,11 +39,22 @@ def file_name_time(path: Column) -> Column:
 
 
 def micros_since_midnight(ts: Column) -> Column:
-    """Time of day of a ``timestamp_ntz`` in microseconds."""
-    midnight = F.to_date(ts).cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", midnight, ts)
+    """Time of day of a ``timestamp_ntz`` in microseconds.
+
+    Built from the wall-clock fields, so no session time zone (and no
+    daylight-saving gap) enters the arithmetic.
+    """
+    seconds = F.date_part(F.lit("SECOND"), ts)  # decimal(8,6): seconds with the fraction
+    return (F.hour(ts).cast("long") * F.lit(MICROS_PER_HOUR)
+            + F.minute(ts).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long"))
+
+
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of the wall-clock reading (zone-free)."""
+    return F.unix_date(F.to_date(ts)).cast("long") * F.lit(MICROS_PER_DAY) + micros_since_midnight(ts)
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """Microseconds from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Wall-clock microseconds from ``start`` to ``end`` (negative when end is earlier)."""
+    return wall_clock_micros(end) - wall_clock_micros(start)

@@ -14,9 +14,9 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import dedup, latest
-from shelfwatch.plans import features, regularize, reports
-from shelfwatch.sources import csv, tables
+from shelfwatch.operators import dedup, latest, profiling
+from shelfwatch.plans import cleaning, features, regularize, reports
+from shelfwatch.sources import csv, snapshots, tables
 from shelfwatch.session import work_dir
 from shelfwatch.sources.tables import read_table
 
@@ -293,3 +293,123 @@ SELECT (SELECT count(DISTINCT product_id) FROM price_history) AS distinct_produc
        (SELECT count(DISTINCT seller_id) FROM product_details WHERE seller_id IS NOT NULL AND seller_id <> 0)
          AS distinct_sellers
 """
+
+
+# ---------------------------------------------------------------- cleaning and profiling
+
+def _observations(spark: SparkSession, base: str) -> DataFrame:
+    runs, items = snapshots.landed_tables(spark, base)
+    return snapshots.observations(runs, items)
+
+
+def clean_tables(spark: SparkSession, base: str) -> DataFrame:
+    products, sellers, prices, sales, ratings, details = _report_inputs(spark, base)
+    exported = reports.export_product_details(details, products, sellers)
+    frames = {"products": products, "sellers": sellers,
+              "price_history": reports.export_history(prices, products, "price_history"),
+              "sales_history": reports.export_history(sales, products, "sales_history"),
+              "rating_history": reports.export_history(ratings, products, "rating_history"),
+              "product_details": exported.observe(obs := Observation("seller_rows"),
+                                                  F.count(F.lit(1)).alias("n"),
+                                                  F.count_if(F.col("seller_id").isNull()).alias("no_seller"))}
+    cleaned = cleaning.clean_tables(frames, work_dir(spark, "clean_tables"))
+    log.info("clean_tables: %d of %d detail rows removed for a missing seller",
+             obs.get["no_seller"], obs.get["n"])
+    return cleaned
+
+
+def clean_brand(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.clean_brand(_t(spark, base, "product_details", "id", "brand"))
+
+
+def badge_codes(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.badge_codes(_t(spark, base, "product_details", "id", "badges"))
+
+
+def parse_json_column(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.parse_json_column(_t(spark, base, "product_details", "id", "brand"))
+
+
+def coercion_loss(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.coercion_loss(_observations(spark, base))
+
+
+def coerce_numeric(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.coerce_numeric(_observations(spark, base))
+
+
+def parse_timestamps(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    return cleaning.parse_timestamps(_t(spark, base, "crawl_runs"), strict)
+
+
+def cleaning_audit(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.cleaning_audit(_t(spark, base, "product_details"), _t(spark, base, "products"),
+                                   _t(spark, base, "sellers"), _t(spark, base, "price_history"))
+
+
+def describe_table(spark: SparkSession, base: str) -> DataFrame:
+    prices = _t(spark, base, "price_history")
+    products = _t(spark, base, "products")
+    return profiling.describe([(prices, ["price", "original_price", "discount", "discount_rate"])],
+                              [(products, ["name", "category_name"])])
+
+
+def describe_table_approx(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.describe_approx(_t(spark, base, "price_history"),
+                                     ["price", "original_price", "discount", "discount_rate"])
+
+
+def null_profile(spark: SparkSession, base: str, non_zero_only: bool = False) -> DataFrame:
+    return profiling.null_profile(_t(spark, base, "product_details"), non_zero_only)
+
+
+def table_summary(spark: SparkSession, base: str) -> DataFrame:
+    time_cols = {"products": "created_at", "sellers": "last_updated"}
+    names = ["products", "price_history", "sales_history", "rating_history", "product_details", "sellers"]
+    return profiling.table_summary([(n, _t(spark, base, n), time_cols.get(n, "crawl_timestamp")) for n in names])
+
+DESCRIBE_TABLE_SQL = """
+WITH n AS (
+  UNPIVOT (SELECT CAST(price AS DOUBLE) AS price, CAST(original_price AS DOUBLE) AS original_price,
+                  CAST(discount AS DOUBLE) AS discount, CAST(discount_rate AS DOUBLE) AS discount_rate
+           FROM price_history)
+  ON price, original_price, discount, discount_rate INTO NAME "column" VALUE v),
+t AS (UNPIVOT (SELECT name, category_name FROM products) ON name, category_name INTO NAME "column" VALUE v),
+tf AS (SELECT "column", v, count(*) AS c FROM t WHERE v IS NOT NULL GROUP BY ALL)
+SELECT "column", CAST(count(v) AS BIGINT) AS count, CAST(NULL AS BIGINT) AS distinct, CAST(NULL AS VARCHAR) AS mode,
+       CAST(NULL AS BIGINT) AS mode_freq, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM n GROUP BY "column"
+UNION ALL
+SELECT "column", CAST(sum(c) AS BIGINT), CAST(count(*) AS BIGINT), arg_min(v, (-c, v)), CAST(max(c) AS BIGINT),
+       NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM tf GROUP BY "column"
+"""
+
+NULL_PROFILE_SQL = """
+UNPIVOT (SELECT CAST(count_if(id IS NULL) AS BIGINT) AS id, CAST(count_if(product_id IS NULL) AS BIGINT) AS product_id,
+                CAST(count_if(brand IS NULL) AS BIGINT) AS brand, CAST(count_if(categories IS NULL) AS BIGINT) AS categories,
+                CAST(count_if(specifications IS NULL) AS BIGINT) AS specifications,
+                CAST(count_if(badges IS NULL) AS BIGINT) AS badges, CAST(count_if(seller_id IS NULL) AS BIGINT) AS seller_id,
+                CAST(count_if(crawl_timestamp IS NULL) AS BIGINT) AS crawl_timestamp
+         FROM product_details)
+ON COLUMNS(*) INTO NAME "column" VALUE nulls
+"""
+
+TABLE_SUMMARY_SQL = """
+SELECT 'products' AS table_name, count(*) AS rows, 7 AS columns, min(created_at) AS time_min, max(created_at) AS time_max FROM products
+UNION ALL SELECT 'price_history', count(*), 7, min(crawl_timestamp), max(crawl_timestamp) FROM price_history
+UNION ALL SELECT 'sales_history', count(*), 5, min(crawl_timestamp), max(crawl_timestamp) FROM sales_history
+UNION ALL SELECT 'rating_history', count(*), 5, min(crawl_timestamp), max(crawl_timestamp) FROM rating_history
+UNION ALL SELECT 'product_details', count(*), 8, min(crawl_timestamp), max(crawl_timestamp) FROM product_details
+UNION ALL SELECT 'sellers', count(*), 5, min(last_updated), max(last_updated) FROM sellers
+"""
+
+PARSE_TIMESTAMPS_SQL = r"""
+SELECT file_name,
+       CASE WHEN regexp_matches(start_time, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
+            THEN TRY_CAST(replace(start_time, 'T', ' ') AS TIMESTAMP) END AS start_time,
+       CASE WHEN regexp_matches(end_time, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
+            THEN TRY_CAST(replace(end_time, 'T', ' ') AS TIMESTAMP) END AS end_time
+FROM crawl_runs
+"""
