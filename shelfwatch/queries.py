@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import dedup, latest, profiling
-from shelfwatch.plans import cleaning, features, regularize, reports
-from shelfwatch.sources import csv, snapshots, tables
+from shelfwatch.plans import cleaning, features, regularize, reports, warehouse
+from shelfwatch.sources import categories, csv, snapshots, tables
 from shelfwatch.session import work_dir
 from shelfwatch.sources.tables import read_table
 
@@ -413,3 +413,151 @@ SELECT file_name,
             THEN TRY_CAST(replace(end_time, 'T', ' ') AS TIMESTAMP) END AS end_time
 FROM crawl_runs
 """
+
+
+# ---------------------------------------------------------------- landed snapshots and loading
+
+def _landed(spark: SparkSession, base: str):
+    return snapshots.landed_tables(spark, base)
+
+
+def snapshot_flatten(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.snapshot_flatten(_observations(spark, base))
+
+
+def product_rows(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.product_rows(_observations(spark, base))
+
+
+def price_rows(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.price_rows(_observations(spark, base))
+
+
+def sales_rows(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.sales_rows(_observations(spark, base))
+
+
+def rating_rows(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.rating_rows(_observations(spark, base))
+
+
+def detail_rows(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.detail_rows(_observations(spark, base))
+
+
+def detail_rows_full(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.detail_rows_full(_observations(spark, base))
+
+
+def reject_invalid(spark: SparkSession, base: str) -> DataFrame:
+    """Failed and rejected items with a reason, written to a quarantine table."""
+    rejected = warehouse.reject_invalid(warehouse.classified_items(*_landed(spark, base)))
+    path = work_dir(spark, "quarantine")
+    rejected.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def union_runs(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.union_runs(*_landed(spark, base))
+
+
+def snapshot_catalog(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.snapshot_catalog(_t(spark, base, "crawl_runs"))
+
+
+def snapshot_scan(spark: SparkSession, base: str) -> DataFrame:
+    runs, items = _landed(spark, base)
+    skipped = [r.file_name for r in warehouse.unreadable_files(runs).collect()]
+    if skipped:
+        log.warning("skipped unreadable snapshot files: %s", ", ".join(skipped))
+    return warehouse.snapshot_scan(runs, items)
+
+
+def category_scan(spark: SparkSession, base: str) -> DataFrame:
+    return categories.read_categories(spark, tables.table_path(base, "categories"))
+
+
+def category_run_stats(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.category_run_stats(*_landed(spark, base))
+
+
+def run_stats(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.run_stats(*_landed(spark, base))
+
+
+def run_log_append(spark: SparkSession, base: str, crawl_type: str = "full") -> DataFrame:
+    """Append one run record per loaded file to a run log; return the records."""
+    rows = warehouse.run_log_rows(*_landed(spark, base), crawl_type=crawl_type)
+    path = f"{work_dir(spark, 'warehouse')}/crawl_logs"
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def new_vs_updated(spark: SparkSession, base: str) -> DataFrame:
+    st = warehouse.stored(warehouse.classified_items(*_landed(spark, base)))
+    return warehouse.new_vs_updated(st, _t(spark, base, "products", "id"))
+
+
+def assign_ids(spark: SparkSession, base: str) -> DataFrame:
+    st = warehouse.with_load_sequence(warehouse.stored(warehouse.classified_items(*_landed(spark, base))))
+    maxima = {t.split("_")[0] if t != "product_details" else "detail": warehouse.table_max_id(_t(spark, base, t, "id"))
+              for t in tables.HISTORY_TABLES}
+    return warehouse.assign_ids(st, maxima)
+
+
+def history_append(spark: SparkSession, base: str) -> DataFrame:
+    """Append newly loaded price rows (ids continuing the stored sequence),
+    partitioned by run date; return the appended rows."""
+    st = warehouse.with_load_sequence(warehouse.stored(warehouse.classified_items(*_landed(spark, base))))
+    rows = warehouse.history_rows(st, warehouse.table_max_id(_t(spark, base, "price_history", "id")),
+                                  "price_history")
+    path = f"{work_dir(spark, 'warehouse')}/price_history"
+    rows.withColumn("run_date", F.to_date("crawl_timestamp")).write.mode("append").partitionBy("run_date").parquet(path)
+    return spark.read.parquet(path).select(*rows.columns)
+
+
+def products_upsert(spark: SparkSession, base: str, load_time=None) -> DataFrame:
+    st = warehouse.stored(warehouse.classified_items(*_landed(spark, base)))
+    out = warehouse.products_upsert(_t(spark, base, "products"), st, load_time or warehouse.utc_now_seconds())
+    path = f"{work_dir(spark, 'warehouse')}/products"
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def sellers_insert_new(spark: SparkSession, base: str, load_time=None) -> DataFrame:
+    st = warehouse.stored(warehouse.classified_items(*_landed(spark, base)))
+    return warehouse.sellers_insert_new(_t(spark, base, "sellers"), st, load_time or warehouse.utc_now_seconds())
+
+
+def sellers_upsert(spark: SparkSession, base: str, load_time=None) -> DataFrame:
+    st = warehouse.stored(warehouse.classified_items(*_landed(spark, base)))
+    out = warehouse.sellers_upsert(_t(spark, base, "sellers"), st, load_time or warehouse.utc_now_seconds())
+    path = f"{work_dir(spark, 'warehouse')}/sellers"
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def build_warehouse(spark: SparkSession, base: str, load_time=None) -> DataFrame:
+    """Rebuild a warehouse from every landed file; return per-file outcomes."""
+    runs, items = _landed(spark, base)
+    writer = warehouse.WarehouseWriter(spark, work_dir(spark, "warehouse"))
+    staged = warehouse.load(writer, runs, items, load_time=load_time)
+    return warehouse.build_report(runs, staged)
+
+
+def update_warehouse(spark: SparkSession, base: str, load_time=None) -> DataFrame:
+    """Load landed files on top of the stored warehouse; return per-file outcomes
+    with new and updated products and new sellers."""
+    runs, items = _landed(spark, base)
+    products, sellers = _t(spark, base, "products"), _t(spark, base, "sellers")
+    histories = {t: _t(spark, base, t) for t in tables.HISTORY_TABLES}
+    writer = warehouse.WarehouseWriter(spark, work_dir(spark, "warehouse"))
+    staged = warehouse.load(writer, runs, items, products, sellers, histories, load_time=load_time)
+    return warehouse.update_report(runs, staged, products, sellers)
+
+
+def ingest_report(spark: SparkSession, base: str) -> DataFrame:
+    runs, items = _landed(spark, base)
+    classified = warehouse.classified_items(runs, items)
+    report = warehouse.update_report(runs, classified, _t(spark, base, "products"), _t(spark, base, "sellers"))
+    return warehouse.with_total(report)
