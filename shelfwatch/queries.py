@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import dedup, latest, profiling
-from shelfwatch.plans import cleaning, features, regularize, reports, warehouse
+from shelfwatch.plans import cleaning, features, landing, regularize, reports, warehouse
 from shelfwatch.sources import categories, csv, snapshots, tables
 from shelfwatch.session import work_dir
+from shelfwatch.streaming import ingest
 from shelfwatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -561,3 +562,51 @@ def ingest_report(spark: SparkSession, base: str) -> DataFrame:
     classified = warehouse.classified_items(runs, items)
     report = warehouse.update_report(runs, classified, _t(spark, base, "products"), _t(spark, base, "sellers"))
     return warehouse.with_total(report)
+
+
+# ---------------------------------------------------------------- landing replies, streaming
+
+def listing_cap(spark: SparkSession, base: str, cap: int = landing.DEFAULT_CAP) -> DataFrame:
+    return landing.listing_cap(_t(spark, base, "listing_pages"), cap)
+
+
+def listing_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return landing.listing_outcomes(_t(spark, base, "listing_pages"), _t(spark, base, "product_payloads"))
+
+
+def seller_enrich(spark: SparkSession, base: str) -> DataFrame:
+    return landing.seller_enrich(_t(spark, base, "product_payloads"), _t(spark, base, "follower_replies"))
+
+
+def _replies(spark: SparkSession, base: str):
+    return (_t(spark, base, "listing_pages"), _t(spark, base, "product_payloads"),
+            _t(spark, base, "follower_replies"),
+            categories.read_categories(spark, tables.table_path(base, "categories")))
+
+
+def assemble_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """The run's snapshot items; the nested documents are written alongside."""
+    pages, payloads, replies, cats = _replies(spark, base)
+    landing.write_documents(landing.snapshot_documents(pages, payloads, replies, cats),
+                            work_dir(spark, "snapshot_documents"))
+    return landing.assemble_items(pages, payloads, replies, cats)
+
+
+def snapshot_write(spark: SparkSession, base: str) -> DataFrame:
+    """Write one snapshot document per run and node; return the documents read
+    back as landed runs and items would be (one row per item)."""
+    pages, payloads, replies, cats = _replies(spark, base)
+    path = work_dir(spark, "snapshot_documents")
+    landing.write_documents(landing.snapshot_documents(pages, payloads, replies, cats), path)
+    runs, items = snapshots.read_snapshot_documents(spark, path, glob="*.json")
+    return items.join(runs, "file_name").select(
+        "file_name", "start_time", "position", "product_id", "success", "category_id", "category_name", "error",
+        "details")
+
+
+def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest the landed items as a stream (each file once) and return what was stored."""
+    root = work_dir(spark, "stream_ingest")
+    items = ingest.item_stream(spark, base, file_glob="snapshot_items.parquet")
+    ingest.run_ingest(spark, items, lambda s: _t(s, base, "crawl_runs"), f"{root}/tables", f"{root}/checkpoint")
+    return ingest.ingested(spark, f"{root}/tables")
