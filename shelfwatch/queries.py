@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import dedup, latest, profiling
-from shelfwatch.plans import cleaning, features, landing, regularize, reports, warehouse
+from shelfwatch.plans import cleaning, features, landing, model, regularize, reports, warehouse
 from shelfwatch.sources import categories, csv, snapshots, tables
 from shelfwatch.session import work_dir
 from shelfwatch.streaming import ingest
@@ -610,3 +610,17 @@ def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     items = ingest.item_stream(spark, base, file_glob="snapshot_items.parquet")
     ingest.run_ingest(spark, items, lambda s: _t(s, base, "crawl_runs"), f"{root}/tables", f"{root}/checkpoint")
     return ingest.ingested(spark, f"{root}/tables")
+
+
+def period_sales_model(spark: SparkSession, base: str) -> DataFrame:
+    """Train the period-sales model on the feature table; return each product's
+    prediction with its train/test side (held-out metrics are logged)."""
+    feats = features.product_features(_t(spark, base, "products"), _t(spark, base, "sales_history"),
+                                      _t(spark, base, "price_history"), _t(spark, base, "rating_history"))
+    path = work_dir(spark, "model_features")
+    feats.write.mode("overwrite").parquet(path)
+    frame = model.model_frame(spark.read.parquet(path), _t(spark, base, "products"))
+    fitted = model.train(frame)
+    predictions = model.predict(fitted, frame)
+    log.info("period sales model, held-out products: %s", model.evaluate(predictions).first())
+    return predictions
