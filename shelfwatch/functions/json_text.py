@@ -52,8 +52,14 @@ def parse_strict(text: Column) -> Column:
 
 
 def parse_lenient(text: Column) -> Column:
-    """VARIANT of JSON or Python-literal text; blank or bad text gives NULL."""
-    return F.when(~is_blank(text), F.try_parse_json(literal_to_json(text)))
+    """VARIANT of JSON or Python-literal text; blank or bad text gives NULL.
+
+    Strict JSON is tried first; only text that fails it goes through the
+    literal rewrite, which leaves JSON text unchanged, so the result is the
+    same as rewriting everything while most rows skip the tokenizer.
+    """
+    strict = F.try_parse_json(text)
+    return F.when(~is_blank(text), F.coalesce(strict, F.try_parse_json(literal_to_json(text))))
 
 
 def is_object(v: Column) -> Column:

@@ -141,12 +141,15 @@ def cleaning_audit(details: DataFrame, products: DataFrame, sellers: DataFrame,
 def clean_tables(frames: dict, out_dir: str) -> DataFrame:
     """Write the cleaned detail table and the typed other tables; return the
     cleaned details.  ``frames`` holds the typed report frames by table name."""
+    from concurrent.futures import ThreadPoolExecutor
+
     details = frames["product_details"]
-    kept = details.where(F.col("seller_id").isNotNull())
-    cleaned = clean_exported_details(kept)
-    for name, df in frames.items():
-        if name == "product_details":
-            continue
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    cleaned.write.mode("overwrite").parquet(f"{out_dir}/product_details")
+    cleaned = clean_exported_details(details.where(F.col("seller_id").isNotNull()))
+    outputs = dict(frames, product_details=cleaned)
+    # independent tables: written as concurrent Spark jobs
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = [pool.submit(lambda n, d: d.write.mode("overwrite").parquet(f"{out_dir}/{n}"), name, df)
+                   for name, df in outputs.items()]
+        for f in futures:
+            f.result()
     return cleaned.sparkSession.read.parquet(f"{out_dir}/product_details")

@@ -84,18 +84,25 @@ def detail_json_fields(details: DataFrame) -> DataFrame:
         export_badge_names(F.col("badges")).alias("badge_names"))
 
 
-def export_product_details(details: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Detail rows with product and seller names and attribute summaries."""
+def export_product_details(details: DataFrame, products: DataFrame, sellers: DataFrame,
+                           order: list | None = None) -> DataFrame:
+    """Detail rows with product and seller names and attribute summaries.
+
+    With ``order`` the rows are sorted first and the JSON summaries computed
+    after the sort, so the range sort's sampling pass does not parse JSON.
+    """
     s = sellers.select("seller_id", "seller_name", "seller_total_follower")
-    return (details.join(_product_names(products), "product_id")
-            .join(s, "seller_id", "left")
-            .select("id", "product_id", "product_name", "category_name", "brand", "categories",
-                    "specifications", "badges", "seller_id", "seller_name", "seller_total_follower",
-                    "crawl_timestamp",
-                    export_brand_name(F.col("brand")).alias("brand_name"),
-                    json_array_count(F.col("specifications")).alias("spec_count"),
-                    json_array_count(F.col("badges")).alias("badge_count"),
-                    export_badge_names(F.col("badges")).alias("badge_names")))
+    joined = (details.join(_product_names(products), "product_id")
+              .join(s, "seller_id", "left"))
+    if order:
+        joined = joined.orderBy(*order)
+    return joined.select("id", "product_id", "product_name", "category_name", "brand", "categories",
+                         "specifications", "badges", "seller_id", "seller_name", "seller_total_follower",
+                         "crawl_timestamp",
+                         export_brand_name(F.col("brand")).alias("brand_name"),
+                         json_array_count(F.col("specifications")).alias("spec_count"),
+                         json_array_count(F.col("badges")).alias("badge_count"),
+                         export_badge_names(F.col("badges")).alias("badge_names"))
 
 
 def _snapshot_join(products, prices, sales, ratings, details, sellers, one_row: bool) -> DataFrame:
@@ -115,7 +122,8 @@ def _snapshot_join(products, prices, sales, ratings, details, sellers, one_row:
             .join(r, "product_id", "left").join(d, "product_id", "left"))
 
 
-def latest_snapshot(products, prices, sales, ratings, details, sellers, one_row: bool = False) -> DataFrame:
+def latest_snapshot(products, prices, sales, ratings, details, sellers, one_row: bool = False,
+                    order: list | None = None) -> DataFrame:
     """The latest-state report.
 
     By default every combination of the newest price, sales and rating rows
@@ -123,10 +131,15 @@ def latest_snapshot(products, prices, sales, ratings, details, sellers, one_row:
     bestseller percentile is taken over those rows.  ``one_row=True`` keeps only
     the newest row (then highest id) of each table: one row per product, the
     recommended form at scale since ties multiply rows.
+
+    With ``order`` the rows are sorted before the JSON summaries and flags are
+    computed, so the sort's sampling pass only sees the joined columns.
     """
     joined = _snapshot_join(products, prices, sales, ratings, details, sellers, one_row)
     threshold = exact_quantiles(joined, "all_time_quantity_sold", [0.75]).select(F.col("q0").alias("threshold"))
     flagged = flag_above(joined, "all_time_quantity_sold", threshold, "is_bestseller")
+    if order:
+        flagged = flagged.orderBy(*order)
     return flagged.select(
         "product_id", "product_name", "short_description", "url_key", "category_id", "category_name",
         "current_price", "original_price", "discount", "discount_rate", "quantity_sold",
@@ -169,9 +182,9 @@ def report_frames(products, sellers, prices, sales, ratings, details) -> dict:
         "price_history": (lambda: export_history(prices, products, "price_history"), history_order()),
         "sales_history": (lambda: export_history(sales, products, "sales_history"), history_order()),
         "rating_history": (lambda: export_history(ratings, products, "rating_history"), history_order()),
-        "product_details": (lambda: export_product_details(details, products, sellers), details_order()),
-        "latest_snapshot": (lambda: latest_snapshot(products, prices, sales, ratings, details, sellers),
-                            snapshot_order()),
+        "product_details": (lambda: export_product_details(details, products, sellers, details_order()), None),
+        "latest_snapshot": (lambda: latest_snapshot(products, prices, sales, ratings, details, sellers,
+                                                    order=snapshot_order()), None),
     }
 
 

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,85 +87,131 @@ def _num(path: str, type_: str = "double") -> Column:
     return F.try_variant_get(F.col("v"), path, type_)
 
 
-def product_rows(obs: DataFrame, id_col: str = "product_id", extra: tuple = ()) -> DataFrame:
-    return obs.select("file_name", "position", F.col(id_col).alias("id"),
-                      _num("$.name", "string").alias("name"),
-                      _num("$.short_description", "string").alias("short_description"),
-                      _num("$.url_key", "string").alias("url_key"), "category_id", "category_name", *extra)
+def _non_empty_array(v: Column) -> Column:
+    return F.coalesce(F.size(as_array(v)) > 0, F.lit(False))
 
 
-def price_rows(obs: DataFrame, id_col: str = "product_id", extra: tuple = ()) -> DataFrame:
-    return obs.select("file_name", "position", F.col(id_col).alias("product_id"),
-                      _num("$.price").alias("price"), _num("$.original_price").alias("original_price"),
-                      _num("$.discount").alias("discount"), _num("$.discount_rate", "bigint").alias("discount_rate"),
-                      "crawl_timestamp", *extra)
+def _empty_value(v: Column) -> Column:
+    """True for JSON null, {}, [] or ''."""
+    text = F.to_json(v)
+    return F.is_variant_null(v) | text.isin("{}", "[]", '""')
 
 
-def sales_rows(obs: DataFrame, id_col: str = "product_id", extra: tuple = ()) -> DataFrame:
+def payload_fields() -> dict:
+    """Every payload field the loaders store, as expressions over the parsed
+    payload ``v``.  Applied in one projection, the payload is parsed once per
+    item; fields a job does not select are pruned by the optimizer."""
     v = F.col("v")
-    qty = F.coalesce(F.when(has_key(v, "$.quantity_sold.value"), _num("$.quantity_sold.value", "bigint")),
-                     F.when(~has_key(v, "$.quantity_sold.value"), F.lit(0).cast("long")))
-    lifetime = F.when(has_key(v, "$.all_time_quantity_sold"), _num("$.all_time_quantity_sold", "bigint")) \
-        .otherwise(F.lit(0).cast("long"))
-    return (obs.where(~is_null_value(v, "$.quantity_sold"))
-            .select("file_name", "position", F.col(id_col).alias("product_id"), qty.alias("quantity_sold"),
-                    lifetime.alias("all_time_quantity_sold"), "crawl_timestamp", *extra))
+    brand = field(v, "$.brand")
+    v3, b = field(v, "$.badges_v3"), field(v, "$.badges")
+    badges = F.when(_non_empty_array(v3), v3).otherwise(b)
+    name = field(v, "$.brand.name")
+    authors = field(v, "$.authors")
+    nameless = (brand.isNull() | _empty_value(brand) | name.isNull() | _empty_value(name))
+    book = F.concat(F.lit('{"name":"Book","authors":'), F.to_json(authors), F.lit("}"))
+    has_follower = has_key(v, "$.seller_info_enriched.total_follower")
+    return {
+        "f_name": _num("$.name", "string"),
+        "f_short_description": _num("$.short_description", "string"),
+        "f_url_key": _num("$.url_key", "string"),
+        "f_price": _num("$.price"),
+        "f_original_price": _num("$.original_price"),
+        "f_discount": _num("$.discount"),
+        "f_discount_rate": _num("$.discount_rate", "bigint"),
+        "f_qty_null": is_null_value(v, "$.quantity_sold"),
+        "f_quantity_sold": F.when(has_key(v, "$.quantity_sold.value"), _num("$.quantity_sold.value", "bigint"))
+        .otherwise(F.lit(0).cast("long")),
+        "f_all_time_quantity_sold": F.when(has_key(v, "$.all_time_quantity_sold"),
+                                           _num("$.all_time_quantity_sold", "bigint"))
+        .otherwise(F.lit(0).cast("long")),
+        "f_lifetime_raw": _num("$.all_time_quantity_sold", "bigint"),
+        "f_rating_average": _num("$.rating_average"),
+        "f_review_count": _num("$.review_count", "bigint"),
+        "f_brand": F.when(brand.isNotNull() & ~_empty_value(brand), F.to_json(brand)),
+        "f_badges": F.when(badges.isNotNull() & ~_empty_value(badges), F.to_json(badges)),
+        "f_brand_full": (F.when(nameless & _non_empty_array(authors), book)
+                         .when(brand.isNotNull() & ~_empty_value(brand), F.to_json(brand))),
+        "f_categories_full": F.coalesce(F.to_json(field(v, "$.categories")), F.lit("{}")),
+        "f_specifications_full": F.coalesce(F.to_json(field(v, "$.specifications")), F.lit("[]")),
+        "f_badges_full": (F.when(_non_empty_array(v3), F.to_json(v3))
+                          .when(b.isNotNull() & ~_empty_value(b), F.to_json(b))
+                          .otherwise(F.lit("[]"))),
+        "f_seller_id": _num("$.seller_info_enriched.id", "bigint"),
+        "f_seller_name": _num("$.seller_info_enriched.name", "string"),
+        "f_seller_url": _num("$.seller_info_enriched.link", "string"),
+        "f_seller_follower": _num("$.seller_info_enriched.total_follower", "bigint"),
+        "f_seller_follower_or_zero": F.when(has_follower, _num("$.seller_info_enriched.total_follower", "bigint"))
+        .otherwise(F.lit(0).cast("long")),
+    }
+
+
+# Fields the batch loader and the stream store; the full-insert detail form
+# (``f_*_full``) is computed only where asked for.
+LOADER_FIELDS = (
+    "f_name", "f_short_description", "f_url_key", "f_price", "f_original_price", "f_discount", "f_discount_rate",
+    "f_qty_null", "f_quantity_sold", "f_all_time_quantity_sold", "f_lifetime_raw", "f_rating_average",
+    "f_review_count", "f_brand", "f_badges", "f_seller_id", "f_seller_name", "f_seller_url", "f_seller_follower",
+    "f_seller_follower_or_zero")
+
+
+def with_payload_fields(df: DataFrame, names=None) -> DataFrame:
+    """Adds ``f_*`` payload field columns (all, or only ``names``); needs the
+    parsed payload ``v``."""
+    fields = payload_fields()
+    names = names or list(fields)
+    return df.select("*", *[fields[n].alias(n) for n in names])
+
+
+def _fields(obs: DataFrame) -> DataFrame:
+    return obs if "f_price" in obs.columns else with_payload_fields(obs)
 
 
-def rating_rows(obs: DataFrame, id_col: str = "product_id", extra: tuple = ()) -> DataFrame:
-    return obs.select("file_name", "position", F.col(id_col).alias("product_id"),
-                      _num("$.rating_average").alias("rating_average"),
-                      _num("$.review_count", "bigint").alias("review_count"), "crawl_timestamp", *extra)
+def product_rows(obs: DataFrame, id_col: str = "product_id", extra: tuple = ()) -> DataFrame:
+    return _fields(obs).select("file_name", "position", F.col(id_col).alias("id"), F.col("f_name").alias("name"),
+                               F.col("f_short_description").alias("short_description"),
+                               F.col("f_url_key").alias("url_key"), "category_id", "category_name", *extra)
 
 
-def _non_empty_array(v: Column) -> Column:
-    return F.coalesce(F.size(as_array(v)) > 0, F.lit(False))
+def price_rows(obs: DataFrame, id_col: str = "product_id", extra: tuple = ()) -> DataFrame:
+    return _fields(obs).select("file_name", "position", F.col(id_col).alias("product_id"),
+                               F.col("f_price").alias("price"), F.col("f_original_price").alias("original_price"),
+                               F.col("f_discount").alias("discount"), F.col("f_discount_rate").alias("discount_rate"),
+                               "crawl_timestamp", *extra)
 
 
-def _empty_value(v: Column) -> Column:
-    """True for JSON null, {}, [] or ''."""
-    text = F.to_json(v)
-    return F.is_variant_null(v) | text.isin("{}", "[]", '""')
+def sales_rows(obs: DataFrame, id_col: str = "product_id", extra: tuple = ()) -> DataFrame:
+    """Sales rows; an item with ``quantity_sold`` present as null gives none,
+    an absent counter stores 0 and a null lifetime counter stays NULL."""
+    return (_fields(obs).where(~F.col("f_qty_null"))
+            .select("file_name", "position", F.col(id_col).alias("product_id"),
+                    F.col("f_quantity_sold").alias("quantity_sold"),
+                    F.col("f_all_time_quantity_sold").alias("all_time_quantity_sold"), "crawl_timestamp", *extra))
+
+
+def rating_rows(obs: DataFrame, id_col: str = "product_id", extra: tuple = ()) -> DataFrame:
+    return _fields(obs).select("file_name", "position", F.col(id_col).alias("product_id"),
+                               F.col("f_rating_average").alias("rating_average"),
+                               F.col("f_review_count").alias("review_count"), "crawl_timestamp", *extra)
 
 
 def detail_rows(obs: DataFrame, id_col: str = "product_id", extra: tuple = ()) -> DataFrame:
     """Detail rows as the batch loader stores them: brand and badges as JSON
-    text, no categories or specifications."""
-    v = F.col("v")
-    brand = field(v, "$.brand")
-    v3, b = field(v, "$.badges_v3"), field(v, "$.badges")
-    badges = F.when(_non_empty_array(v3), v3).otherwise(b)
-    return obs.select(
-        "file_name", "position", F.col(id_col).alias("product_id"),
-        F.when(brand.isNotNull() & ~_empty_value(brand), F.to_json(brand)).alias("brand"),
+    text (``badges_v3`` when it is a non-empty list), no categories or
+    specifications."""
+    return _fields(obs).select(
+        "file_name", "position", F.col(id_col).alias("product_id"), F.col("f_brand").alias("brand"),
         F.lit(None).cast("string").alias("categories"), F.lit(None).cast("string").alias("specifications"),
-        F.when(badges.isNotNull() & ~_empty_value(badges), F.to_json(badges)).alias("badges"),
-        F.try_variant_get(v, "$.seller_info_enriched.id", "bigint").alias("seller_id"), "crawl_timestamp", *extra)
+        F.col("f_badges").alias("badges"), F.col("f_seller_id").alias("seller_id"), "crawl_timestamp", *extra)
 
 
 def detail_rows_full(obs: DataFrame, id_col: str = "product_id", extra: tuple = ()) -> DataFrame:
     """Detail rows as the full single-row insert stores them: categories and
     specifications kept, ``[]`` for no badges, and a nameless brand of a book
     turned into ``{"name": "Book", "authors": [...]}``."""
-    v = F.col("v")
-    brand = field(v, "$.brand")
-    name = field(v, "$.brand.name")
-    authors = field(v, "$.authors")
-    nameless = (brand.isNull() | _empty_value(brand) | name.isNull() | _empty_value(name))
-    book = F.concat(F.lit('{"name":"Book","authors":'), F.to_json(authors), F.lit("}"))
-    brand_text = (F.when(nameless & _non_empty_array(authors), book)
-                  .when(brand.isNotNull() & ~_empty_value(brand), F.to_json(brand)))
-    cats, specs = field(v, "$.categories"), field(v, "$.specifications")
-    v3, b = field(v, "$.badges_v3"), field(v, "$.badges")
-    badges = (F.when(_non_empty_array(v3), F.to_json(v3))
-              .when(b.isNotNull() & ~_empty_value(b), F.to_json(b))
-              .otherwise(F.lit("[]")))
-    return obs.select(
-        "file_name", "position", F.col(id_col).alias("product_id"), brand_text.alias("brand"),
-        F.coalesce(F.to_json(cats), F.lit("{}")).alias("categories"),
-        F.coalesce(F.to_json(specs), F.lit("[]")).alias("specifications"),
-        badges.alias("badges"),
-        F.try_variant_get(v, "$.seller_info_enriched.id", "bigint").alias("seller_id"), "crawl_timestamp", *extra)
+    return _fields(obs).select(
+        "file_name", "position", F.col(id_col).alias("product_id"), F.col("f_brand_full").alias("brand"),
+        F.col("f_categories_full").alias("categories"), F.col("f_specifications_full").alias("specifications"),
+        F.col("f_badges_full").alias("badges"), F.col("f_seller_id").alias("seller_id"), "crawl_timestamp", *extra)
 
 
 # ------------------------------------------------------------------ runs
@@ -302,10 +349,9 @@ def history_rows(sequenced: DataFrame, max_id: DataFrame, table: str) -> DataFra
 
 def products_upsert(products: DataFrame, stored_items: DataFrame, load_time) -> DataFrame:
     """Products replaced by id with the last stored item in load order."""
-    latest = stored_items.groupBy("pid").agg(F.max_by(
-        F.struct(_num("$.name", "string").alias("name"),
-                 _num("$.short_description", "string").alias("short_description"),
-                 _num("$.url_key", "string").alias("url_key"), "category_id", "category_name"),
+    latest = _fields(stored_items).groupBy("pid").agg(F.max_by(
+        F.struct(F.col("f_name").alias("name"), F.col("f_short_description").alias("short_description"),
+                 F.col("f_url_key").alias("url_key"), "category_id", "category_name"),
         _order()).alias("r"))
     fresh = latest.select(F.col("pid").alias("id"), "r.name", "r.short_description", "r.url_key",
                           "r.category_id", "r.category_name",
@@ -315,18 +361,14 @@ def products_upsert(products: DataFrame, stored_items: DataFrame, load_time) ->
 
 
 def _seller_struct(zero_follower_when_absent: bool) -> Column:
-    v = F.col("v")
-    follower = _num("$.seller_info_enriched.total_follower", "bigint")
-    if zero_follower_when_absent:
-        follower = F.when(has_key(v, "$.seller_info_enriched.total_follower"), follower).otherwise(F.lit(0).cast("long"))
-    return F.struct(_num("$.seller_info_enriched.name", "string").alias("seller_name"),
-                    _num("$.seller_info_enriched.link", "string").alias("seller_url"),
-                    follower.alias("seller_total_follower"))
+    follower = "f_seller_follower_or_zero" if zero_follower_when_absent else "f_seller_follower"
+    return F.struct(F.col("f_seller_name").alias("seller_name"), F.col("f_seller_url").alias("seller_url"),
+                    F.col(follower).alias("seller_total_follower"))
 
 
 def _seller_items(stored_items: DataFrame) -> DataFrame:
-    sid = F.try_variant_get(F.col("v"), "$.seller_info_enriched.id", "bigint")
-    return stored_items.withColumn("sid", sid).where(F.col("sid").isNotNull() & (F.col("sid") != 0))
+    return (_fields(stored_items).withColumn("sid", F.col("f_seller_id"))
+            .where(F.col("sid").isNotNull() & (F.col("sid") != 0)))
 
 
 def sellers_insert_new(sellers: DataFrame, stored_items: DataFrame, load_time) -> DataFrame:
@@ -438,6 +480,16 @@ class WarehouseWriter:
         if table not in self.tables:
             self.tables.append(table)
 
+    def write_many(self, frames: dict, partition_by: dict | None = None, parallel: int = 4) -> None:
+        """Write independent tables as concurrent Spark jobs; any failure is
+        raised after all writes finished, and nothing is published."""
+        partition_by = partition_by or {}
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            futures = [pool.submit(self.write, t, df, partition_by.get(t)) for t, df in frames.items()]
+            errors = [f.exception() for f in futures if f.exception() is not None]
+        if errors:
+            raise errors[0]
+
     def publish(self) -> None:
         row = [(self.version, utc_now_seconds(), ",".join(self.tables))]
         (self.spark.createDataFrame(row, "version string, published_at timestamp_ntz, tables string")
@@ -461,16 +513,26 @@ EMPTY_SELLERS = ("seller_id bigint, seller_name string, seller_url string, selle
 
 
 def stage_items(writer: WarehouseWriter, crawl_runs: DataFrame, snapshot_items: DataFrame) -> DataFrame:
-    """Classify and sequence the landed items once and write them to the load's
-    staging table; every output of the load is derived from that written table,
-    so the landed files are scanned and parsed once and lineage is cut."""
-    classified = classified_items(crawl_runs, snapshot_items)
-    st = with_load_sequence(stored(classified))
-    rest = classified.where(F.col("reject_reason").isNotNull()).withColumn("seq", F.lit(None).cast("long"))
-    staged = st.unionByName(rest).drop("v")
+    """Classify the landed items, extract every payload field once, and write
+    them to the load's staging table with each stored item's load sequence.
+
+    The classification is written first, so the payload text is parsed once
+    and the sequence numbering (which reads its input twice) runs over the
+    written, narrow columns.  Every output of the load reads the staging
+    table, which also cuts the lineage back to the landed files.
+    """
+    spark = writer.spark
+    classified = with_payload_fields(classified_items(crawl_runs, snapshot_items), LOADER_FIELDS).drop(
+        "v", "details")
+    first = writer.path("_staging_classified")
+    classified.write.mode("overwrite").parquet(first)
+    c = spark.read.parquet(first)
+    keys = with_load_sequence(stored(c).select("file_name", "position", "load_rank")).select(
+        "file_name", "position", "seq")
+    staged = c.join(keys, ["file_name", "position"], "left")
     path = writer.path("_staging_items")
     staged.write.mode("overwrite").parquet(path)
-    return writer.spark.read.parquet(path).withColumn("v", details_variant())
+    return spark.read.parquet(path)
 
 
 def _maxima(histories: dict | None) -> dict:
@@ -496,13 +558,15 @@ def load(writer: WarehouseWriter, crawl_runs: DataFrame, snapshot_items: DataFra
     sellers = sellers if sellers is not None else spark.createDataFrame([], EMPTY_SELLERS)
     staged = stage_items(writer, crawl_runs, snapshot_items)
     st = stored(staged)
-    for table, max_df in _maxima(histories).items():
-        rows = history_rows(st, max_df, table).withColumn("run_date", F.to_date("crawl_timestamp"))
-        writer.write(table, rows, partition_by="run_date")
-    writer.write("products", products_upsert(products, st, load_time))
+    frames = {table: history_rows(st, max_df, table).withColumn("run_date", F.to_date("crawl_timestamp"))
+              for table, max_df in _maxima(histories).items()}
     upsert = sellers_upsert if refresh_sellers else sellers_insert_new
-    writer.write("sellers", upsert(sellers, st, load_time))
-    writer.write("quarantine", reject_invalid(staged))
-    writer.write("crawl_logs", run_log_rows(crawl_runs, snapshot_items))
+    frames.update({
+        "products": products_upsert(products, st, load_time),
+        "sellers": upsert(sellers, st, load_time),
+        "quarantine": reject_invalid(staged),
+        "crawl_logs": run_log_rows(crawl_runs, snapshot_items),
+    })
+    writer.write_many(frames, {t: "run_date" for t in HISTORY_PROJECTIONS})
     writer.publish()
     return staged

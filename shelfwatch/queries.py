@@ -74,9 +74,10 @@ def product_features(spark: SparkSession, base: str, as_of=features.DEFAULT_AS_O
 # ---------------------------------------------------------------- reports
 
 def _written(df: DataFrame, order, label: str) -> DataFrame:
-    """Write a report in its order below the work folder; return what was written."""
+    """Write a report in its order (``None`` when ``df`` is already sorted)
+    below the work folder; return what was written."""
     path = work_dir(df.sparkSession, label)
-    df.orderBy(*order).write.mode("overwrite").parquet(path)
+    (df.orderBy(*order) if order else df).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -91,14 +92,15 @@ def latest_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
     products, sellers, prices, sales, ratings, details = _report_inputs(spark, base)
-    df = reports.latest_snapshot(products, prices, sales, ratings, details, sellers)
-    return _written(df, reports.snapshot_order(), "latest_snapshot")
+    df = reports.latest_snapshot(products, prices, sales, ratings, details, sellers, order=reports.snapshot_order())
+    return _written(df, None, "latest_snapshot")
 
 
 def latest_snapshot_one_row(spark: SparkSession, base: str) -> DataFrame:
     products, sellers, prices, sales, ratings, details = _report_inputs(spark, base)
-    df = reports.latest_snapshot(products, prices, sales, ratings, details, sellers, one_row=True)
-    return _written(df, reports.snapshot_order(), "latest_snapshot_one_row")
+    df = reports.latest_snapshot(products, prices, sales, ratings, details, sellers, one_row=True,
+                                 order=reports.snapshot_order())
+    return _written(df, None, "latest_snapshot_one_row")
 
 
 def bestseller_flag(spark: SparkSession, base: str) -> DataFrame:
@@ -128,8 +130,8 @@ def export_rating_history(spark: SparkSession, base: str) -> DataFrame:
 
 def export_product_details(spark: SparkSession, base: str) -> DataFrame:
     df = reports.export_product_details(_t(spark, base, "product_details"), _t(spark, base, "products"),
-                                        _t(spark, base, "sellers"))
-    return _written(df, reports.details_order(), "export_product_details")
+                                        _t(spark, base, "sellers"), order=reports.details_order())
+    return _written(df, None, "export_product_details")
 
 
 def export_products(spark: SparkSession, base: str) -> DataFrame:
@@ -192,26 +194,28 @@ def dedup_sections(spark: SparkSession, base: str, keep: str = "first") -> DataF
 
 
 def regularize_history(spark: SparkSession, base: str) -> DataFrame:
-    """Regularise the price history, log the rows each step removed, write it."""
-    steps = regularize.regularize_steps(_t(spark, base, "price_history"), _t(spark, base, "products"))
-    observed = {}
-    for name in ("joined", "sectioned", "unique"):
-        observed[name] = Observation(f"rows_{name}")
-    joined = steps["joined"].observe(observed["joined"], F.count(F.lit(1)).alias("n"))
-    # Rebuild the chain on the observed input so one write fills every metric.
-    labelled = regularize.with_sections(joined)
-    sectioned = labelled.where(F.col("crawl_section").isNotNull()).observe(
-        observed["sectioned"], F.count(F.lit(1)).alias("n"))
-    unique_rows = dedup.dedup_ignoring(sectioned, "id").observe(observed["unique"], F.count(F.lit(1)).alias("n"))
-    result = regularize.dedup_sections(unique_rows, "first").select(*steps["result"].columns)
+    """Regularise the price history, log the rows each step removed, and write
+    it partitioned by business date; every count is an observed metric of the
+    single write."""
+    prices, products = _t(spark, base, "price_history"), _t(spark, base, "products")
+    names = ("joined", "sectioned", "unique", "result")
+    obs = {n: Observation(f"rows_{n}") for n in names}
+
+    def counted(df, name):
+        return df.observe(obs[name], F.count(F.lit(1)).alias("n"))
+
+    steps = regularize.regularize_steps(prices, products)
+    joined = counted(steps["joined"], "joined")
+    sectioned = counted(regularize.with_sections(joined).where(F.col("crawl_section").isNotNull()), "sectioned")
+    unique_rows = counted(dedup.dedup_ignoring(sectioned, "id"), "unique")
+    result = counted(regularize.dedup_sections(unique_rows, "first").select(*steps["result"].columns), "result")
     path = work_dir(spark, "regularized_price_history")
     result.write.mode("overwrite").partitionBy("date").parquet(path)
-    n = {k: o.get["n"] for k, o in observed.items()}
-    written = spark.read.parquet(path)
+    n = {k: o.get["n"] for k, o in obs.items()}
     log.info("regularize: %d joined rows, %d removed by the section filter, %d exact re-loads removed, "
              "%d section duplicates removed", n["joined"], n["joined"] - n["sectioned"],
-             n["sectioned"] - n["unique"], n["unique"] - written.count())
-    return written.select(*steps["result"].columns)
+             n["sectioned"] - n["unique"], n["unique"] - n["result"])
+    return spark.read.parquet(path).select(*steps["result"].columns)
 
 
 def _regular(spark: SparkSession, base: str) -> DataFrame:

@@ -70,9 +70,19 @@ def readable_runs(crawl_runs: DataFrame) -> DataFrame:
     return file_rank(runs.select("file_name", "start_ts", "end_ts", "duration_seconds", "file_time"))
 
 
-def distinct_items(snapshot_items: DataFrame) -> DataFrame:
-    """Item rows with copies (same file and position) counted once."""
-    return snapshot_items.dropDuplicates(["file_name", "position"])
+def distinct_items(snapshot_items: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Item rows with copies (same file and position) counted once.
+
+    Items are hash-partitioned on the (file, position) key into the session's
+    shuffle partition count; the deduplicating aggregate reuses that
+    partitioning, so there is one shuffle.  The explicit count also keeps
+    adaptive execution from merging these partitions: their bytes are small
+    (compressed JSON text) but parsing the payloads downstream is CPU-bound.
+    """
+    spark = snapshot_items.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (snapshot_items.repartition(n, "file_name", "position")
+            .dropDuplicates(["file_name", "position"]))
 
 
 def landed_items(crawl_runs: DataFrame, snapshot_items: DataFrame, distinct: bool = True) -> DataFrame:

@@ -20,6 +20,8 @@ the largest id of earlier batches in load order.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,22 +55,26 @@ def process_batch(batch: DataFrame, batch_id: int, runs_loader, out_root: str) -
     """Classify one micro-batch and write its rows under ``batch_id``."""
     spark = batch.sparkSession
     runs = runs_loader(spark)
-    classified = warehouse.classified_items(runs, batch)
-    st = warehouse.with_load_sequence(warehouse.stored(classified))
+    classified = warehouse.with_payload_fields(warehouse.classified_items(runs, batch),
+                                               warehouse.LOADER_FIELDS).drop("v", "details")
     path = f"{out_root}/_staging/batch_id={batch_id}"
-    st.drop("v").write.mode("overwrite").parquet(path)
-    st = spark.read.parquet(path).withColumn("v", F.try_parse_json("details"))
-    v = F.col("v")
-    lifetime = F.try_variant_get(v, "$.all_time_quantity_sold", "bigint")
+    warehouse.stored(classified).write.mode("overwrite").parquet(path)
+    st = spark.read.parquet(path)
+    keys = warehouse.with_load_sequence(st.select("file_name", "position", "load_rank")).select(
+        "file_name", "position", "seq")
+    st = st.join(keys, ["file_name", "position"])
     obs = st.select("file_name", "position", F.col("pid").alias("product_id"), "crawl_timestamp",
-                    F.try_variant_get(v, "$.price", "double").alias("price"),
-                    lifetime.alias("all_time_quantity_sold"),
-                    F.try_variant_get(v, "$.review_count", "bigint").alias("review_count"))
-    obs.write.mode("overwrite").parquet(f"{out_root}/observations/batch_id={batch_id}")
+                    F.col("f_price").alias("price"), F.col("f_lifetime_raw").alias("all_time_quantity_sold"),
+                    F.col("f_review_count").alias("review_count"))
+    outputs = {"observations": obs}
     for table in warehouse.HISTORY_PROJECTIONS:
-        max_id = _max_id_before(spark, f"{out_root}/{table}", batch_id)
-        rows = warehouse.history_rows(st, max_id, table)
-        rows.write.mode("overwrite").parquet(f"{out_root}/{table}/batch_id={batch_id}")
+        outputs[table] = warehouse.history_rows(st, _max_id_before(spark, f"{out_root}/{table}", batch_id), table)
+    # independent outputs of the batch: written as concurrent Spark jobs
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        futures = [pool.submit(df.write.mode("overwrite").parquet, f"{out_root}/{name}/batch_id={batch_id}")
+                   for name, df in outputs.items()]
+        for f in futures:
+            f.result()
 
 
 def run_ingest(spark: SparkSession, items: DataFrame, runs_loader, out_root: str, checkpoint: str,
