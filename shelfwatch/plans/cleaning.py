@@ -153,3 +153,30 @@ def clean_tables(frames: dict, out_dir: str) -> DataFrame:
         for f in futures:
             f.result()
     return cleaned.sparkSession.read.parquet(f"{out_dir}/product_details")
+
+
+# Reference SQL (DuckDB, tables as views).
+def _audit_sql() -> str:
+    from shelfwatch.plans.regularize import _labelled_sql
+
+    joined = ("SELECT h.id, h.product_id, p.name AS product_name, p.category_name, h.price, h.original_price, "
+              "h.discount, h.discount_rate, h.crawl_timestamp FROM price_history h JOIN products p ON p.id = h.product_id")
+    return f"""
+WITH j AS ({joined}),
+l AS (SELECT * FROM ({_labelled_sql('j')}) x WHERE crawl_section IS NOT NULL),
+u AS (SELECT min(id) AS id, product_id, product_name, category_name, price, original_price, discount, discount_rate,
+             crawl_timestamp, section_date, time, crawl_section, date FROM l GROUP BY ALL),
+r AS (SELECT DISTINCT product_id, date, crawl_section FROM u),
+d AS (SELECT d.seller_id FROM product_details d JOIN products p ON p.id = d.product_id
+      LEFT JOIN sellers s ON s.seller_id = d.seller_id)
+SELECT 'drop_missing_seller' AS step, CAST(count(*) AS BIGINT) AS rows_in, CAST(count(seller_id) AS BIGINT) AS rows_out,
+       CAST(0 AS BIGINT) AS changed FROM d
+UNION ALL SELECT 'section_filter', (SELECT count(*) FROM j), (SELECT count(*) FROM l), 0
+UNION ALL SELECT 'dedup_ignoring_id', (SELECT count(*) FROM l), (SELECT count(*) FROM u), 0
+UNION ALL SELECT 'night_date_shift', (SELECT count(*) FROM u), (SELECT count(*) FROM u),
+                 (SELECT count(*) FROM u WHERE date <> section_date)
+UNION ALL SELECT 'dedup_sections', (SELECT count(*) FROM u), (SELECT count(*) FROM r), 0
+"""
+
+
+CLEANING_AUDIT_SQL = _audit_sql()

@@ -183,3 +183,67 @@ def write_documents(docs: DataFrame, path: str) -> None:
         "details", F.try_parse_json(e["details"]))))
     (out.repartition("run", "node")
      .write.mode("overwrite").partitionBy("run", "node").json(path))
+
+
+# Reference SQL (DuckDB, tables as views).
+def _listing_cap_sql(cap: int = DEFAULT_CAP) -> str:
+    big = 2147483647
+    return f"""
+WITH p AS (SELECT DISTINCT run, node, category_id, page, data, paging FROM listing_pages WHERE page >= 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY run, node, category_id ORDER BY page) AS rn FROM p),
+s AS (SELECT run, node, category_id,
+             min(CASE WHEN rn <> page THEN rn END) AS missing,
+             min(CASE WHEN coalesce(len(data), 0) = 0 THEN page END) AS empty,
+             min(CASE WHEN paging.last_page IS NOT NULL AND paging.current_page >= paging.last_page THEN page END) AS last
+      FROM r GROUP BY run, node, category_id),
+k AS (SELECT run, node, category_id,
+             least(coalesce(missing - 1, {big}), coalesce(empty - 1, {big}), coalesce(last, {big})) AS k FROM s),
+ids AS (SELECT p.run, p.node, p.category_id, p.page, unnest(p.data).id AS product_id,
+               generate_subscripts(p.data, 1) AS i
+        FROM p JOIN k ON k.run = p.run AND k.node = p.node AND k.category_id = p.category_id
+        WHERE p.page <= k.k),
+n AS (SELECT run, node, category_id,
+             CAST(row_number() OVER (PARTITION BY run, node, category_id ORDER BY page, i) AS INTEGER) AS position,
+             product_id FROM ids)
+SELECT * FROM n WHERE position <= {cap}
+"""
+
+
+LISTING_CAP_SQL = _listing_cap_sql()
+
+LISTING_OUTCOMES_SQL = f"""
+SELECT c.*, EXISTS (SELECT 1 FROM product_payloads x WHERE x.run = c.run AND x.node = c.node
+                    AND x.product_id = CAST(c.product_id AS VARCHAR)) AS success
+FROM ({LISTING_CAP_SQL}) c
+"""
+
+_FOLLOWERS_SQL = """
+SELECT run, node, seller_id, CAST(coalesce(max(data.following.total_follower), 0) AS BIGINT) AS total_follower
+FROM follower_replies GROUP BY run, node, seller_id
+"""
+
+SELLER_ENRICH_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT run, node, product_id,
+         TRY_CAST(json_extract(details, '$.current_seller.id') AS BIGINT) AS seller_id,
+         json_extract_string(details, '$.current_seller.name') AS seller_name,
+         TRY_CAST(json_extract(details, '$.current_seller.store_id') AS BIGINT) AS store_id,
+         json_extract_string(details, '$.current_seller.link') AS link
+  FROM product_payloads WHERE json_valid(details))
+SELECT s.run, s.node, s.product_id, s.seller_id, s.seller_name, s.store_id, s.link, f.total_follower
+FROM s LEFT JOIN ({_FOLLOWERS_SQL}) f ON f.run = s.run AND f.node = s.node AND f.seller_id = s.seller_id
+WHERE s.seller_id IS NOT NULL AND s.seller_id <> 0
+"""
+
+ASSEMBLE_SNAPSHOT_SQL = f"""
+WITH c AS ({LISTING_CAP_SQL}),
+pp AS (SELECT run, node, product_id,
+              max(TRY_CAST(json_extract(details, '$.current_seller.id') AS BIGINT)) AS seller_id
+       FROM product_payloads GROUP BY run, node, product_id)
+SELECT c.run, c.node, c.category_id, g.name AS category_name, c.position, CAST(c.product_id AS VARCHAR) AS product_id,
+       pp.product_id IS NOT NULL AS success, pp.seller_id,
+       CASE WHEN pp.seller_id IS NOT NULL THEN f.total_follower END AS total_follower
+FROM c LEFT JOIN pp ON pp.run = c.run AND pp.node = c.node AND pp.product_id = CAST(c.product_id AS VARCHAR)
+LEFT JOIN ({_FOLLOWERS_SQL}) f ON f.run = c.run AND f.node = c.node AND f.seller_id = pp.seller_id
+LEFT JOIN categories g ON g.id = c.category_id
+"""

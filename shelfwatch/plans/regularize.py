@@ -223,3 +223,14 @@ SELECT observations, count(*) AS products FROM (
   SELECT product_id, count(*) AS observations FROM ({REGULARIZE_HISTORY_SQL}) g GROUP BY product_id) c
 GROUP BY observations
 """
+
+OBSERVATION_HISTOGRAM_SQL = f"""
+WITH c AS (SELECT product_id, CAST(count(*) AS DOUBLE) AS c FROM ({REGULARIZE_HISTORY_SQL}) g GROUP BY product_id),
+b AS (SELECT CASE WHEN min(c) = max(c) THEN min(c) - 0.5 ELSE min(c) END AS lo,
+             CASE WHEN min(c) = max(c) THEN max(c) + 0.5 ELSE max(c) END AS hi FROM c),
+k AS (SELECT least(CAST(floor((c - lo) / ((hi - lo) / 50.0)) AS INTEGER) + 1, 50) AS bin FROM c, b)
+SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + (g.bin - 1) * (b.hi - b.lo) / 50.0 AS bin_start,
+       b.lo + g.bin * (b.hi - b.lo) / 50.0 AS bin_end,
+       CAST((SELECT count(*) FROM k WHERE k.bin = g.bin) AS BIGINT) AS products
+FROM range(1, 51) g(bin), b
+"""

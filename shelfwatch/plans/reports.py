@@ -206,8 +206,11 @@ def export_all(frames: dict, out_dir: str, only: str | None = None, names: dict
         try:
             df = build()
             spark = df.sparkSession
+            if order:
+                df = df.orderBy(*order)
+            # observed above the sort: the sort's sampling pass must not count rows
             obs = Observation(f"rows_{report}")
-            write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, order)
+            write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
             rows = int(obs.get["rows"])
         except Exception as exc:  # one failed report must not stop the others
             log.error("report %s failed: %s", report, exc)
@@ -251,3 +254,91 @@ t AS (SELECT quantile_cont(v, 0.75) AS threshold FROM l)
 SELECT l.product_id, l.v AS all_time_quantity_sold, t.threshold, coalesce(l.v > t.threshold, false) AS is_bestseller
 FROM l, t
 """
+
+
+def _json_sql(col: str) -> str:
+    return f"(CASE WHEN json_valid({col}) THEN CAST({col} AS JSON) END)"
+
+
+def _names_sql(arr_json: str) -> str:
+    return (f"array_to_string(list_transform(CAST({arr_json} AS JSON[]), "
+            f"lambda x: coalesce(json_extract_string(x, '$.name'), '')), ', ')")
+
+
+def brand_name_sql(col: str = "brand") -> str:
+    j = _json_sql(col)
+    return (f"(CASE WHEN json_type({j}, '$.name') = 'NULL' THEN NULL "
+            f"ELSE coalesce(json_extract_string({j}, '$.name'), '') END)")
+
+
+def authors_sql(col: str = "brand") -> str:
+    j = _json_sql(col)
+    authors = f"json_extract({j}, '$.authors')"
+    return f"(CASE WHEN json_type({j}, '$.authors') = 'ARRAY' THEN {_names_sql(authors)} ELSE '' END)"
+
+
+def array_count_sql(col: str) -> str:
+    j = _json_sql(col)
+    return f"CAST(CASE WHEN json_type({j}) = 'ARRAY' THEN json_array_length({j}) ELSE 0 END AS INTEGER)"
+
+
+def badge_names_sql(col: str = "badges") -> str:
+    j = _json_sql(col)
+    return f"(CASE WHEN json_type({j}) = 'ARRAY' THEN {_names_sql(j)} ELSE '' END)"
+
+
+DETAIL_JSON_FIELDS_SQL = f"""
+SELECT id, {brand_name_sql()} AS brand_name, {authors_sql()} AS authors,
+       {array_count_sql('specifications')} AS spec_count, {array_count_sql('badges')} AS badge_count,
+       {badge_names_sql()} AS badge_names
+FROM product_details
+"""
+
+EXPORT_PRODUCT_DETAILS_SQL = f"""
+SELECT d.id, d.product_id, p.name AS product_name, p.category_name, d.brand, d.categories, d.specifications,
+       d.badges, d.seller_id, s.seller_name, s.seller_total_follower, d.crawl_timestamp,
+       {brand_name_sql('d.brand')} AS brand_name, {array_count_sql('d.specifications')} AS spec_count,
+       {array_count_sql('d.badges')} AS badge_count, {badge_names_sql('d.badges')} AS badge_names
+FROM product_details d JOIN products p ON p.id = d.product_id LEFT JOIN sellers s ON s.seller_id = d.seller_id
+"""
+
+
+def _latest_ties_sql(table: str) -> str:
+    return (f"(SELECT h.* FROM {table} h WHERE h.product_id IS NOT NULL AND h.crawl_timestamp IS NOT NULL AND "
+            f"h.crawl_timestamp = (SELECT max(x.crawl_timestamp) FROM {table} x WHERE x.product_id = h.product_id))")
+
+
+def _latest_one_sql(table: str) -> str:
+    return (f"(SELECT * FROM (SELECT h.*, row_number() OVER (PARTITION BY product_id "
+            f"ORDER BY crawl_timestamp DESC, id DESC) AS _rn FROM {table} h "
+            f"WHERE h.product_id IS NOT NULL AND h.crawl_timestamp IS NOT NULL) WHERE _rn = 1)")
+
+
+def _latest_snapshot_sql(pick, details: str) -> str:
+    return f"""
+WITH j AS (
+  SELECT p.id AS product_id, p.name AS product_name, p.short_description, p.url_key, p.category_id,
+         p.category_name, lp.price AS current_price, lp.original_price, lp.discount, lp.discount_rate,
+         ls.quantity_sold, ls.all_time_quantity_sold, lr.rating_average, lr.review_count, d.seller_id,
+         s.seller_name, s.seller_total_follower, lp.crawl_timestamp AS last_price_update,
+         ls.crawl_timestamp AS last_sales_update, lr.crawl_timestamp AS last_rating_update, d.brand, d.badges
+  FROM products p
+  LEFT JOIN {pick('price_history')} lp ON lp.product_id = p.id
+  LEFT JOIN {pick('sales_history')} ls ON ls.product_id = p.id
+  LEFT JOIN {pick('rating_history')} lr ON lr.product_id = p.id
+  LEFT JOIN {details} d ON d.product_id = p.id
+  LEFT JOIN sellers s ON s.seller_id = d.seller_id),
+t AS (SELECT quantile_cont(all_time_quantity_sold, 0.75) AS thr FROM j)
+SELECT product_id, product_name, short_description, url_key, category_id, category_name, current_price,
+       original_price, discount, discount_rate, quantity_sold, all_time_quantity_sold, rating_average,
+       review_count, seller_id, seller_name, seller_total_follower, last_price_update, last_sales_update,
+       last_rating_update, {brand_name_sql('brand')} AS brand_name, {authors_sql('brand')} AS authors,
+       {badge_names_sql('badges')} AS badge_names, original_price - current_price AS price_drop_amount,
+       coalesce(discount_rate > 0, false) AS has_discount, coalesce(all_time_quantity_sold > thr, false) AS is_bestseller,
+       coalesce(rating_average >= 4.5, false) AS high_rating
+FROM j, t
+"""
+
+
+LATEST_SNAPSHOT_SQL = _latest_snapshot_sql(_latest_ties_sql, "product_details")
+LATEST_SNAPSHOT_ONE_ROW_SQL = _latest_snapshot_sql(_latest_one_sql, _latest_one_sql("product_details"))

@@ -570,3 +570,236 @@ def load(writer: WarehouseWriter, crawl_runs: DataFrame, snapshot_items: DataFra
     writer.write_many(frames, {t: "run_date" for t in HISTORY_PROJECTIONS})
     writer.publish()
     return staged
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB, tables as views)
+
+_ISO = r"'^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$'"
+
+
+def _ts_sql(col: str) -> str:
+    return f"(CASE WHEN regexp_matches({col}, {_ISO}) THEN TRY_CAST(replace({col}, 'T', ' ') AS TIMESTAMP) END)"
+
+
+_FILE_TIME_SQL = ("try_strptime(nullif(regexp_extract(regexp_extract(file_name, '([^/]*)$', 1), "
+                  "'(\\d{8}_\\d{6})', 1), ''), '%Y%m%d_%H%M%S')")
+
+RUNS_SQL = f"""
+SELECT file_name, {_ts_sql('start_time')} AS start_ts, {_ts_sql('end_time')} AS end_ts, duration_seconds,
+       {_FILE_TIME_SQL} AS file_time
+FROM crawl_runs
+"""
+
+READABLE_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY file_time ASC NULLS LAST, file_name) AS load_rank
+FROM ({RUNS_SQL}) r WHERE start_ts IS NOT NULL
+"""
+
+ITEMS_SQL = f"""
+SELECT i.*, r.start_ts AS crawl_timestamp, r.load_rank
+FROM (SELECT DISTINCT * FROM snapshot_items) i JOIN ({READABLE_SQL}) r ON r.file_name = i.file_name
+"""
+
+_OBJ = "(json_valid(details) AND json_type(details) = 'OBJECT')"
+
+CLASSIFIED_SQL = f"""
+SELECT *,
+  CASE WHEN {_OBJ} THEN TRY_CAST(json_extract_string(details, '$.id') AS BIGINT) END AS pid,
+  CASE WHEN NOT coalesce(success, false) THEN 'failed'
+       WHEN NOT coalesce({_OBJ}, false) THEN 'bad_details'
+       WHEN TRY_CAST(json_extract_string(details, '$.id') AS BIGINT) IS NULL THEN 'null_id'
+       WHEN json_extract(details, '$.name') IS NULL OR json_type(details, '$.name') = 'NULL' THEN 'null_name'
+       WHEN json_extract(details, '$.price') IS NULL OR json_type(details, '$.price') = 'NULL' THEN 'null_price'
+       WHEN json_type(details, '$.quantity_sold') = 'NULL' THEN 'null_quantity_sold' END AS reject_reason
+FROM ({ITEMS_SQL}) x
+"""
+
+SNAPSHOT_CATALOG_SQL = f"""
+WITH f AS (SELECT DISTINCT file_name, {_FILE_TIME_SQL} AS file_time FROM crawl_runs),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY file_time ASC NULLS LAST, file_name) AS INTEGER) AS load_rank FROM f)
+SELECT file_name, file_time, load_rank, load_rank = (SELECT max(load_rank) FROM r) AS is_latest FROM r
+"""
+
+UNION_RUNS_SQL = f"""
+SELECT i.file_name, i.position, i.product_id, i.success, i.category_id, r.start_ts AS crawl_timestamp
+FROM snapshot_items i JOIN ({READABLE_SQL}) r ON r.file_name = i.file_name
+"""
+
+SNAPSHOT_FLATTEN_SQL = f"""
+SELECT file_name, position, CASE WHEN {_OBJ} THEN TRY_CAST(json_extract_string(details, '$.id') AS BIGINT) END
+         AS product_id, product_id AS outer_id, category_id, category_name, crawl_timestamp, details
+FROM ({ITEMS_SQL}) x WHERE success
+"""
+
+REJECT_INVALID_SQL = f"""
+SELECT file_name, position, product_id, error, reject_reason FROM ({CLASSIFIED_SQL}) c
+WHERE reject_reason IS NOT NULL
+"""
+
+CATEGORY_RUN_STATS_SQL = f"""
+SELECT file_name, category_id, min(category_name) AS category_name, count(*) AS total,
+       count_if(success) AS successful, count(*) - count_if(success) AS failed
+FROM ({ITEMS_SQL}) x GROUP BY file_name, category_id
+"""
+
+_COUNTS_SQL = f"""
+SELECT file_name, count(*) AS items, count_if(success) AS successful, count(DISTINCT category_id) AS categories
+FROM ({ITEMS_SQL}) x GROUP BY file_name
+"""
+
+SNAPSHOT_SCAN_SQL = f"""
+SELECT r.file_name, r.start_ts AS start_time, r.end_ts AS end_time, r.duration_seconds,
+       coalesce(c.items, 0) AS items, coalesce(c.successful, 0) AS successful
+FROM ({READABLE_SQL}) r LEFT JOIN ({_COUNTS_SQL}) c ON c.file_name = r.file_name
+"""
+
+RUN_STATS_SQL = f"""
+SELECT r.file_name, coalesce(c.categories, 0) AS total_categories, coalesce(c.items, 0) AS total_products,
+       coalesce(c.successful, 0) AS successful_products,
+       coalesce(c.items, 0) - coalesce(c.successful, 0) AS failed_products,
+       CASE WHEN r.end_ts IS NULL THEN NULL
+            WHEN epoch_us(r.end_ts) - epoch_us(r.start_ts) <= 0 THEN 0.0
+            ELSE coalesce(c.items, 0) / ((epoch_us(r.end_ts) - epoch_us(r.start_ts)) / 1e6) END AS overall_speed
+FROM ({READABLE_SQL}) r LEFT JOIN ({_COUNTS_SQL}) c ON c.file_name = r.file_name
+"""
+
+NEW_VS_UPDATED_SQL = f"""
+WITH s AS (SELECT * FROM ({CLASSIFIED_SQL}) c WHERE reject_reason IS NULL),
+f AS (SELECT pid, min((load_rank, position)) AS first FROM s GROUP BY pid)
+SELECT s.file_name, s.position, s.pid AS product_id,
+       CASE WHEN (s.load_rank, s.position) = f.first AND s.pid NOT IN (SELECT id FROM products WHERE id IS NOT NULL)
+            THEN 'new' ELSE 'updated' END AS status
+FROM s JOIN f ON f.pid = s.pid
+"""
+
+ASSIGN_IDS_SQL = f"""
+WITH s AS (SELECT *, row_number() OVER (ORDER BY load_rank, position) AS r
+           FROM ({CLASSIFIED_SQL}) c WHERE reject_reason IS NULL)
+SELECT file_name, position,
+       (SELECT coalesce(max(id), 0) FROM price_history) + r AS price_id,
+       (SELECT coalesce(max(id), 0) FROM sales_history) + r AS sales_id,
+       (SELECT coalesce(max(id), 0) FROM rating_history) + r AS rating_id,
+       (SELECT coalesce(max(id), 0) FROM product_details) + r AS detail_id
+FROM s
+"""
+
+HISTORY_APPEND_SQL = f"""
+WITH s AS (SELECT *, row_number() OVER (ORDER BY load_rank, position) AS r
+           FROM ({CLASSIFIED_SQL}) c WHERE reject_reason IS NULL)
+SELECT (SELECT coalesce(max(id), 0) FROM price_history) + r AS id, pid AS product_id,
+       TRY_CAST(json_extract(details, '$.price') AS DOUBLE) AS price,
+       TRY_CAST(json_extract(details, '$.original_price') AS DOUBLE) AS original_price,
+       TRY_CAST(json_extract(details, '$.discount') AS DOUBLE) AS discount,
+       TRY_CAST(json_extract(details, '$.discount_rate') AS BIGINT) AS discount_rate, crawl_timestamp
+FROM s
+"""
+
+
+def _new_sellers_sql(known: bool) -> str:
+    """Each stored seller id (not null, not 0) with the file of its first
+    stored sighting; with ``known`` sellers already stored are left out."""
+    anti = "WHERE sid NOT IN (SELECT seller_id FROM sellers WHERE seller_id IS NOT NULL)" if known else ""
+    return f"""
+SELECT * FROM (
+  SELECT arg_min(file_name, (load_rank, position)) AS file_name, sid FROM (
+    SELECT *, TRY_CAST(json_extract(details, '$.seller_info_enriched.id') AS BIGINT) AS sid
+    FROM ({CLASSIFIED_SQL}) c WHERE reject_reason IS NULL) x
+  WHERE sid IS NOT NULL AND sid <> 0 GROUP BY sid) y
+{anti}
+"""
+
+
+_OUTCOMES_SQL = f"""
+SELECT file_name, count_if(reject_reason IS NULL) AS stored, count_if(reject_reason = 'failed') AS failed,
+       count_if(reject_reason IS NOT NULL AND reject_reason <> 'failed') AS rejected
+FROM ({CLASSIFIED_SQL}) c GROUP BY file_name
+"""
+
+BUILD_WAREHOUSE_SQL = f"""
+SELECT r.file_name, r.start_ts AS crawl_timestamp, CAST(coalesce(o.stored, 0) AS BIGINT) AS stored,
+       CAST(coalesce(o.failed, 0) AS BIGINT) AS failed, CAST(coalesce(o.rejected, 0) AS BIGINT) AS rejected,
+       CAST(coalesce(n.new_sellers, 0) AS BIGINT) AS new_sellers
+FROM ({READABLE_SQL}) r LEFT JOIN ({_OUTCOMES_SQL}) o ON o.file_name = r.file_name
+LEFT JOIN (SELECT file_name, count(*) AS new_sellers FROM ({_new_sellers_sql(False)}) z GROUP BY file_name) n
+  ON n.file_name = r.file_name
+"""
+
+UPDATE_WAREHOUSE_SQL = f"""
+SELECT r.file_name, CAST(coalesce(o.stored, 0) AS BIGINT) AS stored, CAST(coalesce(o.failed, 0) AS BIGINT) AS failed,
+       CAST(coalesce(o.rejected, 0) AS BIGINT) AS rejected, CAST(coalesce(p.new_products, 0) AS BIGINT) AS new_products,
+       CAST(coalesce(o.stored, 0) - coalesce(p.new_products, 0) AS BIGINT) AS updated_products,
+       CAST(coalesce(n.new_sellers, 0) AS BIGINT) AS new_sellers
+FROM ({READABLE_SQL}) r LEFT JOIN ({_OUTCOMES_SQL}) o ON o.file_name = r.file_name
+LEFT JOIN (SELECT file_name, count_if(status = 'new') AS new_products FROM ({NEW_VS_UPDATED_SQL}) v
+           GROUP BY file_name) p ON p.file_name = r.file_name
+LEFT JOIN (SELECT file_name, count(*) AS new_sellers FROM ({_new_sellers_sql(True)}) z GROUP BY file_name) n
+  ON n.file_name = r.file_name
+"""
+
+INGEST_REPORT_SQL = f"""
+WITH u AS ({UPDATE_WAREHOUSE_SQL})
+SELECT * FROM u
+UNION ALL
+SELECT NULL, CAST(sum(stored) AS BIGINT), CAST(sum(failed) AS BIGINT), CAST(sum(rejected) AS BIGINT),
+       CAST(sum(new_products) AS BIGINT), CAST(sum(updated_products) AS BIGINT), CAST(sum(new_sellers) AS BIGINT)
+FROM u
+"""
+
+_FLAT_SQL = f"SELECT * FROM ({CLASSIFIED_SQL}) c WHERE success"
+
+
+def _num_sql(path: str, type_: str = "DOUBLE") -> str:
+    return f"TRY_CAST(json_extract(details, '{path}') AS {type_})"
+
+
+PRODUCT_ROWS_SQL = f"""
+SELECT file_name, position, pid AS id, json_extract_string(details, '$.name') AS name,
+       json_extract_string(details, '$.short_description') AS short_description,
+       json_extract_string(details, '$.url_key') AS url_key, category_id, category_name
+FROM ({_FLAT_SQL}) f
+"""
+
+PRICE_ROWS_SQL = f"""
+SELECT file_name, position, pid AS product_id, {_num_sql('$.price')} AS price,
+       {_num_sql('$.original_price')} AS original_price, {_num_sql('$.discount')} AS discount,
+       {_num_sql('$.discount_rate', 'BIGINT')} AS discount_rate, crawl_timestamp
+FROM ({_FLAT_SQL}) f
+"""
+
+SALES_ROWS_SQL = f"""
+SELECT file_name, position, pid AS product_id,
+       CASE WHEN json_extract(details, '$.quantity_sold.value') IS NULL THEN 0
+            ELSE {_num_sql('$.quantity_sold.value', 'BIGINT')} END AS quantity_sold,
+       CASE WHEN json_extract(details, '$.all_time_quantity_sold') IS NULL THEN 0
+            ELSE {_num_sql('$.all_time_quantity_sold', 'BIGINT')} END AS all_time_quantity_sold,
+       crawl_timestamp
+FROM ({_FLAT_SQL}) f WHERE coalesce(json_type(details, '$.quantity_sold'), '') <> 'NULL'
+"""
+
+RATING_ROWS_SQL = f"""
+SELECT file_name, position, pid AS product_id, {_num_sql('$.rating_average')} AS rating_average,
+       {_num_sql('$.review_count', 'BIGINT')} AS review_count, crawl_timestamp
+FROM ({_FLAT_SQL}) f
+"""
+
+_DECIMAL_SQL = r"'^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$'"
+
+
+def _coerced_sql(field: str) -> str:
+    t = f"json_type(details, '$.{field}')"
+    txt = f"json_extract_string(details, '$.{field}')"
+    return (f"(CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract(details, '$.{field}') AS DOUBLE) "
+            f"WHEN {t} = 'VARCHAR' AND regexp_matches({txt}, {_DECIMAL_SQL}) THEN TRY_CAST(trim({txt}) AS DOUBLE) END)")
+
+
+COERCE_NUMERIC_SQL = f"""
+SELECT file_name, position, {_coerced_sql('price')} AS price, {_coerced_sql('original_price')} AS original_price,
+       {_coerced_sql('discount_rate')} AS discount_rate, {_coerced_sql('review_count')} AS review_count
+FROM ({_FLAT_SQL}) f
+"""
+
+COERCION_LOSS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS field, CAST(count_if(coalesce(json_type(details, '$.{c}'), 'NULL') <> 'NULL' "
+    f"AND {_coerced_sql(c)} IS NULL) AS BIGINT) AS lost FROM ({_FLAT_SQL}) f"
+    for c in ["price", "original_price", "discount", "discount_rate", "rating_average", "review_count",
+              "all_time_quantity_sold"])

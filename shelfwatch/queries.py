@@ -628,3 +628,19 @@ def period_sales_model(spark: SparkSession, base: str) -> DataFrame:
     predictions = model.predict(fitted, frame)
     log.info("period sales model, held-out products: %s", model.evaluate(predictions).first())
     return predictions
+
+CSV_EXPORT_SQL = """
+SELECT id, nullif(name, '') AS name, nullif(short_description, '') AS short_description, nullif(url_key, '') AS url_key,
+       category_id, nullif(category_name, '') AS category_name, created_at
+FROM products
+"""
+
+EXPORT_ALL_SQL = f"""
+SELECT 'products' AS report, CAST(count(*) AS BIGINT) AS rows FROM products
+UNION ALL SELECT 'sellers', count(*) FROM sellers
+UNION ALL SELECT 'price_history', count(*) FROM price_history h JOIN products p ON p.id = h.product_id
+UNION ALL SELECT 'sales_history', count(*) FROM sales_history h JOIN products p ON p.id = h.product_id
+UNION ALL SELECT 'rating_history', count(*) FROM rating_history h JOIN products p ON p.id = h.product_id
+UNION ALL SELECT 'product_details', count(*) FROM product_details h JOIN products p ON p.id = h.product_id
+UNION ALL SELECT 'latest_snapshot', count(*) FROM ({reports.LATEST_SNAPSHOT_SQL}) s
+"""

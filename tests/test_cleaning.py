@@ -106,3 +106,11 @@ def test_strict_timestamps_name_the_bad_value(spark):
         cleaning.parse_timestamps(runs, strict=True).collect()
     lenient = cleaning.parse_timestamps(runs).orderBy("file_name").collect()
     assert lenient[1].start_time is None and lenient[0].start_time is not None
+
+
+def test_export_counts_read_strict_json_only(spark):
+    # made-up attribute texts: strict JSON, single-quoted literals, and junk
+    rows = [('[{"code": "a"}, 3]', 2), ("[{'code': 'a'}]", 0), ("[1, 2", 0), ("{}", 0), (None, 0), ("[]", 0)]
+    df = spark.createDataFrame([(t,) for t, _ in rows], "t string")
+    got = [r.c for r in df.select(json_array_count(F.col("t")).alias("c")).collect()]
+    assert got == [c for _, c in rows]
