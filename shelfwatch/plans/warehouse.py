@@ -803,3 +803,20 @@ COERCION_LOSS_SQL = "\nUNION ALL\n".join(
     f"AND {_coerced_sql(c)} IS NULL) AS BIGINT) AS lost FROM ({_FLAT_SQL}) f"
     for c in ["price", "original_price", "discount", "discount_rate", "rating_average", "review_count",
               "all_time_quantity_sold"])
+
+STREAM_INGEST_SQL = f"""
+SELECT file_name, position, pid AS product_id, crawl_timestamp, {_num_sql('$.price')} AS price,
+       {_num_sql('$.all_time_quantity_sold', 'BIGINT')} AS all_time_quantity_sold,
+       {_num_sql('$.review_count', 'BIGINT')} AS review_count
+FROM ({CLASSIFIED_SQL}) c WHERE reject_reason IS NULL
+"""
+
+RUN_LOG_APPEND_SQL = f"""
+SELECT CAST(r.load_rank AS BIGINT) AS id, 'full' AS crawl_type, r.start_ts AS start_time, r.end_ts AS end_time,
+       coalesce(c.successful, 0) AS products_count, coalesce(c.items, 0) - coalesce(c.successful, 0) AS errors_count,
+       'completed' AS status, CAST(NULL AS VARCHAR) AS error_message,
+       CAST(to_json(coalesce(c.cats, [])) AS VARCHAR) AS categories_crawled
+FROM ({READABLE_SQL}) r LEFT JOIN (
+  SELECT file_name, count(*) AS items, count_if(success) AS successful, list_sort(list_distinct(list(category_id))) AS cats
+  FROM ({ITEMS_SQL}) x GROUP BY file_name) c ON c.file_name = r.file_name
+"""

@@ -644,3 +644,5 @@ UNION ALL SELECT 'rating_history', count(*) FROM rating_history h JOIN products
 UNION ALL SELECT 'product_details', count(*) FROM product_details h JOIN products p ON p.id = h.product_id
 UNION ALL SELECT 'latest_snapshot', count(*) FROM ({reports.LATEST_SNAPSHOT_SQL}) s
 """
+
+CATEGORY_SCAN_SQL = "SELECT id, name, url FROM categories"
