@@ -123,7 +123,7 @@ def cleaning_audit(details: DataFrame, products: DataFrame, sellers: DataFrame,
               .crossJoin(steps["sectioned"].agg(F.count(F.lit(1)).alias("sectioned")))
               .crossJoin(steps["unique"].agg(F.count(F.lit(1)).alias("unique"),
                                              F.count_if(F.col("date") != F.col("section_date")).alias("moved")))
-              .crossJoin(steps["result"].agg(F.count(F.lit(1)).alias("result"))))
+              .crossJoin(steps["kept"].agg(F.count(F.lit(1)).alias("result"))))
     def step(name, rows_in, rows_out, changed):
         return F.struct(F.lit(name).alias("step"), F.col(rows_in).alias("rows_in"),
                         F.col(rows_out).alias("rows_out"), changed.cast("long").alias("changed"))

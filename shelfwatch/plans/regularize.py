@@ -89,20 +89,28 @@ def dedup_sections(labelled: DataFrame, keep: str = "first") -> DataFrame:
     raise ValueError(f"keep must be first, last or none, not {keep!r}")
 
 
+PRICE_COLUMNS = ["id", "product_id", "price", "original_price", "discount", "discount_rate", "crawl_timestamp"]
+RESULT_COLUMNS = ["id", "product_id", "product_name", "category_name", "price", "original_price", "discount",
+                  "discount_rate", "crawl_timestamp", "date", "crawl_section", "section_date", "time"]
+
+
 def regularize_steps(prices: DataFrame, products: DataFrame) -> dict:
-    """The intermediate frames of the regularisation, by step name."""
-    joined = prices.join(
-        products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category_name"),
-        "product_id")
-    joined = joined.select("id", "product_id", "product_name", "category_name", "price", "original_price",
-                           "discount", "discount_rate", "crawl_timestamp")
+    """The intermediate frames of the regularisation, by step name.
+
+    Product names and categories depend only on the product id, so the
+    deduplications run on the narrow price rows (kept by a semi join against
+    the product ids, which drops the same orphan rows as the inner join) and
+    the names are attached once, to the result.
+    """
+    names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category_name")
+    joined = prices.select(*PRICE_COLUMNS).join(names.select("product_id"), "product_id", "left_semi")
     labelled = with_sections(joined)
     sectioned = labelled.where(F.col("crawl_section").isNotNull())
     unique_rows = dedup_ignoring(sectioned, "id")
-    result = dedup_sections(unique_rows, "first").select(
-        *joined.columns, "date", "crawl_section", "section_date", "time")
+    kept = dedup_sections(unique_rows, "first")
+    result = kept.join(names, "product_id").select(*RESULT_COLUMNS)
     return {"joined": joined, "labelled": labelled, "sectioned": sectioned, "unique": unique_rows,
-            "result": result}
+            "kept": kept, "result": result}
 
 
 def regularize_history(prices: DataFrame, products: DataFrame) -> DataFrame:

@@ -208,14 +208,16 @@ def regularize_history(spark: SparkSession, base: str) -> DataFrame:
     joined = counted(steps["joined"], "joined")
     sectioned = counted(regularize.with_sections(joined).where(F.col("crawl_section").isNotNull()), "sectioned")
     unique_rows = counted(dedup.dedup_ignoring(sectioned, "id"), "unique")
-    result = counted(regularize.dedup_sections(unique_rows, "first").select(*steps["result"].columns), "result")
+    kept = counted(regularize.dedup_sections(unique_rows, "first"), "result")
+    names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category_name")
+    result = kept.join(names, "product_id").select(*regularize.RESULT_COLUMNS)
     path = work_dir(spark, "regularized_price_history")
     result.write.mode("overwrite").partitionBy("date").parquet(path)
     n = {k: o.get["n"] for k, o in obs.items()}
     log.info("regularize: %d joined rows, %d removed by the section filter, %d exact re-loads removed, "
              "%d section duplicates removed", n["joined"], n["joined"] - n["sectioned"],
              n["sectioned"] - n["unique"], n["unique"] - n["result"])
-    return spark.read.parquet(path).select(*steps["result"].columns)
+    return spark.read.parquet(path).select(*regularize.RESULT_COLUMNS)
 
 
 def _regular(spark: SparkSession, base: str) -> DataFrame:

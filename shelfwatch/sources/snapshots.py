@@ -55,6 +55,23 @@ def read_snapshot_documents(spark: SparkSession, path: str, glob: str = "paralle
     return runs, items
 
 
+def list_snapshot_files(spark: SparkSession, path: str, glob: str = "parallel_crawl_results_*.json") -> DataFrame:
+    """Landed snapshot files below ``path`` in load order, without reading them.
+
+    The ``binaryFile`` source lists files with their size and modification
+    time; the content column is never selected, so no file is opened.  The
+    load time is the save time in the name, else the modification time.
+    """
+    from shelfwatch.operators.load_order import file_rank
+
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", True).load(path)
+             .select(F.col("path").alias("file_name"), "length", "modificationTime"))
+    named = files.withColumn("file_time", F.coalesce(file_name_time(F.col("file_name")),
+                                                     F.col("modificationTime").cast("timestamp_ntz")))
+    return file_rank(named)
+
+
 def parsed_runs(crawl_runs: DataFrame) -> DataFrame:
     """One row per file with parsed times, the time in its name and readability."""
     return (crawl_runs
