@@ -195,3 +195,30 @@ def test_describe_approx_rank_error(spark, sf_dir):
         for p, v in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1, (r.column, p)
+
+
+def test_clean_tables(spark, sf_dir, details):
+    product_ids = {r.id for r in spark.read.parquet(f"{sf_dir}/products.parquet").collect()}
+    want_ids = {i for i, r in details.items() if r.product_id in product_ids and r.seller_id is not None}
+    got = {r.id: r for r in q.clean_tables(spark, sf_dir).collect()}
+    assert set(got) == want_ids
+    for i in want_ids:
+        d, r = details[i], got[i]
+        specs = parse_like(d.specifications)
+        assert r.spec_count == (len(specs) if isinstance(specs, list) else 0)
+        assert list(r.badge_names) == badge_codes(d.badges) and r.badge_count == len(r.badge_names)
+        assert r.brand_name == clean_brand(d.brand)
+        assert r.specifications == d.specifications and r.seller_id == d.seller_id
+
+
+def test_snapshot_documents_round_trip(spark, sf_dir):
+    assembled = {(r.product_id, r.category_id, r.position, r.success)
+                 for r in q.assemble_snapshot(spark, sf_dir).collect()}
+    back = q.snapshot_write(spark, sf_dir).collect()
+    ranks = {}
+    for r in sorted(back, key=lambda r: (r.file_name, r.position)):
+        ranks.setdefault((r.file_name, r.category_id), []).append(r)
+    read = {(r.product_id, r.category_id, i + 1, r.success)
+            for rows in ranks.values() for i, r in enumerate(rows)}
+    assert read == assembled
+    assert all(r.details is None for r in back if not r.success)
