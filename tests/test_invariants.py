@@ -71,3 +71,30 @@ def test_period_bounds_reach_the_scan(spark, sf_dir):
     lookup = q.product_day_lookup(spark, sf_dir, product_id=1, day=dt.date(2025, 3, 2))
     plan = lookup._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(product_id,1)" in plan
+
+
+def test_history_jobs_use_aggregates_not_windows(spark, sf_dir):
+    """A product holding a large share of a history must not be sorted whole in
+    one task: these jobs reduce per key with (partial) aggregations only."""
+    names = ["latest_rows", "latest_snapshot", "latest_snapshot_one_row", "dedup_sections", "dedup_ignoring_id",
+             "first_last_price", "dedup_keep_last", "bestseller_flag", "feature_join", "product_features",
+             "target_variable", "daily_counts", "observation_frequency"]
+    for name in names:
+        plan = getattr(q, name)(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "Window" not in plan, name
+
+
+def test_hot_product_is_handled(spark):
+    # made-up history where one product holds a third of the rows, with time ties
+    rows = [(i, 1 if i % 3 == 0 else i, float(i), None, None, None, f"2025-03-0{1 + i % 5} 10:00:00")
+            for i in range(1, 3001)]
+    prices = spark.createDataFrame(rows, "id long, product_id long, price double, original_price double, "
+                                         "discount double, discount_rate long, crawl_timestamp string") \
+        .withColumn("crawl_timestamp", F.col("crawl_timestamp").cast("timestamp_ntz"))
+    from shelfwatch.operators.latest import latest_row, latest_rows_with_ties
+    from shelfwatch.plans.features import first_last_price
+    hot = [r for r in latest_rows_with_ties(prices).collect() if r.product_id == 1]
+    assert len(hot) == 200 and {r.crawl_timestamp.day for r in hot} == {5}
+    assert latest_row(prices).where("product_id = 1").first().id == 2994
+    fl = first_last_price(prices).where("product_id = 1").first()
+    assert (fl.price_old, fl.price_new) == (15.0, 2994.0)
