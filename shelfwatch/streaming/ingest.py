@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.plans import warehouse
+from shelfwatch.sources.snapshots import DOCUMENT_SCHEMA
 from shelfwatch.sources.tables import SNAPSHOT_ITEMS
 
 OBSERVATION_COLUMNS = ["file_name", "position", "product_id", "crawl_timestamp", "price", "all_time_quantity_sold",
@@ -43,6 +44,28 @@ def item_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def document_stream(spark: SparkSession, folder: str, file_glob: str = "*.json",
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of landed items read from whole snapshot documents arriving in
+    ``folder``; each row carries its document's run envelope, so a batch
+    needs no separate run table.  A document that does not parse yields no
+    start time and its items are skipped as unreadable."""
+    reader = (spark.readStream.schema(DOCUMENT_SCHEMA).option("multiLine", True)
+              .option("pathGlobFilter", file_glob).option("recursiveFileLookup", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    docs = reader.json(folder).withColumn("file_name", F.col("_metadata.file_path"))
+    return (docs.select("file_name", "start_time", "end_time", "duration_seconds",
+                        F.posexplode_outer("all_products").alias("position", "item"))
+            .select("file_name", F.col("position").cast("int"), "item.*", "start_time", "end_time",
+                    "duration_seconds"))
+
+
+def runs_in_batch(batch: DataFrame) -> DataFrame:
+    """Run envelopes carried by a document-stream batch."""
+    return batch.select("file_name", "start_time", "end_time", "duration_seconds").distinct()
+
+
 def _max_id_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     try:
         existing = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
@@ -54,7 +77,8 @@ def _max_id_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
 def process_batch(batch: DataFrame, batch_id: int, runs_loader, out_root: str) -> None:
     """Classify one micro-batch and write its rows under ``batch_id``."""
     spark = batch.sparkSession
-    runs = runs_loader(spark)
+    runs = runs_in_batch(batch) if runs_loader is None else runs_loader(spark)
+    batch = batch.select(*SNAPSHOT_ITEMS.fieldNames()).where(F.col("position").isNotNull())
     classified = warehouse.with_payload_fields(warehouse.classified_items(runs, batch),
                                                warehouse.LOADER_FIELDS).drop("v", "details")
     path = f"{out_root}/_staging/batch_id={batch_id}"
@@ -79,7 +103,11 @@ def process_batch(batch: DataFrame, batch_id: int, runs_loader, out_root: str) -
 
 def run_ingest(spark: SparkSession, items: DataFrame, runs_loader, out_root: str, checkpoint: str,
                max_files_per_trigger: int | None = None) -> None:
-    """Take in every file not yet processed, then stop (``availableNow``)."""
+    """Take in every file not yet processed, then stop (``availableNow``).
+
+    ``runs_loader(spark)`` returns the run table for item-file streams; pass
+    ``None`` for a :func:`document_stream`, whose batches carry their runs.
+    """
     query = (items.writeStream
              .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, runs_loader, out_root))
              .option("checkpointLocation", checkpoint)

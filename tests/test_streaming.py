@@ -31,3 +31,30 @@ def test_stream_each_file_once_and_equals_batch(spark):
     assert sorted(batch) == sorted(streamed)
     ids = [r.id for r in spark.read.parquet(f"{out}/price_history").collect()]
     assert len(ids) == len(set(ids)) == second
+
+
+def test_document_stream_equals_batch_load(spark, tmp_path):
+    import json
+    runs, items = frames(spark)
+    landing_dir = tmp_path / "docs"
+    landing_dir.mkdir()
+    by_file = {}
+    for r in items.dropDuplicates(["file_name", "position"]).collect():
+        by_file.setdefault(r.file_name, []).append(r)
+    for i, (file_name, run) in enumerate(sorted((r.file_name, r) for r in runs.collect())):
+        doc = {"start_time": run.start_time, "end_time": run.end_time, "duration_seconds": run.duration_seconds,
+               "all_products": [{"product_id": it.product_id, "success": it.success, "category_id": it.category_id,
+                                 "category_name": it.category_name, "error": it.error,
+                                 "details": json.loads(it.details) if it.details and it.details.startswith("{")
+                                 else it.details}
+                                for it in sorted(by_file.get(file_name, []), key=lambda x: x.position)]}
+        name = file_name.rsplit("/", 1)[-1]
+        (landing_dir / f"{i}_{name}").write_text(json.dumps(doc, indent=2))
+    (landing_dir / "broken_parallel_crawl_results_20250309_000000.json").write_text('{"start_time": "2025-03')
+    out, ckpt = str(tmp_path / "tables"), str(tmp_path / "ckpt")
+    ingest.run_ingest(spark, ingest.document_stream(spark, str(landing_dir)), None, out, ckpt)
+    streamed = ingest.ingested(spark, out).collect()
+    batch = w.stored(w.classified_items(runs, items)).collect()
+    # the stream keys files by their landed path; compare positions per landed file name
+    assert sorted((r.file_name.rsplit("_", 4)[-4:], r.position) for r in streamed) == sorted(
+        (r.file_name.rsplit("_", 4)[-4:], r.position) for r in batch)
