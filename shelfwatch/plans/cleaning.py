@@ -111,7 +111,7 @@ def cleaning_audit(details: DataFrame, products: DataFrame, sellers: DataFrame,
     """Rows in and out of each cleaning and regularisation step, and rows re-dated.
 
     Built as a union of one-row aggregates, each counting two things in one
-    pass, so the audit is a single job with no driver round trips.
+    pass, so the audit is a single job and nothing is collected in between.
     """
     from shelfwatch.plans.regularize import regularize_steps
 
@@ -155,7 +155,7 @@ def clean_tables(frames: dict, out_dir: str) -> DataFrame:
     return cleaned.sparkSession.read.parquet(f"{out_dir}/product_details")
 
 
-# Reference SQL (DuckDB, tables as views).
+# Equivalent SQL (DuckDB, tables as views).
 def _audit_sql() -> str:
     from shelfwatch.plans.regularize import _labelled_sql
 

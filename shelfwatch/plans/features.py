@@ -169,7 +169,7 @@ def write_feature_outputs(features: DataFrame, out_dir: str, top_n: int = 10) ->
     return paths
 
 
-# Reference SQL (DuckDB, tables as views) for the jobs above.
+# Equivalent SQL (DuckDB, tables as views) for the jobs above.
 PERIOD_BOUNDS_SQL = """
 SELECT min(crawl_timestamp) AS period_start, max(crawl_timestamp) AS period_end,
        CAST(min(crawl_timestamp) AS DATE) AS first_day

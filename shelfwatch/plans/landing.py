@@ -185,7 +185,7 @@ def write_documents(docs: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("run", "node").json(path))
 
 
-# Reference SQL (DuckDB, tables as views).
+# Equivalent SQL (DuckDB, tables as views).
 def _listing_cap_sql(cap: int = DEFAULT_CAP) -> str:
     big = 2147483647
     return f"""

@@ -153,7 +153,7 @@ def observation_histogram(regular: DataFrame, bins: int = 50) -> DataFrame:
             .orderBy("bin"))
 
 
-# Reference SQL (DuckDB, tables as views).
+# Equivalent SQL (DuckDB, tables as views).
 _LABEL_SQL = """
 SELECT *, CAST(crawl_timestamp AS DATE) AS section_date,
        CAST(epoch_us(crawl_timestamp) - epoch_us(CAST(CAST(crawl_timestamp AS DATE) AS TIMESTAMP)) AS BIGINT) AS time,

@@ -221,7 +221,7 @@ def export_all(frames: dict, out_dir: str, only: str | None = None, names: dict
     return spark.createDataFrame(results, "report string, rows bigint")
 
 
-# Reference SQL (DuckDB, tables as views).
+# Equivalent SQL (DuckDB, tables as views).
 def _history_sql(table: str) -> str:
     m = ", ".join(f"h.{c}" for c in HISTORY_MEASURES[table])
     return (f"SELECT h.id, h.product_id, p.name AS product_name, p.category_name, {m}, h.crawl_timestamp "

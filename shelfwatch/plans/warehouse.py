@@ -572,7 +572,7 @@ def load(writer: WarehouseWriter, crawl_runs: DataFrame, snapshot_items: DataFra
     return staged
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB, tables as views)
+# ------------------------------------------------------------------ equivalent SQL (DuckDB, tables as views)
 
 _ISO = r"'^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$'"
 

@@ -285,7 +285,7 @@ def distinct_counts(spark: SparkSession, base: str) -> DataFrame:
     return products.crossJoin(sellers)
 
 
-# Reference SQL (DuckDB, tables as views) for the lookups above.
+# Equivalent SQL (DuckDB, tables as views) for the lookups above.
 PRODUCT_IDS_SQL = "SELECT id FROM products"
 PRODUCTS_BY_CATEGORY_SQL = "SELECT * FROM products WHERE category_id = 41017"
 PREVIEW_SQL = "SELECT * FROM products ORDER BY id LIMIT 5"

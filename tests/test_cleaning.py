@@ -16,7 +16,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES)
-def test_matches_reference_sql(spark, duck, sf_dir, name, sql):
+def test_matches_equivalent_sql(spark, duck, sf_dir, name, sql):
     assert_same(getattr(q, name)(spark, sf_dir), duck, sql)
 
 
