@@ -15,6 +15,18 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive ``datetime`` (or ISO text).
+
+    ``F.lit(datetime)`` makes a zoned timestamp, and comparing it with a
+    ``timestamp_ntz`` column converts through the session time zone; a literal
+    cast from ISO text keeps the wall-clock value whatever the zone.  The cast
+    of a constant is folded, so the predicate still reaches the Parquet scan.
+    """
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def parse_iso_timestamp(text: Column, strict: bool = False, label: str = "timestamp") -> Column:
     """ISO text to ``timestamp_ntz``; fractional seconds may come and go.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.numeric import floor_div, round_half_even
-from shelfwatch.functions.timestamps import MICROS_PER_DAY, micros_between
+from shelfwatch.functions.timestamps import MICROS_PER_DAY, micros_between, ntz_literal
 
 DEFAULT_AS_OF = dt.datetime(2025, 4, 1, 0, 0, 0)
 
@@ -46,7 +46,7 @@ def closing_quantity(sales: DataFrame, hi=None) -> DataFrame:
         _, hi = bounds_values(sales)
     if hi is None:
         return sales.where(F.lit(False)).select("product_id", F.col("all_time_quantity_sold").alias("qty_new"))
-    return (sales.where(F.col("crawl_timestamp") == F.lit(hi))
+    return (sales.where(F.col("crawl_timestamp") == ntz_literal(hi))
             .groupBy("product_id").agg(F.max("all_time_quantity_sold").alias("qty_new")))
 
 
@@ -58,7 +58,7 @@ def opening_quantity(sales: DataFrame, lo=None) -> DataFrame:
         return sales.where(F.lit(False)).select("product_id", F.col("all_time_quantity_sold").alias("qty_old"))
     day_start = dt.datetime.combine(lo.date(), dt.time())
     day_end = day_start + dt.timedelta(days=1)
-    return (sales.where((F.col("crawl_timestamp") >= F.lit(day_start)) & (F.col("crawl_timestamp") < F.lit(day_end)))
+    return (sales.where((F.col("crawl_timestamp") >= ntz_literal(day_start)) & (F.col("crawl_timestamp") < ntz_literal(day_end)))
             .groupBy("product_id").agg(F.max("all_time_quantity_sold").alias("qty_old")))
 
 
@@ -146,7 +146,7 @@ def product_features(products: DataFrame, sales: DataFrame, prices: DataFrame, r
                          round_half_even((sold.cast("double") / qty_old.cast("double")) / raw))
                   .when((qty_old > 0) & both_missing_or_zero, F.lit(None).cast("double"))
                   .otherwise(F.lit(0.0)))
-    age_us = micros_between(F.col("created_at"), F.lit(as_of).cast("timestamp_ntz"))
+    age_us = micros_between(F.col("created_at"), ntz_literal(as_of))
     days = floor_div(age_us, MICROS_PER_DAY)
     days = F.when(days == 0, F.lit(1)).otherwise(days)
     density = round_half_even(F.col("review_count").cast("double") / days.cast("double"))

@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.json_text import as_array, field, has_key, is_null_value, is_object
+from shelfwatch.functions.timestamps import ntz_literal
 from shelfwatch.operators.load_order import load_order_key, sequence
 from shelfwatch.sources.snapshots import details_variant, landed_items, parsed_runs, readable_runs
 
@@ -355,7 +356,7 @@ def products_upsert(products: DataFrame, stored_items: DataFrame, load_time) ->
         _order()).alias("r"))
     fresh = latest.select(F.col("pid").alias("id"), "r.name", "r.short_description", "r.url_key",
                           "r.category_id", "r.category_name",
-                          F.lit(load_time).cast("timestamp_ntz").alias("created_at"))
+                          ntz_literal(load_time).alias("created_at"))
     kept = products.join(fresh.select("id"), "id", "left_anti")
     return kept.select(*fresh.columns).unionByName(fresh)
 
@@ -377,7 +378,7 @@ def sellers_insert_new(sellers: DataFrame, stored_items: DataFrame, load_time) -
     first = _seller_items(stored_items).groupBy("sid").agg(F.min_by(_seller_struct(False), _order()).alias("r"))
     new = (first.join(sellers.select(F.col("seller_id").alias("sid")), "sid", "left_anti")
            .select(F.col("sid").alias("seller_id"), "r.seller_name", "r.seller_url", "r.seller_total_follower",
-                   F.lit(load_time).cast("timestamp_ntz").alias("last_updated")))
+                   ntz_literal(load_time).alias("last_updated")))
     return sellers.select(*new.columns).unionByName(new)
 
 
@@ -385,7 +386,7 @@ def sellers_upsert(sellers: DataFrame, stored_items: DataFrame, load_time) -> Da
     """Sellers refreshed from their last stored sighting and stamped."""
     last = _seller_items(stored_items).groupBy("sid").agg(F.max_by(_seller_struct(True), _order()).alias("r"))
     fresh = last.select(F.col("sid").alias("seller_id"), "r.seller_name", "r.seller_url", "r.seller_total_follower",
-                        F.lit(load_time).cast("timestamp_ntz").alias("last_updated"))
+                        ntz_literal(load_time).alias("last_updated"))
     kept = sellers.join(fresh.select("seller_id"), "seller_id", "left_anti")
     return kept.select(*fresh.columns).unionByName(fresh)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfwatch.operators import dedup, latest, profiling
 from shelfwatch.plans import cleaning, features, landing, model, regularize, reports, warehouse
 from shelfwatch.sources import categories, csv, snapshots, tables
+from shelfwatch.functions.timestamps import ntz_literal
 from shelfwatch.session import work_dir
 from shelfwatch.streaming import ingest
 from shelfwatch.sources.tables import read_table
@@ -263,8 +264,8 @@ def product_day_lookup(spark: SparkSession, base: str, product_id: int | None =
     out = prices.where(F.col("product_id") == F.lit(product_id))
     if day is not None:
         start = dt.datetime.combine(day, dt.time())
-        out = out.where((F.col("crawl_timestamp") >= F.lit(start))
-                        & (F.col("crawl_timestamp") < F.lit(start + dt.timedelta(days=1))))
+        out = out.where((F.col("crawl_timestamp") >= ntz_literal(start))
+                        & (F.col("crawl_timestamp") < ntz_literal(start + dt.timedelta(days=1))))
     return out
 
 

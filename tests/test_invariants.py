@@ -98,3 +98,22 @@ def test_hot_product_is_handled(spark):
     assert latest_row(prices).where("product_id = 1").first().id == 2994
     fl = first_last_price(prices).where("product_id = 1").first()
     assert (fl.price_old, fl.price_new) == (15.0, 2994.0)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf_dir):
+    names = ["target_variable", "product_features", "section_labels", "run_stats", "products_upsert"]
+    load_time = dt.datetime(2025, 3, 30, 1, 2, 3)
+
+    def run(name):
+        fn = getattr(q, name)
+        df = fn(spark, sf_dir, load_time=load_time) if name == "products_upsert" else fn(spark, sf_dir)
+        return sorted(tuple(r) for r in df.collect())
+
+    base = {n: run(n) for n in names}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        for n in names:
+            assert run(n) == base[n], n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
