@@ -188,36 +188,39 @@ def report_frames(products, sellers, prices, sales, ratings, details) -> dict:
     }
 
 
-def export_all(frames: dict, out_dir: str, only: str | None = None, names: dict | None = None) -> DataFrame:
+def export_all(frames: dict, out_dir: str, only: str | None = None, names: dict | None = None,
+               parallel: int = 4) -> DataFrame:
     """Write every report (or only one) as headed CSV with a byte-order mark.
 
+    Reports are independent, so they are written as concurrent Spark jobs.
     Rows are counted while writing (an observed metric, no second pass).  A
     report that fails is logged and listed with a NULL row count; the others
     still run.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.sql import SparkSession
+
     names = names or {}
-    spark = None
-    results = []
-    for report, (build, order) in frames.items():
-        if only and report != only:
-            continue
+    selected = [(r, build, order) for r, (build, order) in frames.items() if not only or r == only]
+
+    def write_one(report, build, order):
         path = f"{out_dir}/{report_name(report, names.get(report))}"
-        rows = None
         try:
             df = build()
-            spark = df.sparkSession
             if order:
                 df = df.orderBy(*order)
             # observed above the sort: the sort's sampling pass must not count rows
             obs = Observation(f"rows_{report}")
             write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
-            rows = int(obs.get["rows"])
+            return report, int(obs.get["rows"])
         except Exception as exc:  # one failed report must not stop the others
             log.error("report %s failed: %s", report, exc)
-        results.append((report, rows))
-    if spark is None:
-        from pyspark.sql import SparkSession
-        spark = SparkSession.getActiveSession()
+            return report, None
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        results = list(pool.map(lambda t: write_one(*t), selected))
+    spark = SparkSession.getActiveSession()
     return spark.createDataFrame(results, "report string, rows bigint")
 
 

@@ -55,3 +55,11 @@ def test_unreadable_category_list_is_empty(spark, tmp_path):
     doc = tmp_path / "categories.json"
     doc.write_text('{"categories": [{"id": 1, "name": "A", "url": "u"}]}')
     assert [tuple(r) for r in categories.read_categories(spark, str(doc)).collect()] == [(1, "A", "u")]
+
+
+def test_command_line_runs_a_job(spark, sf_dir, tmp_path):
+    from shelfwatch.__main__ import jobs, main
+    assert {"product_features", "build_warehouse", "stream_ingest"} <= set(jobs())
+    out = str(tmp_path / "target")
+    main(["target_variable", sf_dir, out])
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf_dir}/products.parquet").count()
