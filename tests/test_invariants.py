@@ -73,15 +73,20 @@ def test_period_bounds_reach_the_scan(spark, sf_dir):
     assert "EqualTo(product_id,1)" in plan
 
 
-def test_history_jobs_use_aggregates_not_windows(spark, sf_dir):
-    """A product holding a large share of a history must not be sorted whole in
-    one task: these jobs reduce per key with (partial) aggregations only."""
+def test_history_jobs_reduce_keys_before_the_shuffle(spark, sf_dir):
+    """A product holding a large share of a history must not be moved or
+    sorted whole: these jobs reduce per key map-side, with partial
+    aggregations or a partial window group limit before every window."""
     names = ["latest_rows", "latest_snapshot", "latest_snapshot_one_row", "dedup_sections", "dedup_ignoring_id",
              "first_last_price", "dedup_keep_last", "bestseller_flag", "feature_join", "product_features",
              "target_variable", "daily_counts", "observation_frequency"]
     for name in names:
         plan = getattr(q, name)(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
-        assert "Window" not in plan, name
+        windows = sum(1 for line in plan.splitlines() if "Window [" in line and "WindowGroupLimit" not in line)
+        partial_limits = sum(1 for line in plan.splitlines() if "WindowGroupLimit" in line and "Partial" in line)
+        assert windows <= partial_limits, name
+        if name == "latest_rows":
+            assert windows == 1
 
 
 def test_hot_product_is_handled(spark):
