@@ -91,7 +91,3 @@ def value_text(v: Column, path: str) -> Column:
     """Field as text: NULL when absent or null; strings unquoted, others as JSON."""
     return F.try_variant_get(v, path, "string")
 
-
-def to_json_text(v: Column) -> Column:
-    """Compact JSON text of a VARIANT (keys sorted)."""
-    return F.to_json(v)

@@ -11,7 +11,6 @@ from shelfwatch import queries as q
 from shelfwatch.plans import warehouse as w
 
 LOAD_TIME = dt.datetime(2025, 3, 30, 1, 2, 3)
-ABSENT = object()
 
 
 def parse_like(text):
@@ -123,10 +122,6 @@ def stored_items(spark, sf_dir):
     return st.select("file_name", "position", "load_rank", "category_id", "category_name", "details").collect()
 
 
-def _payload_value(d, key):
-    return d.get(key, ABSENT)
-
-
 def test_detail_rows(spark, sf_dir):
     obs = {(r.file_name, r.position): json.loads(r.details)
            for r in q.snapshot_flatten(spark, sf_dir).collect()}

@@ -114,3 +114,14 @@ def test_export_counts_read_strict_json_only(spark):
     df = spark.createDataFrame([(t,) for t, _ in rows], "t string")
     got = [r.c for r in df.select(json_array_count(F.col("t")).alias("c")).collect()]
     assert got == [c for _, c in rows]
+
+
+def test_clean_details_drops_sellerless_rows(spark, sf_dir):
+    details = spark.read.parquet(f"{sf_dir}/product_details.parquet")
+    products = spark.read.parquet(f"{sf_dir}/products.parquet")
+    sellers = spark.read.parquet(f"{sf_dir}/sellers.parquet")
+    cleaned = cleaning.clean_details(details, products, sellers)
+    assert cleaned.where(F.col("seller_id").isNull()).count() == 0
+    kept = details.join(products.select(F.col("id").alias("product_id")), "product_id").where(
+        F.col("seller_id").isNotNull()).count()
+    assert cleaned.count() == kept
