@@ -1,0 +1,19 @@
+"""Parallelism for CPU-heavy row work on small inputs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer partitions than cores.
+
+    Row work such as JSON parsing runs one task per input split, and a small
+    table stored as a single row group is a single split.  Large inputs have
+    far more splits than cores, and then this returns ``df`` unchanged, so the
+    extra round-robin shuffle is only paid where it buys parallelism.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -17,6 +17,7 @@ from shelfwatch.functions.attributes import (
 from shelfwatch.functions.json_text import as_array, field, is_object, parse_lenient, value_text
 from shelfwatch.functions.numeric import text_to_double
 from shelfwatch.functions.timestamps import parse_iso_timestamp
+from shelfwatch.operators.parallel import spread_for_cpu
 from shelfwatch.plans.reports import export_product_details
 
 NUMERIC_FIELDS = ["price", "original_price", "discount", "discount_rate", "rating_average", "review_count",
@@ -31,7 +32,7 @@ def parse_json_column(details: DataFrame, column: str = "brand") -> DataFrame:
     authors = as_array(field(v, "$.authors"))
     names = F.transform(F.filter(authors, lambda a: is_object(a)),
                         lambda a: F.try_variant_get(a, "$.name", "string"))
-    return details.select(
+    return spread_for_cpu(details).select(
         "id",
         obj.alias("brand_ok"),
         F.when(obj, value_text(v, "$.name")).alias("brand_name"),
@@ -40,12 +41,12 @@ def parse_json_column(details: DataFrame, column: str = "brand") -> DataFrame:
 
 def clean_brand(details: DataFrame) -> DataFrame:
     old = export_brand_name(F.col("brand"))
-    return details.select("id", clean_brand_name(F.col("brand"), old).alias("brand_name"))
+    return spread_for_cpu(details).select("id", clean_brand_name(F.col("brand"), old).alias("brand_name"))
 
 
 def badge_codes(details: DataFrame) -> DataFrame:
     codes = badge_code_list(F.col("badges"))
-    return details.select("id", codes.alias("badge_names"), F.size(codes).alias("badge_count"))
+    return spread_for_cpu(details).select("id", codes.alias("badge_names"), F.size(codes).alias("badge_count"))
 
 
 def spec_count_lenient(spec):

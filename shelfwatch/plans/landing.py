@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.json_text import parse_strict
+from shelfwatch.operators.parallel import spread_for_cpu
 
 GROUP = ["run", "node", "category_id"]
 DEFAULT_CAP = 250
@@ -85,7 +86,7 @@ def seller_enrich(payloads: DataFrame, replies: DataFrame) -> DataFrame:
         F.try_variant_get(v, "$.current_seller.name", "string").alias("seller_name"),
         F.try_variant_get(v, "$.current_seller.store_id", "bigint").alias("store_id"),
         F.try_variant_get(v, "$.current_seller.link", "string").alias("link"))
-    s = (payloads.select("run", "node", "product_id", seller.alias("s"))
+    s = (spread_for_cpu(payloads).select("run", "node", "product_id", seller.alias("s"))
          .where(F.col("s.seller_id").isNotNull() & (F.col("s.seller_id") != 0))
          .distinct()
          .select("run", "node", "product_id", "s.*"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.attributes import (
     export_authors, export_badge_names, export_brand_name, json_array_count)
 from shelfwatch.operators.latest import latest_row, latest_rows_with_ties
+from shelfwatch.operators.parallel import spread_for_cpu
 from shelfwatch.operators.quantiles import approx_quantiles, exact_quantiles, flag_above
 from shelfwatch.operators.ranking import ranked_report
 from shelfwatch.sources.csv import report_name, write_csv
@@ -75,7 +76,7 @@ def export_history(history: DataFrame, products: DataFrame, table: str) -> DataF
 
 def detail_json_fields(details: DataFrame) -> DataFrame:
     """The export's summaries of each detail row (strict JSON only)."""
-    return details.select(
+    return spread_for_cpu(details).select(
         "id",
         export_brand_name(F.col("brand")).alias("brand_name"),
         export_authors(F.col("brand")).alias("authors"),
@@ -92,7 +93,7 @@ def export_product_details(details: DataFrame, products: DataFrame, sellers: Dat
     after the sort, so the range sort's sampling pass does not parse JSON.
     """
     s = sellers.select("seller_id", "seller_name", "seller_total_follower")
-    joined = (details.join(_product_names(products), "product_id")
+    joined = (spread_for_cpu(details).join(_product_names(products), "product_id")
               .join(s, "seller_id", "left"))
     if order:
         joined = joined.orderBy(*order)
