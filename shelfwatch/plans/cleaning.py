@@ -139,20 +139,29 @@ def cleaning_audit(details: DataFrame, products: DataFrame, sellers: DataFrame,
                               F.col("changed").cast("long")).unionByName(price_steps)
 
 
-def clean_tables(frames: dict, out_dir: str) -> DataFrame:
+def clean_tables(frames: dict, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write the cleaned detail table and the typed other tables; return the
-    cleaned details.  ``frames`` holds the typed report frames by table name."""
+    cleaned details.  ``frames`` holds the typed report frames by table name;
+    ``fmt="csv"`` writes plain UTF-8 CSV with arrays as JSON text."""
     from concurrent.futures import ThreadPoolExecutor
 
+    from shelfwatch.sources.csv import write_csv
+
     details = frames["product_details"]
     cleaned = clean_exported_details(details.where(F.col("seller_id").isNotNull()))
     outputs = dict(frames, product_details=cleaned)
     # independent tables: written as concurrent Spark jobs
+    def write(name, df):
+        if fmt == "csv":
+            write_csv(df, f"{out_dir}/{name}", bom=False)
+        else:
+            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
     with ThreadPoolExecutor(max_workers=4) as pool:
-        futures = [pool.submit(lambda n, d: d.write.mode("overwrite").parquet(f"{out_dir}/{n}"), name, df)
-                   for name, df in outputs.items()]
-        for f in futures:
+        for f in [pool.submit(write, name, df) for name, df in outputs.items()]:
             f.result()
+    if fmt == "csv":
+        return cleaned
     return cleaned.sparkSession.read.parquet(f"{out_dir}/product_details")
 
 

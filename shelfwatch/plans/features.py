@@ -159,9 +159,21 @@ def product_features(products: DataFrame, sales: DataFrame, prices: DataFrame, r
         density.alias("review_density"))
 
 
-def write_feature_outputs(features: DataFrame, out_dir: str, top_n: int = 10) -> dict:
-    """Write the feature table and the top-sellers file; return their paths."""
+def write_feature_outputs(features: DataFrame, out_dir: str, top_n: int = 10, fmt: str = "parquet",
+                          columns: list[str] | None = None) -> dict:
+    """Write the feature table and the top-sellers file; return their paths.
+
+    ``fmt="csv"`` writes plain UTF-8 CSV (no byte-order mark), optionally with
+    a subset of the columns; the top sellers are then one ordered file.
+    """
+    from shelfwatch.sources.csv import write_csv
+
     paths = {"features": f"{out_dir}/product_features", "top_sellers": f"{out_dir}/top_sellers"}
+    if fmt == "csv":
+        write_csv(features, paths["features"], bom=False, columns=columns)
+        top = top_sellers(features.select("product_id", "name", "quantity_sold_in_period"), top_n)
+        write_csv(top, paths["top_sellers"], single_file=True, bom=False)
+        return paths
     features.write.mode("overwrite").parquet(paths["features"])
     written = features.sparkSession.read.parquet(paths["features"])
     top = top_sellers(written.select("product_id", "name", "quantity_sold_in_period"), top_n)

@@ -99,3 +99,17 @@ def test_model_beats_mean_on_held_out_products(spark):
     metrics = model.evaluate(predictions).first()
     assert metrics.test_products > 50
     assert metrics.rmse < 0.5 * metrics.baseline_rmse
+
+
+def test_feature_outputs_as_plain_csv(spark, tmp_path):
+    import os
+
+    feats = f.product_features(*_frames(spark), as_of=AS_OF)
+    paths = f.write_feature_outputs(feats, str(tmp_path), fmt="csv",
+                                    columns=["product_id", "name", "quantity_sold_in_period"])
+    top = [p for p in os.listdir(paths["top_sellers"]) if p.endswith(".csv")]
+    assert len(top) == 1
+    with open(os.path.join(paths["top_sellers"], top[0]), encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines[0] == "product_id,name,quantity_sold_in_period"
+    assert lines[1].startswith("2,p2,520") and len(lines) == 9
