@@ -15,7 +15,8 @@ with its items is visible to the batch that takes them in.
 Output tables below ``out_root``: ``observations`` (the stream's result),
 ``price_history``, ``sales_history``, ``rating_history`` and
 ``product_details``, each with a ``batch_id`` partition.  History ids continue
-the largest id of earlier batches in load order.
+the largest id of earlier batches in load order; a small ledger keeps each
+batch's largest ids so no batch rescans the histories.
 """
 
 from __future__ import annotations
@@ -66,12 +67,20 @@ def runs_in_batch(batch: DataFrame) -> DataFrame:
     return batch.select("file_name", "start_time", "end_time", "duration_seconds").distinct()
 
 
-def _max_id_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+def _max_ids_before(spark: SparkSession, out_root: str, batch_id: int) -> dict:
+    """Largest history ids written by earlier batches, from the id ledger.
+
+    Every batch records its largest id per table in a one-row-per-table
+    ledger, so a batch reads a few rows instead of scanning the growing
+    histories.  A replayed batch ignores its own earlier entry.
+    """
     try:
-        existing = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-        return warehouse.table_max_id(existing)
-    except Exception:  # no earlier batch has written this table yet
-        return spark.createDataFrame([(0,)], "_max long")
+        ledger = spark.read.parquet(f"{out_root}/_id_ledger").where(F.col("batch_id") < batch_id)
+        found = {r["table"]: r["max_id"] for r in
+                 ledger.groupBy("table").agg(F.max("max_id").alias("max_id")).collect()}
+    except Exception:  # first batch: no ledger yet
+        found = {}
+    return {t: int(found.get(t) or 0) for t in warehouse.HISTORY_PROJECTIONS}
 
 
 def process_batch(batch: DataFrame, batch_id: int, runs_loader, out_root: str) -> None:
@@ -91,14 +100,20 @@ def process_batch(batch: DataFrame, batch_id: int, runs_loader, out_root: str) -
                     F.col("f_price").alias("price"), F.col("f_lifetime_raw").alias("all_time_quantity_sold"),
                     F.col("f_review_count").alias("review_count"))
     outputs = {"observations": obs}
+    maxima = _max_ids_before(spark, out_root, batch_id)
     for table in warehouse.HISTORY_PROJECTIONS:
-        outputs[table] = warehouse.history_rows(st, _max_id_before(spark, f"{out_root}/{table}", batch_id), table)
+        max_df = spark.createDataFrame([(maxima[table],)], "_max long")
+        outputs[table] = warehouse.history_rows(st, max_df, table)
     # independent outputs of the batch: written as concurrent Spark jobs
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
         futures = [pool.submit(df.write.mode("overwrite").parquet, f"{out_root}/{name}/batch_id={batch_id}")
                    for name, df in outputs.items()]
         for f in futures:
             f.result()
+    stored_count = st.count()
+    rows = [(t, maxima[t] + stored_count) for t in warehouse.HISTORY_PROJECTIONS]
+    (spark.createDataFrame(rows, "table string, max_id long")
+     .write.mode("overwrite").parquet(f"{out_root}/_id_ledger/batch_id={batch_id}"))
 
 
 def run_ingest(spark: SparkSession, items: DataFrame, runs_loader, out_root: str, checkpoint: str,
