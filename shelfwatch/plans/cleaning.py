@@ -18,6 +18,7 @@ from shelfwatch.functions.json_text import as_array, field, is_object, parse_len
 from shelfwatch.functions.numeric import text_to_double
 from shelfwatch.functions.timestamps import parse_iso_timestamp
 from shelfwatch.operators.parallel import spread_for_cpu
+from shelfwatch.operators.one_row import attach
 from shelfwatch.plans.reports import export_product_details
 
 NUMERIC_FIELDS = ["price", "original_price", "discount", "discount_rate", "rating_average", "review_count",
@@ -120,11 +121,12 @@ def cleaning_audit(details: DataFrame, products: DataFrame, sellers: DataFrame,
     seller_step = export_product_details(details, products, sellers).agg(
         F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("seller_id").isNotNull()).alias("rows_out")
     ).select(F.lit("drop_missing_seller").alias("step"), "rows_in", "rows_out", F.lit(0).alias("changed"))
-    counts = (steps["joined"].agg(F.count(F.lit(1)).alias("joined"))
-              .crossJoin(steps["sectioned"].agg(F.count(F.lit(1)).alias("sectioned")))
-              .crossJoin(steps["unique"].agg(F.count(F.lit(1)).alias("unique"),
-                                             F.count_if(F.col("date") != F.col("section_date")).alias("moved")))
-              .crossJoin(steps["kept"].agg(F.count(F.lit(1)).alias("result"))))
+    counts = steps["joined"].agg(F.count(F.lit(1)).alias("joined"))
+    for one in (steps["sectioned"].agg(F.count(F.lit(1)).alias("sectioned")),
+                steps["unique"].agg(F.count(F.lit(1)).alias("unique"),
+                                    F.count_if(F.col("date") != F.col("section_date")).alias("moved")),
+                steps["kept"].agg(F.count(F.lit(1)).alias("result"))):
+        counts = attach(counts, one)
     def step(name, rows_in, rows_out, changed):
         return F.struct(F.lit(name).alias("step"), F.col(rows_in).alias("rows_in"),
                         F.col(rows_out).alias("rows_out"), changed.cast("long").alias("changed"))

@@ -19,6 +19,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.one_row import attach
+
 NUMERIC_FEATURES = ["price_change_rate", "price_elasticity", "review_count", "review_density"]
 TARGET = "quantity_sold_in_period"
 
@@ -58,7 +60,7 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     """RMSE, MAE and R² on the held-out products, against the mean baseline."""
     test = predictions.where(F.col("split") == "test").withColumn("label", F.col(TARGET).cast("double"))
     mean_train = predictions.where(F.col("split") == "train").agg(F.avg(TARGET).alias("m"))
-    base = test.crossJoin(F.broadcast(mean_train))
+    base = attach(test, mean_train)
     return base.agg(
         F.count(F.lit(1)).alias("test_products"),
         F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).alias("rmse"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.sections import DEFAULT_SECTIONS, business_date, section_column_name, section_label
 from shelfwatch.functions.timestamps import micros_since_midnight
 from shelfwatch.operators.dedup import dedup_ignoring, keep_first, keep_last, keep_unique
+from shelfwatch.operators.one_row import attach
 
 DEDUP_KEYS = ["product_id", "date", "crawl_section"]
 
@@ -131,8 +132,8 @@ def observation_histogram(regular: DataFrame, bins: int = 50) -> DataFrame:
     """Equal-width histogram of rows per product; empty bins included.
 
     A constant input spans ±0.5 around the value; the last bin is closed.
-    The per-product counts are reduced to one (lo, hi) row that is broadcast,
-    and the bin rows come from ``range``.
+    The per-product counts are reduced to one (lo, hi) row that is attached
+    as a constant, and the bin rows come from ``range``.
     """
     spark = regular.sparkSession
     c = regular.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("c"))
@@ -141,10 +142,10 @@ def observation_histogram(regular: DataFrame, bins: int = 50) -> DataFrame:
                  F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"))
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     k = F.least(F.floor((F.col("c") - F.col("lo")) / w).cast("int") + 1, F.lit(bins))
-    counted = c.crossJoin(F.broadcast(b)).select(k.alias("bin")).groupBy("bin").agg(
+    counted = attach(c, b).select(k.alias("bin")).groupBy("bin").agg(
         F.count(F.lit(1)).alias("products"))
     grid = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-            .crossJoin(F.broadcast(b))
+            .transform(lambda g: attach(g, b))
             .select("bin",
                     (F.col("lo") + (F.col("bin") - 1) * (F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("bin_start"),
                     (F.col("lo") + F.col("bin") * (F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("bin_end")))

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.json_text import as_array, field, has_key, is_null_value, is_object
 from shelfwatch.functions.timestamps import ntz_literal
 from shelfwatch.operators.load_order import load_order_key, sequence
+from shelfwatch.operators.one_row import attach
 from shelfwatch.sources.snapshots import details_variant, landed_items, parsed_runs, readable_runs
 
 REJECT_REASONS = ("failed", "bad_details", "null_id", "null_name", "null_price", "null_quantity_sold")
@@ -229,7 +230,7 @@ def snapshot_catalog(crawl_runs: DataFrame) -> DataFrame:
                         .withColumn("end_time", F.lit(None).cast("string")))
     ranked = file_rank(files.select("file_name", "file_time"))
     n = ranked.agg(F.max("load_rank").alias("_max"))
-    return (ranked.crossJoin(F.broadcast(n))
+    return (attach(ranked, n)
             .select("file_name", "file_time", F.col("load_rank").cast("int").alias("load_rank"),
                     (F.col("load_rank") == F.col("_max")).alias("is_latest")))
 
@@ -330,7 +331,7 @@ def assign_ids(sequenced: DataFrame, maxima: dict) -> DataFrame:
     """History ids per stored item: each table's stored maximum plus the rank."""
     out = sequenced
     for name, max_df in maxima.items():
-        out = out.crossJoin(F.broadcast(max_df.withColumnRenamed("_max", f"_max_{name}")))
+        out = attach(out, max_df.withColumnRenamed("_max", f"_max_{name}"))
     return out.select("file_name", "position",
                       *[(F.col(f"_max_{n}") + F.col("seq")).alias(f"{n}_id") for n in maxima])
 
@@ -341,8 +342,9 @@ HISTORY_PROJECTIONS = {"price_history": price_rows, "sales_history": sales_rows,
 
 def history_rows(sequenced: DataFrame, max_id: DataFrame, table: str) -> DataFrame:
     """Rows appended to one history: one per sequenced stored item, with id =
-    the table's stored maximum (a broadcast one-row frame) plus the item's rank."""
-    src = sequenced.crossJoin(F.broadcast(max_id)).withColumn("_id", F.col("_max") + F.col("seq"))
+    the table's stored maximum (a one-row frame, attached as a constant) plus
+    the item's rank."""
+    src = attach(sequenced, max_id).withColumn("_id", F.col("_max") + F.col("seq"))
     rows = HISTORY_PROJECTIONS[table](src, id_col="pid", extra=("_id",))
     cols = [c for c in rows.columns if c not in ("file_name", "position", "_id")]
     return rows.select(F.col("_id").alias("id"), *cols)
@@ -491,9 +493,13 @@ class WarehouseWriter:
         if errors:
             raise errors[0]
 
-    def publish(self) -> None:
-        row = [(self.version, utc_now_seconds(), ",".join(self.tables))]
-        (self.spark.createDataFrame(row, "version string, published_at timestamp_ntz, tables string")
+    def publish(self, max_ids: dict | None = None) -> None:
+        """Append the manifest row that makes this version current, with the
+        largest id of each history so the next load need not scan them."""
+        import json
+
+        row = [(self.version, utc_now_seconds(), ",".join(self.tables), json.dumps(max_ids or {}))]
+        (self.spark.createDataFrame(row, "version string, published_at timestamp_ntz, tables string, max_ids string")
          .write.mode("append").parquet(f"{self.root}/manifest"))
 
     def read(self, table: str) -> DataFrame:
@@ -505,6 +511,16 @@ def current_version(spark, root: str) -> str | None:
     return row[0] if row else None
 
 
+def published_max_ids(spark, root: str) -> dict:
+    """The largest history ids recorded by the current version (empty if none)."""
+    import json
+
+    version = current_version(spark, root)
+    row = (spark.read.parquet(f"{root.rstrip('/')}/manifest").where(F.col("version") == version)
+           .select("max_ids").first())
+    return {k: int(v) for k, v in json.loads(row[0] or "{}").items()} if row else {}
+
+
 # ------------------------------------------------------------------ jobs
 
 EMPTY_PRODUCTS = ("id bigint, name string, short_description string, url_key string, category_id bigint, "
@@ -536,40 +552,52 @@ def stage_items(writer: WarehouseWriter, crawl_runs: DataFrame, snapshot_items:
     return spark.read.parquet(path)
 
 
-def _maxima(histories: dict | None) -> dict:
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession()
-    out = {}
-    for t in HISTORY_PROJECTIONS:
-        if histories and t in histories:
-            out[t] = table_max_id(histories[t])
-        else:
-            out[t] = spark.createDataFrame([(0,)], "_max long")
-    return out
+def _max_values(histories: dict | None, known: dict | None = None) -> dict:
+    """The largest stored id per history: a recorded value when known, else
+    the stored table's largest id (all tables in one small job), else 0."""
+    from functools import reduce
+
+    known = dict(known or {})
+    todo = [t for t in HISTORY_PROJECTIONS if t not in known and histories and t in histories]
+    if todo:
+        parts = [table_max_id(histories[t]).select(F.lit(t).alias("table"), "_max") for t in todo]
+        known.update({r["table"]: int(r["_max"]) for r in reduce(DataFrame.unionByName, parts).collect()})
+    return {t: int(known.get(t, 0)) for t in HISTORY_PROJECTIONS}
 
 
 def load(writer: WarehouseWriter, crawl_runs: DataFrame, snapshot_items: DataFrame,
          products: DataFrame | None = None, sellers: DataFrame | None = None, histories: dict | None = None,
-         load_time=None, refresh_sellers: bool = False) -> DataFrame:
+         load_time=None, refresh_sellers: bool = False, max_ids: dict | None = None) -> DataFrame:
     """Load landed files on top of the given stored state (none for a rebuild)
-    and publish the new version; returns the staged, classified items."""
+    and publish the new version; returns the staged, classified items.
+
+    ``max_ids`` (for instance :func:`published_max_ids` of the previous
+    version) gives each history's and the run log's largest stored id without
+    scanning them; run-log ids continue from it."""
     spark = writer.spark
     load_time = load_time or utc_now_seconds()
     products = products if products is not None else spark.createDataFrame([], EMPTY_PRODUCTS)
     sellers = sellers if sellers is not None else spark.createDataFrame([], EMPTY_SELLERS)
     staged = stage_items(writer, crawl_runs, snapshot_items)
     st = stored(staged)
-    frames = {table: history_rows(st, max_df, table).withColumn("run_date", F.to_date("crawl_timestamp"))
-              for table, max_df in _maxima(histories).items()}
+    maxima = _max_values(histories, max_ids)
+    log_base = int((max_ids or {}).get("crawl_logs", 0))
+    frames = {table: history_rows(st, spark.createDataFrame([(m,)], "_max long"), table)
+              .withColumn("run_date", F.to_date("crawl_timestamp"))
+              for table, m in maxima.items()}
     upsert = sellers_upsert if refresh_sellers else sellers_insert_new
     frames.update({
         "products": products_upsert(products, st, load_time),
         "sellers": upsert(sellers, st, load_time),
         "quarantine": reject_invalid(staged),
-        "crawl_logs": run_log_rows(crawl_runs, snapshot_items),
+        "crawl_logs": run_log_rows(crawl_runs, snapshot_items, first_id=log_base + 1),
     })
     writer.write_many(frames, {t: "run_date" for t in HISTORY_PROJECTIONS})
-    writer.publish()
+    stored_count = st.count()
+    log_max = writer.read("crawl_logs").agg(F.max("id")).first()[0]
+    recorded = {t: m + stored_count for t, m in maxima.items()}
+    recorded["crawl_logs"] = int(log_max if log_max is not None else log_base)
+    writer.publish(recorded)
     return staged
 
 

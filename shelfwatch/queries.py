@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import dedup, latest, profiling
+from shelfwatch.operators.one_row import attach
 from shelfwatch.plans import cleaning, features, landing, model, regularize, reports, warehouse
 from shelfwatch.sources import categories, csv, snapshots, tables
 from shelfwatch.functions.timestamps import ntz_literal
@@ -283,7 +284,7 @@ def distinct_counts(spark: SparkSession, base: str) -> DataFrame:
     sellers = (_t(spark, base, "product_details", "seller_id")
                .where(F.col("seller_id").isNotNull() & (F.col("seller_id") != 0))
                .agg(F.count_distinct("seller_id").alias("distinct_sellers")))
-    return products.crossJoin(sellers)
+    return attach(products, sellers)
 
 
 # Equivalent SQL (DuckDB, tables as views) for the lookups above.

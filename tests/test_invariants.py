@@ -122,3 +122,19 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf_dir):
             assert run(n) == base[n], n
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_chained_loads_continue_ids_from_the_manifest(spark, tmp_path):
+    runs, items = frames(spark)
+    root = str(tmp_path / "wh")
+    first = w.WarehouseWriter(spark, root, version="1")
+    w.load(first, runs.where(F.col("file_name") != F2), items.where(F.col("file_name") != F2), load_time=LOAD_TIME)
+    recorded = w.published_max_ids(spark, root)
+    assert recorded == {t: first.read(t).agg(F.max("id")).first()[0] for t in HISTORIES + ["crawl_logs"]}
+    second = w.WarehouseWriter(spark, root, version="2")
+    w.load(second, runs.where(F.col("file_name") == F2), items.where(F.col("file_name") == F2),
+           first.read("products"), first.read("sellers"), None, load_time=LOAD_TIME, max_ids=recorded)
+    ids = [r.id for r in second.read("price_history").collect()]
+    assert min(ids) == recorded["price_history"] + 1
+    log_ids = sorted(r.id for r in second.read("crawl_logs").collect())
+    assert log_ids == list(range(recorded["crawl_logs"] + 1, recorded["crawl_logs"] + 1 + len(log_ids)))
