@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.quantiles import APPROX_ACCURACY
+from shelfwatch.operators.quantiles import APPROX_ACCURACY, exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -36,8 +36,8 @@ def describe_numeric(df: DataFrame, columns: list[str], approximate: bool = Fals
     if approximate:
         q = longf.groupBy("column").agg(F.percentile_approx("value", QUARTILES, APPROX_ACCURACY).alias("_q"))
     else:
-        freq = longf.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_c"))
-        q = freq.groupBy("column").agg(F.percentile("value", QUARTILES, F.col("_c")).alias("_q"))
+        q = exact_quantiles(longf, "value", QUARTILES, ["column"]).select(
+            "column", F.array("q0", "q1", "q2").alias("_q"))
     q = q.select("column", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75"])])
     return moments.join(q, "column")
 

@@ -107,14 +107,16 @@ def export_product_details(details: DataFrame, products: DataFrame, sellers: Dat
 
 
 def _snapshot_join(products, prices, sales, ratings, details, sellers, one_row: bool) -> DataFrame:
-    pick = latest_row if one_row else latest_rows_with_ties
-    p = pick(prices).select("product_id", F.col("price").alias("current_price"), "original_price", "discount",
+    def pick(df, *cols):
+        return latest_row(df, keep=[*cols, "crawl_timestamp"]) if one_row else latest_rows_with_ties(df)
+    p = pick(prices, "price", "original_price", "discount", "discount_rate").select("product_id", F.col("price").alias("current_price"), "original_price", "discount",
                             "discount_rate", F.col("crawl_timestamp").alias("last_price_update"))
-    s = pick(sales).select("product_id", "quantity_sold", "all_time_quantity_sold",
+    s = pick(sales, "quantity_sold", "all_time_quantity_sold").select("product_id", "quantity_sold", "all_time_quantity_sold",
                            F.col("crawl_timestamp").alias("last_sales_update"))
-    r = pick(ratings).select("product_id", "rating_average", "review_count",
+    r = pick(ratings, "rating_average", "review_count").select("product_id", "rating_average", "review_count",
                              F.col("crawl_timestamp").alias("last_rating_update"))
-    d = (latest_row(details) if one_row else details).select("product_id", "seller_id", "brand", "badges")
+    d = (pick(details, "seller_id", "brand", "badges") if one_row else details).select(
+        "product_id", "seller_id", "brand", "badges")
     base = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
                            "short_description", "url_key", "category_id", "category_name")
     sel = sellers.select("seller_id", "seller_name", "seller_total_follower")
@@ -158,7 +160,7 @@ def latest_snapshot(products, prices, sales, ratings, details, sellers, one_row:
 def bestseller_flag(sales: DataFrame, approximate: bool = False) -> DataFrame:
     """Latest lifetime counter per product against the 75th percentile of all
     products' latest counters."""
-    latest = latest_row(sales).select("product_id", "all_time_quantity_sold")
+    latest = latest_row(sales, keep=["all_time_quantity_sold"])
     quant = approx_quantiles if approximate else exact_quantiles
     threshold = quant(latest, "all_time_quantity_sold", [0.75]).select(F.col("q0").alias("threshold"))
     return flag_above(latest, "all_time_quantity_sold", threshold, "is_bestseller").select(
