@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +79,7 @@ def _max_ids_before(spark: SparkSession, out_root: str, batch_id: int) -> dict:
         ledger = spark.read.parquet(f"{out_root}/_id_ledger").where(F.col("batch_id") < batch_id)
         found = {r["table"]: r["max_id"] for r in
                  ledger.groupBy("table").agg(F.max("max_id").alias("max_id")).collect()}
-    except Exception:  # first batch: no ledger yet
+    except AnalysisException:  # batches processed without run_ingest: no ledger yet
         found = {}
     return {t: int(found.get(t) or 0) for t in warehouse.HISTORY_PROJECTIONS}
 
@@ -123,6 +124,9 @@ def run_ingest(spark: SparkSession, items: DataFrame, runs_loader, out_root: str
     ``runs_loader(spark)`` returns the run table for item-file streams; pass
     ``None`` for a :func:`document_stream`, whose batches carry their runs.
     """
+    # an empty ledger entry, so the first batch finds a ledger to read
+    (spark.createDataFrame([], "table string, max_id long")
+     .write.mode("overwrite").parquet(f"{out_root}/_id_ledger/batch_id=-1"))
     query = (items.writeStream
              .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, runs_loader, out_root))
              .option("checkpointLocation", checkpoint)
