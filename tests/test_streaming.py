@@ -31,6 +31,8 @@ def test_stream_each_file_once_and_equals_batch(spark):
     assert sorted(batch) == sorted(streamed)
     ids = [r.id for r in spark.read.parquet(f"{out}/price_history").collect()]
     assert len(ids) == len(set(ids)) == second
+    # the second batch continues the first batch's ids without gaps
+    assert sorted(ids) == list(range(1, second + 1))
 
 
 def test_document_stream_equals_batch_load(spark, tmp_path):
