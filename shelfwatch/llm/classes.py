@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfwatch.session import work_dir
 
+#: Most ids sent to every task to filter by; about 80 MB there.
+MAX_SENT = 1_000_000
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared work folder and read back, which cuts its lineage.
@@ -18,6 +21,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def having(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is among ``ids``, a table of that one column without repeats.
+
+    Up to ``MAX_SENT`` ids go to every task, so the rows, wide as they may be,
+    are filtered where they are read; more ids are joined by a shuffle.
+    """
+    ids = stored(ids, "ids")
+    return rows.join(F.broadcast(ids) if ids.count() <= MAX_SENT else ids, key, "left_semi")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, root) of every item in ``links`` (a, b); the root is the smallest item of its class.
 
