@@ -100,13 +100,15 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
              .groupBy("entity", "term").agg(F.count("*").alias("seen"), F.sum("n").alias("together")).where(F.col("seen") >= LEAST_SEEN))
     pairs = stored(pairs, "pairs")
     entities = near.groupBy("entity").agg(F.count_distinct(document).alias("n_entity")).join(pairs.select("entity").distinct(), "entity")
+    total = F.lit(docs.count())
+    # Mutual information over the entity's own: 1 when the word stands nowhere but near the entity.
+    share = lambda n: 1 + F.log(F.least(F.lit(1.0), F.col("together") / F.col(n))) / F.log((total + 1) / F.col("n_entity"))
+    # A word stands in at least the documents where it is near some entity, which settles most common words early.
+    nearby = near.groupBy("term").agg(F.count_distinct(document).alias("n_near"))
+    pairs = stored(pairs.join(entities, "entity").join(nearby, "term").where(share("n_near") >= GENERALISE), "pairs")
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), _TERM))).alias("term"))
     terms = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("n_term"))
-    total = docs.agg(F.count("*").alias("total"))
-    known = pairs.join(entities, "entity").join(terms, "term").withColumn("total", F.lit(total.first()[0]))
-    # Mutual information over the entity's own: 1 when the word stands nowhere but near the entity.
-    share = 1 + F.log(F.least(F.lit(1.0), F.col("together") / F.col("n_term"))) / F.log((F.col("total") + 1) / F.col("n_entity"))
-    telling = known.select("entity", "term", share.alias("share")).where(F.col("share") >= GENERALISE)
+    telling = pairs.join(terms, "term").select("entity", "term", share("n_term").alias("share")).where(F.col("share") >= GENERALISE)
     found = near.join(telling, ["entity", "term"]).groupBy("doc_id", "text_hash", "term").agg(F.max("share").alias("share"))
     return found.groupBy("doc_id", "text_hash").agg(F.map_from_entries(F.collect_list(F.struct("term", "share"))).alias("terms"))
 
