@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 # quantifiers keep the regex engine from recursing on long strings.
 _TOKEN = r"""('[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^'"]++|['"])"""
 
+# A quote with its own backslash; pairs of backslashes before it stand for themselves.
+_ESCAPED_QUOTE = r"""(?<!\\)((?:\\\\)*+)\\(['"])"""
+
+# Follows the text when it is parsed, to tell whether anything else did.
+_END = "~end of text~"
+
 _BLANK = r"(?U)^\s*$"
 
 
@@ -34,7 +40,7 @@ def literal_to_json(text: Column) -> Column:
         inner = F.substring(tok, F.lit(2), F.length(tok) - 2)
         as_json_string = F.concat(
             F.lit('"'),
-            F.regexp_replace(F.regexp_replace(inner, r"\\'", "'"), '"', '\\\\"'),
+            F.regexp_replace(F.regexp_replace(inner, _ESCAPED_QUOTE, "$1$2"), '"', '\\\\"'),
             F.lit('"'))
         bare = F.regexp_replace(
             F.regexp_replace(F.regexp_replace(tok, r"\bNone\b", "null"), r"\bTrue\b", "true"),
@@ -47,8 +53,14 @@ def literal_to_json(text: Column) -> Column:
 
 
 def parse_strict(text: Column) -> Column:
-    """VARIANT of strict JSON text; NULL for anything that is not JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of strict JSON text; NULL for anything that is not one JSON value.
+
+    The parser stops after the first value, so the text is parsed as the first
+    of two array elements: when the known second one comes next, nothing else
+    followed the value.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == _END, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def parse_lenient(text: Column) -> Column:
@@ -58,8 +70,7 @@ def parse_lenient(text: Column) -> Column:
     literal rewrite, which leaves JSON text unchanged, so the result is the
     same as rewriting everything while most rows skip the tokenizer.
     """
-    strict = F.try_parse_json(text)
-    return F.when(~is_blank(text), F.coalesce(strict, F.try_parse_json(literal_to_json(text))))
+    return F.when(~is_blank(text), F.coalesce(parse_strict(text), parse_strict(literal_to_json(text))))
 
 
 def is_object(v: Column) -> Column:

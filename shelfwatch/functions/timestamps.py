@@ -47,7 +47,9 @@ def file_name_time(path: Column) -> Column:
     """The ``yyyyMMdd_HHmmss`` time in the last path segment, NULL when absent."""
     last_segment = F.regexp_extract(path, r"([^/]*)$", 1)
     stamp = F.regexp_extract(last_segment, FILE_TIME_PATTERN, 1)
-    return F.when(stamp != "", F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmss")).cast("timestamp_ntz"))
+    # Rewritten as ISO text and cast without a zone: a reading that the session's zone skips or repeats stays as written.
+    iso = F.regexp_replace(stamp, r"^(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})(\d{2})$", "$1-$2-$3 $4:$5:$6")
+    return F.when(stamp != "", iso.try_cast("timestamp_ntz"))
 
 
 def micros_since_midnight(ts: Column) -> Column:

@@ -29,8 +29,9 @@ def long_form(df: DataFrame, columns: list[str], cast: str) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, columns: list[str], approximate: bool = False) -> DataFrame:
-    longf = long_form(df, columns, "double").where(F.col("value").isNotNull())
-    moments = longf.groupBy("column").agg(
+    every = long_form(df, columns, "double")
+    longf = every.where(F.col("value").isNotNull())
+    moments = every.groupBy("column").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
     if approximate:
@@ -39,16 +40,16 @@ def describe_numeric(df: DataFrame, columns: list[str], approximate: bool = Fals
         q = exact_quantiles(longf, "value", QUARTILES, ["column"]).select(
             "column", F.array("q0", "q1", "q2").alias("_q"))
     q = q.select("column", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75"])])
-    return moments.join(q, "column")
+    return moments.join(q, "column", "left")
 
 
 def describe_text(df: DataFrame, columns: list[str]) -> DataFrame:
-    longf = long_form(df, columns, "string").where(F.col("value").isNotNull())
-    freq = longf.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_c"))
-    best = F.min_by(F.struct(F.col("value").alias("v"), F.col("_c").alias("c")), F.struct(-F.col("_c"), F.col("value")))
+    longf = long_form(df, columns, "string")
+    freq = longf.groupBy("column", "value").agg(F.count("value").alias("_c"))
+    best = F.min_by(F.struct(F.col("value").alias("v"), F.col("_c").alias("c")), F.struct(F.col("value").isNull(), -F.col("_c"), F.col("value")))
     return freq.groupBy("column").agg(
-        F.sum("_c").cast("long").alias("count"), F.count(F.lit(1)).alias("distinct"), best.alias("_m")
-    ).select("column", "count", "distinct", F.col("_m.v").alias("mode"), F.col("_m.c").alias("mode_freq"))
+        F.sum("_c").cast("long").alias("count"), F.count("value").alias("distinct"), best.alias("_m")
+    ).select("column", "count", "distinct", F.col("_m.v").alias("mode"), F.when(F.col("_m.v").isNotNull(), F.col("_m.c")).alias("mode_freq"))
 
 
 def describe(numeric: list[tuple[DataFrame, list[str]]], text: list[tuple[DataFrame, list[str]]]) -> DataFrame:

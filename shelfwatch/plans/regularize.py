@@ -140,8 +140,7 @@ def observation_histogram(regular: DataFrame, bins: int = 50) -> DataFrame:
     b = c.agg(F.min("c").alias("lo0"), F.max("c").alias("hi0"))
     b = b.select(F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
                  F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"))
-    w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    k = F.least(F.floor((F.col("c") - F.col("lo")) / w).cast("int") + 1, F.lit(bins))
+    k = F.least(F.floor((F.col("c") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))).cast("int") + 1, F.lit(bins))
     counted = attach(c, b).select(k.alias("bin")).groupBy("bin").agg(
         F.count(F.lit(1)).alias("products"))
     grid = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
@@ -237,7 +236,7 @@ OBSERVATION_HISTOGRAM_SQL = f"""
 WITH c AS (SELECT product_id, CAST(count(*) AS DOUBLE) AS c FROM ({REGULARIZE_HISTORY_SQL}) g GROUP BY product_id),
 b AS (SELECT CASE WHEN min(c) = max(c) THEN min(c) - 0.5 ELSE min(c) END AS lo,
              CASE WHEN min(c) = max(c) THEN max(c) + 0.5 ELSE max(c) END AS hi FROM c),
-k AS (SELECT least(CAST(floor((c - lo) / ((hi - lo) / 50.0)) AS INTEGER) + 1, 50) AS bin FROM c, b)
+k AS (SELECT least(CAST(floor((c - lo) * 50.0 / (hi - lo)) AS INTEGER) + 1, 50) AS bin FROM c, b)
 SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + (g.bin - 1) * (b.hi - b.lo) / 50.0 AS bin_start,
        b.lo + g.bin * (b.hi - b.lo) / 50.0 AS bin_end,
        CAST((SELECT count(*) FROM k WHERE k.bin = g.bin) AS BIGINT) AS products

@@ -456,14 +456,19 @@ class WarehouseWriter:
     appends one row to ``<root>/manifest``.  Readers take the newest
     published version, so a failed load leaves the previous version current
     and the job never overwrites a folder it reads.
+
+    ``earlier`` names the folders that already hold rows of a table.  The new
+    version lists them before its own part, so appended histories stay whole
+    without being copied.
     """
 
-    def __init__(self, spark, root: str, version: str | None = None):
+    def __init__(self, spark, root: str, version: str | None = None, earlier: dict[str, list[str]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.version = version or (dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" +
                                    uuid.uuid4().hex[:8])
         self.tables: list[str] = []
+        self.earlier = earlier or {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/versions/{self.version}/{table}"
@@ -498,8 +503,9 @@ class WarehouseWriter:
         largest id of each history so the next load need not scan them."""
         import json
 
-        row = [(self.version, utc_now_seconds(), ",".join(self.tables), json.dumps(max_ids or {}))]
-        (self.spark.createDataFrame(row, "version string, published_at timestamp_ntz, tables string, max_ids string")
+        parts = dict(self.earlier) | {t: [*self.earlier.get(t, []), self.path(t)] for t in self.tables}
+        row = [(self.version, utc_now_seconds(), ",".join(self.tables), json.dumps(max_ids or {}), json.dumps(parts))]
+        (self.spark.createDataFrame(row, "version string, published_at timestamp_ntz, tables string, max_ids string, parts string")
          .write.mode("append").parquet(f"{self.root}/manifest"))
 
     def read(self, table: str) -> DataFrame:
@@ -567,13 +573,15 @@ def _max_values(histories: dict | None, known: dict | None = None) -> dict:
 
 def load(writer: WarehouseWriter, crawl_runs: DataFrame, snapshot_items: DataFrame,
          products: DataFrame | None = None, sellers: DataFrame | None = None, histories: dict | None = None,
-         load_time=None, refresh_sellers: bool = False, max_ids: dict | None = None) -> DataFrame:
+         load_time=None, refresh_sellers: bool = False, max_ids: dict | None = None,
+         keep_created: bool = False) -> DataFrame:
     """Load landed files on top of the given stored state (none for a rebuild)
     and publish the new version; returns the staged, classified items.
 
     ``max_ids`` (for instance :func:`published_max_ids` of the previous
     version) gives each history's and the run log's largest stored id without
-    scanning them; run-log ids continue from it."""
+    scanning them; run-log ids continue from it.  ``keep_created`` leaves the
+    creation time of known products as it was, instead of the load time."""
     spark = writer.spark
     load_time = load_time or utc_now_seconds()
     products = products if products is not None else spark.createDataFrame([], EMPTY_PRODUCTS)
@@ -592,7 +600,11 @@ def load(writer: WarehouseWriter, crawl_runs: DataFrame, snapshot_items: DataFra
         "quarantine": reject_invalid(staged),
         "crawl_logs": run_log_rows(crawl_runs, snapshot_items, first_id=log_base + 1),
     })
-    writer.write_many(frames, {t: "run_date" for t in HISTORY_PROJECTIONS})
+    if keep_created:
+        known = products.select("id", F.col("created_at").alias("_created"))
+        frames["products"] = frames["products"].join(known, "id", "left").withColumn(
+            "created_at", F.coalesce("_created", "created_at")).drop("_created")
+    writer.write_many({t: df.hint("rebalance", "run_date") if t in HISTORY_PROJECTIONS else df for t, df in frames.items()}, {t: "run_date" for t in HISTORY_PROJECTIONS})
     stored_count = st.count()
     log_max = writer.read("crawl_logs").agg(F.max("id")).first()[0]
     recorded = {t: m + stored_count for t, m in maxima.items()}

@@ -58,11 +58,19 @@ def feature_join(spark: SparkSession, base: str) -> DataFrame:
 
 
 def target_variable(spark: SparkSession, base: str) -> DataFrame:
-    return features.target_variable(_t(spark, base, "products"), _t(spark, base, "sales_history"))
+    """Write each product's period sales and return what was written."""
+    sold = features.target_variable(_t(spark, base, "products"), _t(spark, base, "sales_history"))
+    path = f"{work_dir(spark, 'target_variable')}/target_variable"
+    sold.write.parquet(path)
+    return spark.read.schema(sold.schema).parquet(path)
 
 
 def top_sellers(spark: SparkSession, base: str) -> DataFrame:
-    return features.top_sellers(target_variable(spark, base))
+    """Write the best-selling products as one file in descending order and return them in that order."""
+    top = features.top_sellers(target_variable(spark, base))
+    path = f"{work_dir(spark, 'top_sellers')}/top_sellers"
+    top.coalesce(1).write.parquet(path)
+    return features.top_sellers(spark.read.schema(top.schema).parquet(path))
 
 
 def product_features(spark: SparkSession, base: str, as_of=features.DEFAULT_AS_OF) -> DataFrame:
@@ -159,7 +167,7 @@ def csv_export(spark: SparkSession, base: str, name: str | None = None) -> DataF
     out = f"{work_dir(spark, 'csv_export')}/{csv.report_name('products', name)}"
     products = _t(spark, base, "products")
     csv.write_csv(products, out, reports.products_order(), single_file=True)
-    return csv.read_csv(spark, out, tables.PRODUCTS)
+    return csv.read_csv(spark, out, tables.PRODUCTS, missing_words=("",))
 
 
 # ---------------------------------------------------------------- sections and regularisation
@@ -196,30 +204,24 @@ def dedup_sections(spark: SparkSession, base: str, keep: str = "first") -> DataF
 
 
 def regularize_history(spark: SparkSession, base: str) -> DataFrame:
-    """Regularise the price history, log the rows each step removed, and write
-    it partitioned by business date; every count is an observed metric of the
-    single write."""
+    """Regularise the price history, write it partitioned by business date, and log the rows each step removed."""
     prices, products = _t(spark, base, "price_history"), _t(spark, base, "products")
-    names = ("joined", "sectioned", "unique", "result")
-    obs = {n: Observation(f"rows_{n}") for n in names}
-
-    def counted(df, name):
-        return df.observe(obs[name], F.count(F.lit(1)).alias("n"))
-
-    steps = regularize.regularize_steps(prices, products)
-    joined = counted(steps["joined"], "joined")
-    sectioned = counted(regularize.with_sections(joined).where(F.col("crawl_section").isNotNull()), "sectioned")
-    unique_rows = counted(dedup.dedup_ignoring(sectioned, "id"), "unique")
-    kept = counted(regularize.dedup_sections(unique_rows, "first"), "result")
+    joined = regularize.regularize_steps(prices, products)["joined"]
+    labelled = regularize.with_sections(joined)
+    sectioned = labelled.where(F.col("crawl_section").isNotNull())
+    kept = regularize.dedup_sections(dedup.dedup_ignoring(sectioned, "id"), "first")
     names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category_name")
     result = kept.join(names, "product_id").select(*regularize.RESULT_COLUMNS)
     path = work_dir(spark, "regularized_price_history")
-    result.write.mode("overwrite").partitionBy("date").parquet(path)
-    n = {k: o.get["n"] for k, o in obs.items()}
+    result.hint("rebalance", "date").write.partitionBy("date").parquet(path)
+    written = spark.read.schema(result.schema).parquet(path).select(*regularize.RESULT_COLUMNS)
+    alike = labelled.groupBy(*[c for c in labelled.columns if c != "id"]).agg(F.count("*").alias("n"))
+    in_section = F.col("crawl_section").isNotNull()
+    n = alike.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("joined"), F.count_if(in_section).alias("unique"),
+                  F.coalesce(F.sum(F.when(in_section, F.col("n"))), F.lit(0)).alias("sectioned")).first()
     log.info("regularize: %d joined rows, %d removed by the section filter, %d exact re-loads removed, "
-             "%d section duplicates removed", n["joined"], n["joined"] - n["sectioned"],
-             n["sectioned"] - n["unique"], n["unique"] - n["result"])
-    return spark.read.parquet(path).select(*regularize.RESULT_COLUMNS)
+             "%d section duplicates removed", n.joined, n.joined - n.sectioned, n.sectioned - n.unique, n.unique - written.count())
+    return written
 
 
 def _regular(spark: SparkSession, base: str) -> DataFrame:
@@ -497,9 +499,24 @@ def run_stats(spark: SparkSession, base: str) -> DataFrame:
 def run_log_append(spark: SparkSession, base: str, crawl_type: str = "full") -> DataFrame:
     """Append one run record per loaded file to a run log; return the records."""
     rows = warehouse.run_log_rows(*_landed(spark, base), crawl_type=crawl_type)
-    path = f"{work_dir(spark, 'warehouse')}/crawl_logs"
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    writer = warehouse.WarehouseWriter(spark, work_dir(spark, "warehouse"))
+    writer.write("crawl_logs", rows)
+    writer.publish()
+    return writer.read("crawl_logs")
+
+
+def crawl_log_history(spark: SparkSession, base: str, crawl_type: str = "full") -> DataFrame:
+    """Log every readable landed file after the stored records; return the whole log.
+
+    Ids continue from the largest stored one in load order, so loading the
+    files at once or in several loads gives the same log.
+    """
+    last = _t(spark, base, "crawl_logs", "id").agg(F.max("id")).first()[0] or 0
+    writer = warehouse.WarehouseWriter(spark, work_dir(spark, "warehouse"),
+                                       earlier={"crawl_logs": [tables.table_path(base, "crawl_logs")]})
+    writer.write("crawl_logs", warehouse.run_log_rows(*_landed(spark, base), crawl_type=crawl_type, first_id=last + 1))
+    writer.publish()
+    return tables.read_published(spark, writer.root, "crawl_logs")
 
 
 def new_vs_updated(spark: SparkSession, base: str) -> DataFrame:
@@ -520,9 +537,11 @@ def history_append(spark: SparkSession, base: str) -> DataFrame:
     st = warehouse.with_load_sequence(warehouse.stored(warehouse.classified_items(*_landed(spark, base))))
     rows = warehouse.history_rows(st, warehouse.table_max_id(_t(spark, base, "price_history", "id")),
                                   "price_history")
-    path = f"{work_dir(spark, 'warehouse')}/price_history"
-    rows.withColumn("run_date", F.to_date("crawl_timestamp")).write.mode("append").partitionBy("run_date").parquet(path)
-    return spark.read.parquet(path).select(*rows.columns)
+    writer = warehouse.WarehouseWriter(spark, work_dir(spark, "warehouse"),
+                                       earlier={"price_history": [tables.table_path(base, "price_history")]})
+    writer.write("price_history", rows.withColumn("run_date", F.to_date("crawl_timestamp")).hint("rebalance", "run_date"), "run_date")
+    writer.publish()
+    return writer.read("price_history").select(*rows.columns)
 
 
 def products_upsert(spark: SparkSession, base: str, load_time=None) -> DataFrame:
@@ -557,12 +576,28 @@ def build_warehouse(spark: SparkSession, base: str, load_time=None) -> DataFrame
 def update_warehouse(spark: SparkSession, base: str, load_time=None) -> DataFrame:
     """Load landed files on top of the stored warehouse; return per-file outcomes
     with new and updated products and new sellers."""
+    staged, _ = _update(spark, base, load_time=load_time)
+    return warehouse.update_report(_t(spark, base, "crawl_runs"), staged, _t(spark, base, "products"), _t(spark, base, "sellers"))
+
+
+def _update(spark: SparkSession, base: str, **options):
+    """Publish a new version with the landed files on top of the tables in ``base``; return its items and root."""
     runs, items = _landed(spark, base)
-    products, sellers = _t(spark, base, "products"), _t(spark, base, "sellers")
     histories = {t: _t(spark, base, t) for t in tables.HISTORY_TABLES}
-    writer = warehouse.WarehouseWriter(spark, work_dir(spark, "warehouse"))
-    staged = warehouse.load(writer, runs, items, products, sellers, histories, load_time=load_time)
-    return warehouse.update_report(runs, staged, products, sellers)
+    writer = warehouse.WarehouseWriter(spark, work_dir(spark, "warehouse"),
+                                       earlier={t: [tables.table_path(base, t)] for t in tables.HISTORY_TABLES})
+    staged = warehouse.load(writer, runs, items, _t(spark, base, "products"), _t(spark, base, "sellers"), histories, **options)
+    return staged, writer.root
+
+
+def refresh_features(spark: SparkSession, base: str, load_time=features.DEFAULT_AS_OF, as_of=features.DEFAULT_AS_OF) -> DataFrame:
+    """Load the landed files, then rebuild reports and features from old and new history together.
+
+    Known products keep their creation time, so a reload doesn't make them look new.
+    """
+    _, root = _update(spark, base, load_time=load_time, keep_created=True)
+    export_all(spark, root)
+    return product_features(spark, root, as_of=as_of)
 
 
 def ingest_report(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,12 @@ and filters written against these frames are pushed into it.
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TS = T.TimestampNTZType()
@@ -79,22 +84,28 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str, *columns: str) -> DataFrame:
-    """Read one stored table below ``base``; optionally only some columns."""
-    df = spark.read.parquet(table_path(base, name))
+    """Read one table below ``base``; optionally only some columns.
+
+    ``base`` is a folder of Parquet tables or the root of a published
+    warehouse, so every job runs on either.
+    """
+    try:
+        df = spark.read.parquet(table_path(base, name))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = read_published(spark, base, name)
     return df.select(*columns) if columns else df
 
 
-class Warehouse:
-    """The stored tables of one warehouse folder, read lazily by name."""
-
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
-        self.base = base.rstrip("/")
+def published_parts(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The folders that together hold each table of the newest published version."""
+    newest = spark.read.parquet(f"{root.rstrip('/')}/manifest").orderBy(F.desc("version")).select("parts").first()
+    return json.loads(newest[0]) if newest else {}
 
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.base, name)
 
-    def table(self, name: str, *columns: str) -> DataFrame:
-        return read_table(self.spark, self.base, name, *columns)
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table of the newest published version; histories span the parts of all loads."""
+    parts = [spark.read.parquet(path) for path in published_parts(spark, root)[name]]
+    fields = SCHEMAS[name].fieldNames() if name in SCHEMAS else parts[0].columns
+    return reduce(DataFrame.unionByName, [part.select(*fields) for part in parts])

@@ -7,6 +7,12 @@ is processed once, across stops and restarts.  Each micro-batch is written by
 semantics: if a batch is replayed after a failure, it rewrites the same
 folder instead of adding rows twice.
 
+Every batch notes the keys of the items it took in, so a copy that lands in a
+later batch is dropped.  Items that land before their run envelope wait in a
+pending table and are taken in by the first batch, or the end of the first
+call of ``run_ingest``, that finds the envelope; items of a run that can't be
+read are taken in and skipped, as in a batch load.
+
 There is no watermark: a late file (one whose run started before runs already
 stored) simply adds its rows, and nothing is aggregated across batches.  Run
 envelopes (start times) are read fresh for every batch, so a run that lands
@@ -76,7 +82,7 @@ def _max_ids_before(spark: SparkSession, out_root: str, batch_id: int) -> dict:
     histories.  A replayed batch ignores its own earlier entry.
     """
     try:
-        ledger = spark.read.parquet(f"{out_root}/_id_ledger").where(F.col("batch_id") < batch_id)
+        ledger = spark.read.parquet(f"{out_root}/_id_ledger").where(F.col("batch_id") != batch_id)
         found = {r["table"]: r["max_id"] for r in
                  ledger.groupBy("table").agg(F.max("max_id").alias("max_id")).collect()}
     except AnalysisException:  # batches processed without run_ingest: no ledger yet
@@ -84,11 +90,56 @@ def _max_ids_before(spark: SparkSession, out_root: str, batch_id: int) -> dict:
     return {t: int(found.get(t) or 0) for t in warehouse.HISTORY_PROJECTIONS}
 
 
+KEY = ["file_name", "position"]
+
+
+def _others(spark: SparkSession, out_root: str, name: str, batch_id: int, schema: str) -> DataFrame:
+    """Rows that other batches wrote to a bookkeeping table; a replayed batch ignores its own."""
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{out_root}/{name}").where(F.col("batch_id") != batch_id).drop("batch_id")
+
+
+def _waiting(spark: SparkSession, out_root: str, batch_id: int) -> DataFrame:
+    """Items of other batches that had no run envelope and haven't been taken in since."""
+    pending = _others(spark, out_root, "_pending", batch_id, _ddl(SNAPSHOT_ITEMS))
+    return pending.join(_others(spark, out_root, "_taken", batch_id, "file_name string, position int"), KEY, "left_anti")
+
+
+def _ddl(schema) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def _ready_items(batch: DataFrame, batch_id: int, runs: DataFrame, out_root: str) -> DataFrame:
+    """The new and waiting items whose run has landed, each once over all batches; the others go on waiting."""
+    spark = batch.sparkSession
+    taken = _others(spark, out_root, "_taken", batch_id, "file_name string, position int")
+    known = runs.select("file_name").distinct()
+    batch.join(known, "file_name", "left_anti").write.mode("overwrite").parquet(f"{out_root}/_pending/batch_id={batch_id}")
+    ready = (batch.unionByName(_waiting(spark, out_root, batch_id)).join(known, "file_name", "left_semi")
+             .join(taken, KEY, "left_anti").dropDuplicates(KEY))
+    path = f"{out_root}/_staging_ready/batch_id={batch_id}"
+    ready.write.mode("overwrite").parquet(path)
+    ready = spark.read.schema(ready.schema).parquet(path)
+    ready.select(*KEY).write.mode("overwrite").parquet(f"{out_root}/_taken/batch_id={batch_id}")
+    return ready
+
+
+def _take_waiting(spark: SparkSession, runs_loader, out_root: str) -> None:
+    """Take in waiting items whose run has landed since, under a batch id below those of all earlier such calls.
+
+    The id follows from the ledger, which a batch writes last, so a call that
+    failed half-way is repeated under its own id.
+    """
+    ready = _waiting(spark, out_root, 0x7FFFFFFF).join(runs_loader(spark).select("file_name").distinct(), "file_name", "left_semi")
+    if not ready.isEmpty():
+        lowest = spark.read.parquet(f"{out_root}/_id_ledger").agg(F.min("batch_id")).first()[0]
+        process_batch(spark.createDataFrame([], SNAPSHOT_ITEMS), min(lowest if lowest is not None else -1, -1) - 1, runs_loader, out_root)
+
+
 def process_batch(batch: DataFrame, batch_id: int, runs_loader, out_root: str) -> None:
     """Classify one micro-batch and write its rows under ``batch_id``."""
     spark = batch.sparkSession
     runs = runs_in_batch(batch) if runs_loader is None else runs_loader(spark)
-    batch = batch.select(*SNAPSHOT_ITEMS.fieldNames()).where(F.col("position").isNotNull())
+    batch = _ready_items(batch.select(*SNAPSHOT_ITEMS.fieldNames()).where(F.col("position").isNotNull()), batch_id, runs, out_root)
     classified = warehouse.with_payload_fields(warehouse.classified_items(runs, batch),
                                                warehouse.LOADER_FIELDS).drop("v", "details")
     path = f"{out_root}/_staging/batch_id={batch_id}"
@@ -125,8 +176,9 @@ def run_ingest(spark: SparkSession, items: DataFrame, runs_loader, out_root: str
     ``None`` for a :func:`document_stream`, whose batches carry their runs.
     """
     # an empty ledger entry, so the first batch finds a ledger to read
-    (spark.createDataFrame([], "table string, max_id long")
-     .write.mode("overwrite").parquet(f"{out_root}/_id_ledger/batch_id=-1"))
+    for name, schema in (("_id_ledger", "table string, max_id long"), ("_taken", "file_name string, position int"),
+                         ("_pending", SNAPSHOT_ITEMS)):
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out_root}/{name}/batch_id=-1")
     query = (items.writeStream
              .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, runs_loader, out_root))
              .option("checkpointLocation", checkpoint)
@@ -135,6 +187,8 @@ def run_ingest(spark: SparkSession, items: DataFrame, runs_loader, out_root: str
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    if runs_loader is not None:
+        _take_waiting(spark, runs_loader, out_root)
 
 
 def ingested(spark: SparkSession, out_root: str) -> DataFrame:

@@ -60,3 +60,22 @@ def test_document_stream_equals_batch_load(spark, tmp_path):
     # the stream keys files by their landed path; compare positions per landed file name
     assert sorted((r.file_name.rsplit("_", 4)[-4:], r.position) for r in streamed) == sorted(
         (r.file_name.rsplit("_", 4)[-4:], r.position) for r in batch)
+
+
+def test_late_runs_and_later_copies_give_one_row(spark, tmp_path):
+    """Items that land before their run are stored once it lands, and copies in a later batch are dropped."""
+    runs, items = frames(spark)
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "tables"), str(tmp_path / "ckpt")
+
+    def run(known):
+        ingest.run_ingest(spark, ingest.item_stream(spark, landing), lambda s: known, out, ckpt)
+        return ingest.ingested(spark, out).select("file_name", "position").collect()
+
+    items.write.parquet(f"{landing}/part1.parquet")
+    assert run(runs.limit(0)) == []
+    want = sorted(w.stored(w.classified_items(runs, items)).select("file_name", "position").collect())
+    assert sorted(run(runs)) == want
+    items.write.parquet(f"{landing}/part2.parquet")
+    assert sorted(run(runs)) == want
+    ids = sorted(r.id for r in spark.read.parquet(f"{out}/price_history").collect())
+    assert ids == list(range(1, len(want) + 1))
