@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from shelfwatch import queries as q
 from shelfwatch.operators import load_order
 from shelfwatch.operators.ranking import ranked_report
+from shelfwatch.plans import features
 from shelfwatch.plans import warehouse as w
+from shelfwatch.sources.tables import read_table
 from tests.landing_fixture import F2, frames
 
 LOAD_TIME = dt.datetime(2025, 3, 5)
@@ -66,7 +68,8 @@ def test_no_python_udf_in_any_plan(spark, sf_dir):
 
 
 def test_period_bounds_reach_the_scan(spark, sf_dir):
-    plan = q.target_variable(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    sold = features.target_variable(read_table(spark, sf_dir, "products"), read_table(spark, sf_dir, "sales_history"))
+    plan = sold._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(crawl_timestamp" in plan and "EqualTo(crawl_timestamp" in plan
     lookup = q.product_day_lookup(spark, sf_dir, product_id=1, day=dt.date(2025, 3, 2))
     plan = lookup._jdf.queryExecution().executedPlan().toString()
