@@ -31,17 +31,23 @@ def having(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(ids) if ids.count() <= MAX_SENT else ids, key, "left_semi")
 
 
-def connected(links: DataFrame) -> DataFrame:
+def connected(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """(node, root) of every item in ``links`` (a, b); the root is the smallest item of its class.
 
-    Each round an item takes the smallest root among its neighbours and then
-    that root's own root, so distances to the root shrink by half or better.
+    Each round an item and its root both take the smallest root among the
+    item's neighbours, and then that root's own root, so far ends of a class
+    meet in few rounds.  ``known`` are the roots found for a part of the links.
     """
-    both = stored(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "both")
-    roots = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")), "roots")
+    both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("l")).select("l.*")
+    roots = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root"))
+    if known is not None:
+        roots = (roots.join(known.withColumnRenamed("root", "had"), "node", "left")
+                 .select("node", F.least("root", "had").alias("root")))
+    roots = stored(roots, "roots")
     while True:
-        near = (both.join(roots.select(F.col("node").alias("b"), "root"), "b")
-                .groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near")))
+        root_of = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
+        near = (both.join(root_of("a"), "a").join(root_of("b"), "b")
+                .select(F.explode(F.array("a", "root_a")).alias("node"), "root_b").groupBy("node").agg(F.min("root_b").alias("near")))
         lower = roots.join(near, "node").select("node", F.least("root", "near").alias("up"), F.col("root").alias("was"))
         jump = lower.join(roots.select(F.col("node").alias("up"), F.col("root").alias("top")), "up")
         found = stored(jump.select("node", F.least("up", "top").alias("root"), "was"), "roots")

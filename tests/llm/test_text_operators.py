@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm import (contamination, html_paths, line_crf, line_edit_join, neighbour_quality, order_minhash, packing,
                             toxic_segments, url_lists)
+from shelfwatch.llm.classes import connected
 from shelfwatch.sources.tables import read_table
 
 ODD = [(1, None), (2, ""), (3, "one"), (3, "one"), (None, "x " * 30), (4, "\n\n"), (5, "word " * 40_000)]
@@ -64,6 +65,28 @@ def test_near_copies_equal_brute_force(spark):
     assert {r.doc_id for r in order_minhash.keep_one(docs).collect()} == {find(n) for n in range(len(texts))}
 
 
+def test_classes_of_chains_stars_and_rings(spark):
+    rng = random.Random(6)
+    names = rng.sample(range(1000), 130)
+    chain, star, ring = names[:80], names[80:110], names[110:]
+    links = (list(zip(chain, chain[1:])) + [(star[0], n) for n in star[1:]] + list(zip(ring, ring[1:] + ring[:1])))
+    rng.shuffle(links)
+    expected = {n: min(group) for group in (chain, star, ring) for n in group}
+    table = spark.createDataFrame(links, "a int, b int")
+    assert {r.node: r.root for r in connected(table).collect()} == expected
+    known = connected(spark.createDataFrame(links[:60], "a int, b int"))
+    assert sorted(connected(table, known).collect()) == sorted(expected.items())
+
+
+def test_a_crowd_of_different_near_copies_is_one_class(spark):
+    rng = random.Random(8)
+    base = words(rng, 200)
+    texts = [" ".join(base[:n] + [f"changed{n}"] + base[n + 1:]) for n in range(3 * order_minhash.FEW)]
+    docs = spark.createDataFrame([*enumerate(texts), (900, " ".join(words(rng, 200)))], "doc_id int, text string")
+    found = {r.doc_id: r.class_id for r in order_minhash.near_copies(docs).collect()}
+    assert found == {n: 0 for n in range(len(texts))} | {900: 900}
+
+
 def test_repeated_lines_go_from_later_documents(spark):
     rng = random.Random(4)
     own = [" ".join(words(rng, 12)) for _ in range(60)]
