@@ -107,6 +107,23 @@ def test_one_edit_is_found_among_many_lines_with_a_common_half(spark):
     assert all(found[n] == pairs[n][0] and found[n + 1000] == "" for n in range(80))
 
 
+def test_crowds_of_lines_that_differ_in_one_part_equal_brute_force(spark):
+    """Made-up lines that differ only in a few characters at one place, so that nearly all share every key."""
+    rng = random.Random(9)
+    head, tail = " ".join(words(rng, 10)), " ".join(words(rng, 10))
+    lines = list(dict.fromkeys(head + "".join(rng.choices("abcdefgh", k=rng.choice([3, 4, 4, 5]))) + tail for _ in range(300)))
+
+    def near(a, b):
+        a, b = sorted((a, b), key=len)
+        at = next((n for n in range(len(a)) if a[n] != b[n]), len(a))
+        return len(b) - len(a) < 2 and a[at + (len(a) == len(b)):] == b[at + 1:]
+
+    found = line_edit_join.dedup_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")).collect()
+    kept = {n for n, line in enumerate(lines) if not any(near(line, other) for other in lines[:n])}
+    assert 20 < len(kept) < len(lines) - 20
+    assert {r.doc_id for r in found if r.text} == kept
+
+
 def test_contamination_equals_brute_force(spark):
     rng = random.Random(1)
     items = [(n, [rng.choice("abc") for _ in range(rng.choice([0, 2, 12, 13, 30]))]) for n in range(12)]
