@@ -34,6 +34,8 @@ NEARBY = 80
 LEAST_SEEN = 3
 #: Share of an entity's information that a word must carry to be removed, or replaced by a label.
 REMOVE, GENERALISE = 0.95, 0.8
+#: Shorter words disclose nothing by themselves.
+LEAST_LETTERS = 4
 _TERM = r"[^\p{L}]+"
 
 
@@ -93,7 +95,7 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
         F.lower(F.concat_ws(" ", F.expr(f"substring(text, greatest(1, span.start + 1 - {NEARBY}), least({NEARBY}, span.start))"),
                             F.expr(f"substring(text, span.end + 1, {NEARBY})"))).alias("around"))
     near = stored(near.select("doc_id", "text_hash", "entity", F.xxhash64("around").alias("context"),
-                              F.explode(F.array_distinct(F.filter(F.split("around", _TERM), lambda t: F.length(t) >= 4))).alias("term"))
+                              F.explode(F.array_distinct(F.filter(F.split("around", _TERM), lambda t: F.length(t) >= LEAST_LETTERS))).alias("term"))
                   .distinct(), "near")
     document = F.struct("doc_id", "text_hash")
     pairs = (near.groupBy("entity", "term", "context").agg(F.count_distinct(document).alias("n"))
@@ -103,12 +105,10 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     total = F.lit(docs.count())
     # Mutual information over the entity's own: 1 when the word stands nowhere but near the entity.
     share = lambda n: 1 + F.log(F.least(F.lit(1.0), F.col("together") / F.col(n))) / F.log((total + 1) / F.col("n_entity"))
-    # A word stands in at least the documents where it is near some entity, which settles most common words early.
-    nearby = near.groupBy("term").agg(F.count_distinct(document).alias("n_near"))
-    pairs = stored(pairs.join(entities, "entity").join(nearby, "term").where(share("n_near") >= GENERALISE), "pairs")
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), _TERM))).alias("term"))
-    terms = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("n_term"))
-    telling = pairs.join(terms, "term").select("entity", "term", share("n_term").alias("share")).where(F.col("share") >= GENERALISE)
+    words = docs.select(F.explode(F.array_distinct(F.filter(F.split(F.lower("text"), _TERM), lambda t: F.length(t) >= LEAST_LETTERS)))
+                        .alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    telling = (pairs.join(entities, "entity").join(words, "term").select("entity", "term", share("n_term").alias("share"))
+               .where(F.col("share") >= GENERALISE))
     found = near.join(telling, ["entity", "term"]).groupBy("doc_id", "text_hash", "term").agg(F.max("share").alias("share"))
     return found.groupBy("doc_id", "text_hash").agg(F.map_from_entries(F.collect_list(F.struct("term", "share"))).alias("terms"))
 
