@@ -87,6 +87,20 @@ def test_a_crowd_of_different_near_copies_is_one_class(spark):
     assert found == {n: 0 for n in range(len(texts))} | {900: 900}
 
 
+def test_matches_on_a_passage_that_many_texts_share(spark):
+    """A series of revisions, each matching only the next, and pairs of near copies; all texts have most of their words in common."""
+    rng = random.Random(13)
+    passage = words(rng, 174)
+    parts = [words(rng, 13) for _ in range(121)]
+    texts = [passage + a + b for a, b in zip(parts, parts[1:])]
+    for _ in range(60):
+        same = words(rng, 12)
+        texts += [passage + same + words(rng, 14), passage + same + words(rng, 14)]
+    docs = spark.createDataFrame([(n, " ".join(text)) for n, text in enumerate(texts)], "doc_id int, text string")
+    found = {r.doc_id: (r.class_id, r.n_links) for r in order_minhash.near_copies(docs).collect()}
+    assert found == {n: (0, 1 if n in (0, 119) else 2) if n < 120 else (n - n % 2, 1) for n in range(240)}
+
+
 def test_repeated_lines_go_from_later_documents(spark):
     rng = random.Random(4)
     own = [" ".join(words(rng, 12)) for _ in range(60)]
