@@ -16,17 +16,16 @@ def listed_periods(entries: DataFrame) -> DataFrame:
     """(value, periods) of each listed domain or URL beginning.
 
     ``periods`` holds (category, since, until), until exclusive and null while
-    still listed.  The last entry of a day decides for the whole day, so a value
-    has at most one period start for each day and category, however often its
-    entries repeat; at equal times taking off wins.  Entries without a value,
-    category or date are ignored.
+    still listed, both to the instant.  Entries that repeat what already holds
+    start no new period; at equal times taking off wins.  Entries without a
+    value, category or date are ignored.
     """
-    day = F.to_date("dated")
-    daily = (entries.where(F.col("value").isNotNull() & F.col("category").isNotNull() & F.col("dated").isNotNull())
-             .groupBy(F.lower("value").alias("value"), "category", day.alias("since"))
-             .agg(F.max(F.struct("dated", (~F.col("listed")).alias("off"))).alias("last")))
+    states = (entries.where(F.col("value").isNotNull() & F.col("category").isNotNull() & F.col("dated").isNotNull())
+              .groupBy(F.lower("value").alias("value"), "category", F.col("dated").alias("since"))
+              .agg(F.min(F.coalesce("listed", F.lit(False))).alias("on")))
     each = Window.partitionBy("value", "category").orderBy("since")
-    periods = daily.withColumn("until", F.lead("since").over(each)).where(~F.col("last.off"))
+    changes = states.withColumn("was", F.lag("on", 1, False).over(each)).where(F.col("on") != F.col("was"))
+    periods = changes.withColumn("until", F.lead("since").over(each)).where("on")
     return periods.groupBy("value").agg(F.collect_list(F.struct("category", "since", "until")).alias("periods"))
 
 
@@ -52,13 +51,13 @@ def check_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     left out, so their names can't clash.
     """
     captures = captures.select("page_id", "url", "fetched_at")
-    asked = captures.select("url", F.to_date("fetched_at").alias("day")).distinct()
-    found = (asked.select("url", "day", F.explode(lookup_values(F.col("url"))).alias("value")).join(listed_periods(entries), "value")
-             .select("url", "day", "value", F.explode(F.filter("periods", lambda p: (p.since <= F.col("day")) & (
-                 p.until.isNull() | (p.until > F.col("day"))))).alias("period")))
-    hits = found.groupBy(F.col("url").alias("_url"), F.col("day").alias("_day")).agg(
+    asked = captures.select("url", "fetched_at").distinct()
+    found = (asked.select("url", "fetched_at", F.explode(lookup_values(F.col("url"))).alias("value")).join(listed_periods(entries), "value")
+             .select("url", "fetched_at", "value", F.explode(F.filter("periods", lambda p: (p.since <= F.col("fetched_at")) & (
+                 p.until.isNull() | (p.until > F.col("fetched_at"))))).alias("period")))
+    hits = found.groupBy(F.col("url").alias("_url"), F.col("fetched_at").alias("_at")).agg(
         F.array_sort(F.collect_set("period.category")).alias("categories"), F.array_sort(F.collect_set("value")).alias("matched"))
-    joined = captures.join(hits, (F.col("url") == F.col("_url")) & (F.to_date("fetched_at") == F.col("_day")), "left")
+    joined = captures.join(hits, (F.col("url") == F.col("_url")) & (F.col("fetched_at") == F.col("_at")), "left")
     none = F.array().cast("array<string>")
     return joined.select("page_id", "url", "fetched_at", F.col("categories").isNotNull().alias("listed"),
                          F.coalesce("categories", none).alias("categories"), F.coalesce("matched", none).alias("matched"))

@@ -219,3 +219,15 @@ def test_lists_hold_at_fetch_time(spark):
         "fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
     found = sorted((r.page_id, r.categories) for r in url_lists.check_captures(captures, entries).collect())
     assert found == sorted((r[0], r[3]) for r in rows)
+
+
+def test_lists_change_within_a_day(spark):
+    stamped = lambda rows, columns, name: spark.createDataFrame(rows, columns).withColumn(name, F.col(name).cast("timestamp_ntz"))
+    entries = stamped([("a.example", "spam", on, f"2025-01-10 {at}") for on, at in (
+        (True, "09:00"), (True, "10:00"), (False, "12:00"), (False, "13:00"), (True, "18:00"), (False, "18:00"), (True, "20:00"))],
+        "value string, category string, listed boolean, dated string", "dated")
+    expected = {"08:59": False, "09:00": True, "11:59": True, "12:00": False, "18:00": False, "19:59": False, "20:00": True}
+    captures = stamped([(n, "http://a.example/", f"2025-01-10 {at}") for n, at in enumerate(expected)],
+                       "page_id int, url string, fetched_at string", "fetched_at")
+    assert {r.page_id: r.listed for r in url_lists.check_captures(captures, entries).collect()} == dict(enumerate(expected.values()))
+    assert [len(r.periods) for r in url_lists.listed_periods(entries).collect()] == [2]
