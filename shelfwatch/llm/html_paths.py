@@ -4,7 +4,9 @@ Pages of one host mostly share a template.  Each page scores its containers by
 the text they hold outside links, and names the innermost one that holds nearly
 all of it by its generalised path: tags and classes without numbers.  Spark
 counts the votes of each host, and every page is then read again at its host's
-winning path.  A page that doesn't follow its host's template keeps its own.
+winning path.  The path tells where the article is, not where it ends: text
+beside it in the same ``article`` or ``main`` element belongs to it, and on
+pages without such an element, or with more text than there, all but menus.
 """
 
 import re
@@ -18,8 +20,6 @@ from pyspark.sql import types as T
 
 #: An inner container is chosen while it holds this share of the outer one's text.
 NEARLY_ALL = 0.8
-#: A host's winning path counts on a page where it holds this share of the page's text.
-LEAST_SHARE = 0.3
 
 #: Elements whose content isn't page text, or that never belong to an article.
 UNREAD = frozenset("script style noscript template iframe svg object title head textarea select option button".split())
@@ -152,16 +152,32 @@ def best_path(blocks: list) -> tuple[str, int]:
     return at, held[at]
 
 
+def article_blocks(blocks: list, path: str, beside: bool = False) -> list:
+    """The blocks of the article that the container at ``path`` is a part of.
+
+    That is all of the outermost ``article`` or ``main`` around it.  Without
+    one, or with ``beside``, every block elsewhere that isn't mostly links is added.
+    A main heading always belongs to the article.
+    """
+    steps = path.split(">")
+    outer = next((n for n, step in enumerate(steps) if step.partition(".")[0] in ("article", "main")), None)
+    if outer is not None:
+        path = ">".join(steps[:outer + 1])
+    beside = beside or outer is None
+    return [b for b in blocks if under(b[0], path) or b[3] == "h1" or beside and 2 * b[2] < len(b[1])]
+
+
 def text_at(blocks: list, path: str | None) -> str:
-    """The blocks under ``path``, or under the page's own best one where that holds too little.
+    """The article around ``path``, with the text beside it where the page's own best path gives more.
 
-    A main heading outside the container belongs to the article as well.
+    A page without ``path`` is read at its own best path.
     """
-    own, _ = best_path(blocks)
-    size = sum(len(b[1]) for b in blocks)
-    if path is None or sum(len(b[1]) for b in blocks if under(b[0], path)) < LEAST_SHARE * size:
-        path = own
-    return "\n".join(text for at, text, _, leaf in blocks if under(at, path) or leaf == "h1")
+    held = lambda found: sum(max(0, len(text) - 2 * linked) for _, text, linked, _ in found)
+    found = article_blocks(blocks, best_path(blocks)[0])
+    if path is not None and any(under(b[0], path) for b in blocks):
+        shared = article_blocks(blocks, path)
+        found = shared if held(shared) >= held(found) else article_blocks(blocks, path, beside=True)
+    return "\n".join(text for _, text, _, _ in found)
 
 
 _VOTE = T.StructType([T.StructField("path", T.StringType()), T.StructField("held", T.LongType())])

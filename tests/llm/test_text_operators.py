@@ -182,6 +182,26 @@ def test_page_text_follows_the_host(spark):
     assert found == {**{n: "Title\nOne & two three\nFour" for n in range(5)}, 8: "", 9: "only text", 10: ""}
 
 
+def test_page_text_keeps_what_stands_beside_the_longest_part(spark):
+    """Introductions and endings beside a long container, list, table or section, and a page unlike the others of its host."""
+    long = " ".join(["long"] * 100)
+    parts = [f"<div class=body><p>{long}</div>", f"<ul><li>{long}</ul>", f"<table><tr><td>{long}</table>",
+             f"<section><p>{long}</section><section><p>more</section>"]
+    menu = "<div class=top><a href=x>first page</a> <a href=y>second page</a></div>"
+    rows, expected = [], {}
+    for outer in ("article", "div"):
+        for part in parts:
+            n = len(rows)
+            rows.append((n, f"https://{n}.example/", f"<body>{menu}<{outer}><p>intro</p>{part}<p>end</p></{outer}></body>"))
+            expected[n] = "\n".join(["intro", long, *["more"] * ("more" in part), "end"])
+    same = f"<body>{menu}<article><p>{long}</article></body>"
+    rows += [(n, "https://host.example/", same) for n in (20, 21, 22)]
+    rows.append((23, "https://host.example/", f"<body>{menu}<article><p>{long}</article><div><p>{long} other</div></body>"))
+    expected |= {20: long, 21: long, 22: long, 23: f"{long}\n{long} other"}
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    assert {r.page_id: r.text for r in html_paths.extract_text(pages).collect()} == expected
+
+
 def test_classifiers_on_held_out_documents(spark, tables):
     docs, labels = tables("documents"), tables("labels")
     for found, label, least in ((neighbour_quality.score_quality(docs, labels), "quality", 0.95),
