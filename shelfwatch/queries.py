@@ -163,10 +163,10 @@ def export_all(spark: SparkSession, base: str, only: str | None = None, names: d
 
 
 def csv_export(spark: SparkSession, base: str, name: str | None = None) -> DataFrame:
-    """Write the products report as one headed CSV file and read it back."""
+    """Write the products report as headed CSV files, in report order, and read it back."""
     out = f"{work_dir(spark, 'csv_export')}/{csv.report_name('products', name)}"
     products = _t(spark, base, "products")
-    csv.write_csv(products, out, reports.products_order(), single_file=True)
+    csv.write_csv(products, out, reports.products_order())
     return csv.read_csv(spark, out, tables.PRODUCTS, missing_words=("",))
 
 

@@ -3,9 +3,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from shelfwatch import queries
 from shelfwatch.sources import categories, csv
 from shelfwatch.sources.snapshots import list_snapshot_files
-from shelfwatch.sources.tables import PRODUCTS
+from shelfwatch.sources.tables import PRODUCTS, read_table
 
 
 def test_list_snapshot_files_orders_by_name_time(spark, tmp_path):
@@ -63,3 +64,14 @@ def test_command_line_runs_a_job(spark, sf_dir, tmp_path):
     out = str(tmp_path / "target")
     main(["target_variable", sf_dir, out])
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf_dir}/products.parquet").count()
+
+
+def test_products_report_is_written_in_parallel(spark, sf_dir):
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merged, "false")  # else so few rows end up in one file anyway
+    try:
+        found = queries.csv_export(spark, sf_dir)
+    finally:
+        spark.conf.unset(merged)
+    assert len(found.inputFiles()) > 1
+    assert found.count() == read_table(spark, sf_dir, "products").count()
