@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.llm import (contamination, disclosure, html_paths, line_crf, line_edit_join, neighbour_quality, order_minhash,
-                            packing, toxic_segments)
+                            packing, source_mix, toxic_segments, vector_codes)
 from shelfwatch.sources.tables import read_table
 
 
@@ -52,3 +52,13 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data and disclosing words of every document."""
     return disclosure.find_personal_data(read_table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document is taken so that sources reach their target weights."""
+    return source_mix.mix(read_table(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A short code for every usable embedding."""
+    return vector_codes.compress(read_table(spark, folder, "embeddings"))
