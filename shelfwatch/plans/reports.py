@@ -105,6 +105,17 @@ def export_product_details(details: DataFrame, products: DataFrame, sellers: Dat
                          export_badge_names(F.col("badges")).alias("badge_names"))
 
 
+def full_detail_report(details: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Every detail row of a known product with names and summaries, ordered by product, then id."""
+    joined = (details.join(_product_names(products), "product_id")
+              .join(sellers.select("seller_id", "seller_name", "seller_total_follower"), "seller_id", "left").orderBy(*details_order()))
+    return joined.select(
+        "id", "product_id", "product_name", "category_name", "seller_id", "seller_name", "seller_total_follower", "crawl_timestamp",
+        export_brand_name(F.col("brand")).alias("brand_name"), export_authors(F.col("brand")).alias("authors"),
+        json_array_count(F.col("specifications")).alias("spec_count"), json_array_count(F.col("badges")).alias("badge_count"),
+        export_badge_names(F.col("badges")).alias("badge_names"))
+
+
 def _snapshot_join(products, prices, sales, ratings, details, sellers, one_row: bool) -> DataFrame:
     def pick(df, *cols):
         return latest_row(df, keep=[*cols, "crawl_timestamp"]) if one_row else latest_rows_with_ties(df)

@@ -26,8 +26,9 @@ over items.  Known ids are matched with anti and semi joins.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,9 @@ from shelfwatch.functions.json_text import as_array, field, has_key, is_null_val
 from shelfwatch.functions.timestamps import ntz_literal
 from shelfwatch.operators.load_order import load_order_key, sequence
 from shelfwatch.operators.one_row import attach
+from shelfwatch.session import work_dir
 from shelfwatch.sources.snapshots import details_variant, landed_items, parsed_runs, readable_runs
+from shelfwatch.sources.tables import LOAD, LOADS, SCHEMAS, read_table, table_path
 
 REJECT_REASONS = ("failed", "bad_details", "null_id", "null_name", "null_price", "null_quantity_sold")
 
@@ -235,9 +238,9 @@ def snapshot_catalog(crawl_runs: DataFrame) -> DataFrame:
                     (F.col("load_rank") == F.col("_max")).alias("is_latest")))
 
 
-def item_counts(crawl_runs: DataFrame, snapshot_items: DataFrame) -> DataFrame:
-    """Per readable file: items, successful items and distinct categories."""
-    items = landed_items(crawl_runs, snapshot_items)
+def item_counts(crawl_runs: DataFrame, snapshot_items: DataFrame, landed: bool = False) -> DataFrame:
+    """Per readable file: items, successful items and distinct categories; ``landed`` items were matched with their runs before."""
+    items = snapshot_items if landed else landed_items(crawl_runs, snapshot_items)
     return items.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("items"),
         F.count_if(F.col("success") == F.lit(True)).alias("successful"),
@@ -284,9 +287,9 @@ def run_stats(crawl_runs: DataFrame, snapshot_items: DataFrame) -> DataFrame:
 
 
 def run_log_rows(crawl_runs: DataFrame, snapshot_items: DataFrame, crawl_type: str = "full",
-                 first_id: int = 1) -> DataFrame:
+                 first_id: int = 1, landed: bool = False) -> DataFrame:
     runs = readable_runs(crawl_runs)
-    counts = item_counts(crawl_runs, snapshot_items)
+    counts = item_counts(crawl_runs, snapshot_items, landed)
     df = runs.join(counts, "file_name", "left")
     return df.select(
         (F.col("load_rank") + F.lit(first_id - 1)).cast("long").alias("id"),
@@ -340,18 +343,22 @@ HISTORY_PROJECTIONS = {"price_history": price_rows, "sales_history": sales_rows,
                        "rating_history": rating_rows, "product_details": detail_rows}
 
 
-def history_rows(sequenced: DataFrame, max_id: DataFrame, table: str) -> DataFrame:
+def history_rows(sequenced: DataFrame, max_id: DataFrame, table: str, details: str = "short") -> DataFrame:
     """Rows appended to one history: one per sequenced stored item, with id =
     the table's stored maximum (a one-row frame, attached as a constant) plus
-    the item's rank."""
+    the item's rank.  ``details="full"`` gives detail rows in their full form."""
     src = attach(sequenced, max_id).withColumn("_id", F.col("_max") + F.col("seq"))
-    rows = HISTORY_PROJECTIONS[table](src, id_col="pid", extra=("_id",))
+    project = detail_rows_full if (table, details) == ("product_details", "full") else HISTORY_PROJECTIONS[table]
+    rows = project(src, id_col="pid", extra=("_id",))
     cols = [c for c in rows.columns if c not in ("file_name", "position", "_id")]
     return rows.select(F.col("_id").alias("id"), *cols)
 
 
-def products_upsert(products: DataFrame, stored_items: DataFrame, load_time) -> DataFrame:
-    """Products replaced by id with the last stored item in load order."""
+def products_upsert(products: DataFrame, stored_items: DataFrame, load_time, keep_created: bool = False) -> DataFrame:
+    """Products replaced by id with the last stored item in load order.
+
+    They are stamped with the load time; ``keep_created`` leaves known products theirs.
+    """
     latest = _fields(stored_items).groupBy("pid").agg(F.max_by(
         F.struct(F.col("f_name").alias("name"), F.col("f_short_description").alias("short_description"),
                  F.col("f_url_key").alias("url_key"), "category_id", "category_name"),
@@ -360,6 +367,9 @@ def products_upsert(products: DataFrame, stored_items: DataFrame, load_time) ->
                           "r.category_id", "r.category_name",
                           ntz_literal(load_time).alias("created_at"))
     kept = products.join(fresh.select("id"), "id", "left_anti")
+    if keep_created:
+        known = products.select("id", F.col("created_at").alias("_created"))
+        fresh = fresh.join(known, "id", "left").select(*fresh.columns[:-1], F.coalesce("_created", "created_at").alias("created_at"))
     return kept.select(*fresh.columns).unionByName(fresh)
 
 
@@ -446,173 +456,101 @@ def with_total(report: DataFrame) -> DataFrame:
     return report.unionByName(total)
 
 
-# ------------------------------------------------------------------ publishing
-
-class WarehouseWriter:
-    """Writes a new warehouse version and publishes it only when every table
-    of the load was written.
-
-    Tables go to ``<root>/versions/<version>/<table>``; the publish step
-    appends one row to ``<root>/manifest``.  Readers take the newest
-    published version, so a failed load leaves the previous version current
-    and the job never overwrites a folder it reads.
-
-    ``earlier`` names the folders that already hold rows of a table.  The new
-    version lists them before its own part, so appended histories stay whole
-    without being copied.
-    """
-
-    def __init__(self, spark, root: str, version: str | None = None, earlier: dict[str, list[str]] | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.version = version or (dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" +
-                                   uuid.uuid4().hex[:8])
-        self.tables: list[str] = []
-        self.earlier = earlier or {}
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/versions/{self.version}/{table}"
-
-    def write(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(partition_by)
-        w.parquet(self.path(table))
-        self.tables.append(table)
-
-    def append(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
-        w = df.write.mode("append")
-        if partition_by:
-            w = w.partitionBy(partition_by)
-        w.parquet(self.path(table))
-        if table not in self.tables:
-            self.tables.append(table)
-
-    def write_many(self, frames: dict, partition_by: dict | None = None, parallel: int = 4) -> None:
-        """Write independent tables as concurrent Spark jobs; any failure is
-        raised after all writes finished, and nothing is published."""
-        partition_by = partition_by or {}
-        with ThreadPoolExecutor(max_workers=parallel) as pool:
-            futures = [pool.submit(self.write, t, df, partition_by.get(t)) for t, df in frames.items()]
-            errors = [f.exception() for f in futures if f.exception() is not None]
-        if errors:
-            raise errors[0]
-
-    def publish(self, max_ids: dict | None = None) -> None:
-        """Append the manifest row that makes this version current, with the
-        largest id of each history so the next load need not scan them."""
-        import json
+# ------------------------------------------------------------------ loads
 
-        parts = dict(self.earlier) | {t: [*self.earlier.get(t, []), self.path(t)] for t in self.tables}
-        row = [(self.version, utc_now_seconds(), ",".join(self.tables), json.dumps(max_ids or {}), json.dumps(parts))]
-        (self.spark.createDataFrame(row, "version string, published_at timestamp_ntz, tables string, max_ids string, parts string")
-         .write.mode("append").parquet(f"{self.root}/manifest"))
+def empty(spark, table: str) -> DataFrame:
+    return spark.createDataFrame([], SCHEMAS[table])
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
 
+def write_load(root: str, frames: dict[str, DataFrame], parallel: int = 4) -> int:
+    """Append one load to the warehouse at ``root`` and return its number.
 
-def current_version(spark, root: str) -> str | None:
-    row = spark.read.parquet(f"{root.rstrip('/')}/manifest").agg(F.max("version")).first()
-    return row[0] if row else None
-
-
-def published_max_ids(spark, root: str) -> dict:
-    """The largest history ids recorded by the current version (empty if none)."""
-    import json
-
-    version = current_version(spark, root)
-    row = (spark.read.parquet(f"{root.rstrip('/')}/manifest").where(F.col("version") == version)
-           .select("max_ids").first())
-    return {k: int(v) for k, v in json.loads(row[0] or "{}").items()} if row else {}
-
+    Every table is ordinary Parquet, partitioned by load, histories by run date
+    as well.  Independent tables are written as concurrent Spark jobs.  The load
+    is entered in ``loads`` after all of them succeeded; until then readers
+    pass it over, so a failed load changes nothing.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    number = time.time_ns() // 1000
 
-# ------------------------------------------------------------------ jobs
+    def write(table, df):
+        path = f"{table_path(root, table)}/{LOAD}={number}"
+        if table in HISTORY_PROJECTIONS:
+            df.withColumn("run_date", F.to_date("crawl_timestamp")).hint("rebalance", "run_date").write.partitionBy("run_date").parquet(path)
+        else:
+            df.write.parquet(path)
 
-EMPTY_PRODUCTS = ("id bigint, name string, short_description string, url_key string, category_id bigint, "
-                  "category_name string, created_at timestamp_ntz")
-EMPTY_SELLERS = ("seller_id bigint, seller_name string, seller_url string, seller_total_follower bigint, "
-                 "last_updated timestamp_ntz")
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for done in [pool.submit(write, table, df) for table, df in frames.items()]:
+            done.result()
+    spark.createDataFrame([(number, utc_now_seconds())], LOADS).write.mode("append").parquet(table_path(root, "loads"))
+    return number
 
 
-def stage_items(writer: WarehouseWriter, crawl_runs: DataFrame, snapshot_items: DataFrame) -> DataFrame:
-    """Classify the landed items, extract every payload field once, and write
-    them to the load's staging table with each stored item's load sequence.
+def stage_items(crawl_runs: DataFrame, snapshot_items: DataFrame, fields=LOADER_FIELDS) -> DataFrame:
+    """Classify the landed items, extract the payload ``fields`` (all for None) once, and write
+    them with each stored item's load sequence.
 
     The classification is written first, so the payload text is parsed once
     and the sequence numbering (which reads its input twice) runs over the
     written, narrow columns.  Every output of the load reads the staging
     table, which also cuts the lineage back to the landed files.
     """
-    spark = writer.spark
-    classified = with_payload_fields(classified_items(crawl_runs, snapshot_items), LOADER_FIELDS).drop(
-        "v", "details")
-    first = writer.path("_staging_classified")
-    classified.write.mode("overwrite").parquet(first)
-    c = spark.read.parquet(first)
+    spark = crawl_runs.sparkSession
+    classified = with_payload_fields(classified_items(crawl_runs, snapshot_items), fields).drop("v", "details")
+    folder = work_dir(spark, "staged_items")
+    classified.write.parquet(f"{folder}/classified")
+    c = spark.read.schema(classified.schema).parquet(f"{folder}/classified")
     keys = with_load_sequence(stored(c).select("file_name", "position", "load_rank")).select(
         "file_name", "position", "seq")
     staged = c.join(keys, ["file_name", "position"], "left")
-    path = writer.path("_staging_items")
-    staged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _max_values(histories: dict | None, known: dict | None = None) -> dict:
-    """The largest stored id per history: a recorded value when known, else
-    the stored table's largest id (all tables in one small job), else 0."""
-    from functools import reduce
-
-    known = dict(known or {})
-    todo = [t for t in HISTORY_PROJECTIONS if t not in known and histories and t in histories]
-    if todo:
-        parts = [table_max_id(histories[t]).select(F.lit(t).alias("table"), "_max") for t in todo]
-        known.update({r["table"]: int(r["_max"]) for r in reduce(DataFrame.unionByName, parts).collect()})
-    return {t: int(known.get(t, 0)) for t in HISTORY_PROJECTIONS}
-
-
-def load(writer: WarehouseWriter, crawl_runs: DataFrame, snapshot_items: DataFrame,
-         products: DataFrame | None = None, sellers: DataFrame | None = None, histories: dict | None = None,
-         load_time=None, refresh_sellers: bool = False, max_ids: dict | None = None,
-         keep_created: bool = False) -> DataFrame:
-    """Load landed files on top of the given stored state (none for a rebuild)
-    and publish the new version; returns the staged, classified items.
-
-    ``max_ids`` (for instance :func:`published_max_ids` of the previous
-    version) gives each history's and the run log's largest stored id without
-    scanning them; run-log ids continue from it.  ``keep_created`` leaves the
-    creation time of known products as it was, instead of the load time."""
-    spark = writer.spark
+    staged.write.parquet(f"{folder}/staged")
+    return spark.read.schema(staged.schema).parquet(f"{folder}/staged")
+
+
+def largest_ids(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """The largest id of each given history and of the run log, 0 for missing and empty ones; one small job."""
+    names = (*HISTORY_PROJECTIONS, "crawl_logs")
+    parts = [table_max_id(tables[t]).select(F.lit(t).alias("table"), "_max") for t in names if t in tables]
+    found = {r["table"]: int(r["_max"]) for r in reduce(DataFrame.unionByName, parts).collect()} if parts else {}
+    return {t: found.get(t, 0) for t in names}
+
+
+def load(root: str, crawl_runs: DataFrame, snapshot_items: DataFrame, before: dict[str, DataFrame] | None = None,
+         load_time=None, refresh_sellers: bool = False, keep_created: bool = False, details: str = "short") -> DataFrame:
+    """Load landed files into the warehouse at ``root``; returns the staged, classified items.
+
+    ``before`` are the tables as they stand (none for a rebuild): ids continue
+    theirs, and known products and sellers are told from new ones.
+    ``keep_created`` leaves the creation time of known products as it was,
+    instead of the load time.  ``details="full"`` stores categories,
+    specifications and book authors too.
+    """
+    spark, before = crawl_runs.sparkSession, before or {}
     load_time = load_time or utc_now_seconds()
-    products = products if products is not None else spark.createDataFrame([], EMPTY_PRODUCTS)
-    sellers = sellers if sellers is not None else spark.createDataFrame([], EMPTY_SELLERS)
-    staged = stage_items(writer, crawl_runs, snapshot_items)
-    st = stored(staged)
-    maxima = _max_values(histories, max_ids)
-    log_base = int((max_ids or {}).get("crawl_logs", 0))
-    frames = {table: history_rows(st, spark.createDataFrame([(m,)], "_max long"), table)
-              .withColumn("run_date", F.to_date("crawl_timestamp"))
-              for table, m in maxima.items()}
-    upsert = sellers_upsert if refresh_sellers else sellers_insert_new
-    frames.update({
-        "products": products_upsert(products, st, load_time),
-        "sellers": upsert(sellers, st, load_time),
+    products, sellers = (before[t] if t in before else empty(spark, t) for t in ("products", "sellers"))
+    staged = stage_items(crawl_runs, snapshot_items, None if details == "full" else LOADER_FIELDS)
+    st, last = stored(staged), largest_ids(before)
+    frames = {t: history_rows(st, spark.createDataFrame([(last[t],)], "_max long"), t, details) for t in HISTORY_PROJECTIONS}
+    frames |= {
+        "products": products_upsert(products, st, load_time, keep_created),
+        "sellers": (sellers_upsert if refresh_sellers else sellers_insert_new)(sellers, st, load_time),
         "quarantine": reject_invalid(staged),
-        "crawl_logs": run_log_rows(crawl_runs, snapshot_items, first_id=log_base + 1),
-    })
-    if keep_created:
-        known = products.select("id", F.col("created_at").alias("_created"))
-        frames["products"] = frames["products"].join(known, "id", "left").withColumn(
-            "created_at", F.coalesce("_created", "created_at")).drop("_created")
-    writer.write_many({t: df.hint("rebalance", "run_date") if t in HISTORY_PROJECTIONS else df for t, df in frames.items()}, {t: "run_date" for t in HISTORY_PROJECTIONS})
-    stored_count = st.count()
-    log_max = writer.read("crawl_logs").agg(F.max("id")).first()[0]
-    recorded = {t: m + stored_count for t, m in maxima.items()}
-    recorded["crawl_logs"] = int(log_max if log_max is not None else log_base)
-    writer.publish(recorded)
+        "crawl_logs": run_log_rows(crawl_runs, staged, first_id=last["crawl_logs"] + 1, landed=True),
+    }
+    write_load(root, frames)
     return staged
 
 
+def tables_after(spark, root: str, before: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables after loads into a ``root`` of their own: ``before`` with what they appended, dimensions as last written."""
+    after = {}
+    for table in ("products", "sellers", *HISTORY_PROJECTIONS):
+        new = read_table(spark, root, table)
+        after[table] = before[table].select(*new.columns).unionByName(new) if table in HISTORY_PROJECTIONS and table in before else new
+    return after
+
+
 # ------------------------------------------------------------------ equivalent SQL (DuckDB, tables as views)
 
 _ISO = r"'^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$'"

@@ -91,9 +91,11 @@ def _written(df: DataFrame, order, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+REPORT_TABLES = ("products", "sellers", "price_history", "sales_history", "rating_history", "product_details")
+
+
 def _report_inputs(spark: SparkSession, base: str):
-    return (_t(spark, base, "products"), _t(spark, base, "sellers"), _t(spark, base, "price_history"),
-            _t(spark, base, "sales_history"), _t(spark, base, "rating_history"), _t(spark, base, "product_details"))
+    return tuple(_t(spark, base, name) for name in REPORT_TABLES)
 
 
 def latest_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -498,11 +500,9 @@ def run_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def run_log_append(spark: SparkSession, base: str, crawl_type: str = "full") -> DataFrame:
     """Append one run record per loaded file to a run log; return the records."""
-    rows = warehouse.run_log_rows(*_landed(spark, base), crawl_type=crawl_type)
-    writer = warehouse.WarehouseWriter(spark, work_dir(spark, "warehouse"))
-    writer.write("crawl_logs", rows)
-    writer.publish()
-    return writer.read("crawl_logs")
+    root = work_dir(spark, "warehouse")
+    warehouse.write_load(root, {"crawl_logs": warehouse.run_log_rows(*_landed(spark, base), crawl_type=crawl_type)})
+    return _t(spark, root, "crawl_logs")
 
 
 def crawl_log_history(spark: SparkSession, base: str, crawl_type: str = "full") -> DataFrame:
@@ -511,12 +511,11 @@ def crawl_log_history(spark: SparkSession, base: str, crawl_type: str = "full")
     Ids continue from the largest stored one in load order, so loading the
     files at once or in several loads gives the same log.
     """
-    last = _t(spark, base, "crawl_logs", "id").agg(F.max("id")).first()[0] or 0
-    writer = warehouse.WarehouseWriter(spark, work_dir(spark, "warehouse"),
-                                       earlier={"crawl_logs": [tables.table_path(base, "crawl_logs")]})
-    writer.write("crawl_logs", warehouse.run_log_rows(*_landed(spark, base), crawl_type=crawl_type, first_id=last + 1))
-    writer.publish()
-    return tables.read_published(spark, writer.root, "crawl_logs")
+    stored, root = _t(spark, base, "crawl_logs"), work_dir(spark, "warehouse")
+    last = warehouse.largest_ids({"crawl_logs": stored})["crawl_logs"]
+    warehouse.write_load(root, {"crawl_logs": warehouse.run_log_rows(*_landed(spark, base), crawl_type=crawl_type, first_id=last + 1)})
+    new = _t(spark, root, "crawl_logs")
+    return stored.select(*new.columns).unionByName(new)
 
 
 def new_vs_updated(spark: SparkSession, base: str) -> DataFrame:
@@ -537,11 +536,9 @@ def history_append(spark: SparkSession, base: str) -> DataFrame:
     st = warehouse.with_load_sequence(warehouse.stored(warehouse.classified_items(*_landed(spark, base))))
     rows = warehouse.history_rows(st, warehouse.table_max_id(_t(spark, base, "price_history", "id")),
                                   "price_history")
-    writer = warehouse.WarehouseWriter(spark, work_dir(spark, "warehouse"),
-                                       earlier={"price_history": [tables.table_path(base, "price_history")]})
-    writer.write("price_history", rows.withColumn("run_date", F.to_date("crawl_timestamp")).hint("rebalance", "run_date"), "run_date")
-    writer.publish()
-    return writer.read("price_history").select(*rows.columns)
+    root = work_dir(spark, "warehouse")
+    warehouse.write_load(root, {"price_history": rows})
+    return _t(spark, root, "price_history")
 
 
 def products_upsert(spark: SparkSession, base: str, load_time=None) -> DataFrame:
@@ -568,26 +565,21 @@ def sellers_upsert(spark: SparkSession, base: str, load_time=None) -> DataFrame:
 def build_warehouse(spark: SparkSession, base: str, load_time=None) -> DataFrame:
     """Rebuild a warehouse from every landed file; return per-file outcomes."""
     runs, items = _landed(spark, base)
-    writer = warehouse.WarehouseWriter(spark, work_dir(spark, "warehouse"))
-    staged = warehouse.load(writer, runs, items, load_time=load_time)
+    staged = warehouse.load(work_dir(spark, "warehouse"), runs, items, load_time=load_time)
     return warehouse.build_report(runs, staged)
 
 
+def _stored_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    return {t: _t(spark, base, t) for t in ("products", "sellers", *tables.HISTORY_TABLES)}
+
+
 def update_warehouse(spark: SparkSession, base: str, load_time=None) -> DataFrame:
     """Load landed files on top of the stored warehouse; return per-file outcomes
     with new and updated products and new sellers."""
-    staged, _ = _update(spark, base, load_time=load_time)
-    return warehouse.update_report(_t(spark, base, "crawl_runs"), staged, _t(spark, base, "products"), _t(spark, base, "sellers"))
-
-
-def _update(spark: SparkSession, base: str, **options):
-    """Publish a new version with the landed files on top of the tables in ``base``; return its items and root."""
     runs, items = _landed(spark, base)
-    histories = {t: _t(spark, base, t) for t in tables.HISTORY_TABLES}
-    writer = warehouse.WarehouseWriter(spark, work_dir(spark, "warehouse"),
-                                       earlier={t: [tables.table_path(base, t)] for t in tables.HISTORY_TABLES})
-    staged = warehouse.load(writer, runs, items, _t(spark, base, "products"), _t(spark, base, "sellers"), histories, **options)
-    return staged, writer.root
+    before = _stored_tables(spark, base)
+    staged = warehouse.load(work_dir(spark, "warehouse"), runs, items, before, load_time=load_time)
+    return warehouse.update_report(runs, staged, before["products"], before["sellers"])
 
 
 def refresh_features(spark: SparkSession, base: str, load_time=features.DEFAULT_AS_OF, as_of=features.DEFAULT_AS_OF) -> DataFrame:
@@ -595,9 +587,21 @@ def refresh_features(spark: SparkSession, base: str, load_time=features.DEFAULT_
 
     Known products keep their creation time, so a reload doesn't make them look new.
     """
-    _, root = _update(spark, base, load_time=load_time, keep_created=True)
-    export_all(spark, root)
-    return product_features(spark, root, as_of=as_of)
+    before, root = _stored_tables(spark, base), work_dir(spark, "warehouse")
+    warehouse.load(root, *_landed(spark, base), before, load_time=load_time, keep_created=True)
+    after = warehouse.tables_after(spark, root, before)
+    reports.export_all(reports.report_frames(*[after[t] for t in REPORT_TABLES]), work_dir(spark, "export_all"))
+    df = features.product_features(after["products"], after["sales_history"], after["price_history"], after["rating_history"], as_of=as_of)
+    return spark.read.parquet(features.write_feature_outputs(df, work_dir(spark, "product_features"))["features"])
+
+
+def full_detail_report(spark: SparkSession, base: str, load_time=None) -> DataFrame:
+    """Load the landed files with everything their items say about a product, then report the whole detail history."""
+    before, root = _stored_tables(spark, base), work_dir(spark, "warehouse")
+    warehouse.load(root, *_landed(spark, base), before, load_time=load_time, details="full")
+    after = warehouse.tables_after(spark, root, before)
+    report = reports.full_detail_report(after["product_details"], after["products"], after["sellers"])
+    return _written(report, None, "full_detail_report")
 
 
 def ingest_report(spark: SparkSession, base: str) -> DataFrame:
@@ -650,7 +654,7 @@ def snapshot_write(spark: SparkSession, base: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Ingest the landed items as a stream (each file once) and return what was stored."""
     root = work_dir(spark, "stream_ingest")
-    items = ingest.item_stream(spark, base, file_glob="snapshot_items.parquet")
+    items = ingest.item_stream(spark, tables.table_path(base, "snapshot_items"))
     ingest.run_ingest(spark, items, lambda s: _t(s, base, "crawl_runs"), f"{root}/tables", f"{root}/checkpoint")
     return ingest.ingested(spark, f"{root}/tables")
 

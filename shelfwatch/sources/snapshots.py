@@ -20,8 +20,13 @@ from pyspark.sql import types as T
 from shelfwatch.functions.json_text import parse_strict, is_object
 from shelfwatch.functions.timestamps import file_name_time, parse_iso_timestamp
 from shelfwatch.operators.load_order import file_rank
+from shelfwatch.session import work_dir
 from shelfwatch.sources.tables import read_table
 
+ITEM_KEY = ["file_name", "position"]
+#: Most keys of repeated items that are sent to every task, about 150 MB there.
+MOST_REPEATED = 1_000_000
+
 ITEM_STRUCT = T.StructType([
     T.StructField("product_id", T.StringType()), T.StructField("success", T.BooleanType()),
     T.StructField("category_id", T.LongType()), T.StructField("category_name", T.StringType()),
@@ -62,8 +67,6 @@ def list_snapshot_files(spark: SparkSession, path: str, glob: str = "parallel_cr
     time; the content column is never selected, so no file is opened.  The
     load time is the save time in the name, else the modification time.
     """
-    from shelfwatch.operators.load_order import file_rank
-
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", True).load(path)
              .select(F.col("path").alias("file_name"), "length", "modificationTime"))
@@ -87,19 +90,25 @@ def readable_runs(crawl_runs: DataFrame) -> DataFrame:
     return file_rank(runs.select("file_name", "start_ts", "end_ts", "duration_seconds", "file_time"))
 
 
-def distinct_items(snapshot_items: DataFrame, partitions: int | None = None) -> DataFrame:
+def distinct_items(snapshot_items: DataFrame) -> DataFrame:
     """Item rows with copies (same file and position) counted once.
 
-    Items are hash-partitioned on the (file, position) key into the session's
-    shuffle partition count; the deduplicating aggregate reuses that
-    partitioning, so there is one shuffle.  The explicit count also keeps
-    adaptive execution from merging these partitions: their bytes are small
-    (compressed JSON text) but parsing the payloads downstream is CPU-bound.
+    Repeated keys are found on the key columns alone.  While they are few, they
+    go to every task, and only their rows are shuffled: payloads of all other
+    items stay where they are read.
     """
     spark = snapshot_items.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (snapshot_items.repartition(n, "file_name", "position")
-            .dropDuplicates(["file_name", "position"]))
+    path = work_dir(spark, "repeated_items")
+    keys = snapshot_items.groupBy(*ITEM_KEY).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*ITEM_KEY)
+    keys.write.parquet(path)
+    repeated = spark.read.schema(keys.schema).parquet(path)
+    n = repeated.count()
+    if n == 0:
+        return snapshot_items
+    if n > MOST_REPEATED:
+        return snapshot_items.dropDuplicates(ITEM_KEY)
+    once = snapshot_items.join(F.broadcast(repeated), ITEM_KEY, "left_anti")
+    return once.unionByName(snapshot_items.join(F.broadcast(repeated), ITEM_KEY, "left_semi").dropDuplicates(ITEM_KEY))
 
 
 def landed_items(crawl_runs: DataFrame, snapshot_items: DataFrame, distinct: bool = True) -> DataFrame:

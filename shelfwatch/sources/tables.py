@@ -6,9 +6,6 @@ and filters written against these frames are pushed into it.
 
 from __future__ import annotations
 
-import json
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,14 +66,24 @@ SNAPSHOT_ITEMS = T.StructType([
     T.StructField("category_id", T.LongType()), T.StructField("category_name", T.StringType()),
     T.StructField("error", T.StringType()), T.StructField("details", T.StringType())])
 
+QUARANTINE = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("position", T.IntegerType()),
+    T.StructField("product_id", T.StringType()), T.StructField("error", T.StringType()),
+    T.StructField("reject_reason", T.StringType())])
+
+#: The column that partitions a loaded warehouse's tables, and its table of complete loads.
+LOAD = "load"
+LOADS = T.StructType([T.StructField(LOAD, T.LongType()), T.StructField("finished_at", TS)])
+
 SCHEMAS = {
     "products": PRODUCTS, "price_history": PRICE_HISTORY, "sales_history": SALES_HISTORY,
     "rating_history": RATING_HISTORY, "product_details": PRODUCT_DETAILS, "sellers": SELLERS,
     "crawl_logs": CRAWL_LOGS, "categories": CATEGORIES, "crawl_runs": CRAWL_RUNS,
-    "snapshot_items": SNAPSHOT_ITEMS,
+    "snapshot_items": SNAPSHOT_ITEMS, "quarantine": QUARANTINE,
 }
 
 HISTORY_TABLES = ("price_history", "sales_history", "rating_history", "product_details")
+APPENDED_TABLES = (*HISTORY_TABLES, "crawl_logs", "quarantine")
 
 
 def table_path(base: str, name: str) -> str:
@@ -86,26 +93,25 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str, *columns: str) -> DataFrame:
     """Read one table below ``base``; optionally only some columns.
 
-    ``base`` is a folder of Parquet tables or the root of a published
-    warehouse, so every job runs on either.
+    Tables of a loaded warehouse are partitioned by load.  Of these, only
+    complete loads count: all of them for tables that loads append to, the last
+    one for tables that each load writes anew.
     """
     try:
         df = spark.read.parquet(table_path(base, name))
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
+        loaded = LOAD in df.columns
+    except AnalysisException as exc:  # loads without any row leave no file to take the columns from
+        if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        df = read_published(spark, base, name)
+        loaded = True
+    if loaded:
+        df = read_loaded(spark, base, name)
     return df.select(*columns) if columns else df
 
 
-def published_parts(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """The folders that together hold each table of the newest published version."""
-    newest = spark.read.parquet(f"{root.rstrip('/')}/manifest").orderBy(F.desc("version")).select("parts").first()
-    return json.loads(newest[0]) if newest else {}
-
-
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table of the newest published version; histories span the parts of all loads."""
-    parts = [spark.read.parquet(path) for path in published_parts(spark, root)[name]]
-    fields = SCHEMAS[name].fieldNames() if name in SCHEMAS else parts[0].columns
-    return reduce(DataFrame.unionByName, [part.select(*fields) for part in parts])
+def read_loaded(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """One table of a loaded warehouse as of its last complete load."""
+    loads = [r[0] for r in spark.read.schema(LOADS).parquet(table_path(base, "loads")).select(LOAD).collect()]
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField(LOAD, T.LongType())])
+    counted = loads if name in APPENDED_TABLES else [max(loads, default=None)]
+    return spark.read.schema(schema).parquet(table_path(base, name)).where(F.col(LOAD).isin(counted)).select(*SCHEMAS[name].fieldNames())

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.plans import warehouse
-from shelfwatch.sources.snapshots import DOCUMENT_SCHEMA
+from shelfwatch.sources.snapshots import DOCUMENT_SCHEMA, distinct_items
 from shelfwatch.sources.tables import SNAPSHOT_ITEMS
 
 OBSERVATION_COLUMNS = ["file_name", "position", "product_id", "crawl_timestamp", "price", "all_time_quantity_sold",
@@ -91,6 +91,8 @@ def _max_ids_before(spark: SparkSession, out_root: str, batch_id: int) -> dict:
 
 
 KEY = ["file_name", "position"]
+#: Most landed files whose names are sent along to read only their keys.
+MOST_FILES = 10_000
 
 
 def _others(spark: SparkSession, out_root: str, name: str, batch_id: int, schema: str) -> DataFrame:
@@ -108,18 +110,28 @@ def _ddl(schema) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _taken_of(spark: SparkSession, out_root: str, batch_id: int, items: DataFrame) -> DataFrame:
+    """Keys that other batches took in, of the files that ``items`` come from.
+
+    The table is partitioned by file, so only these files' keys are read.
+    """
+    taken = _others(spark, out_root, "_taken", batch_id, "file_name string, position int")
+    files = [r[0] for r in items.select("file_name").distinct().limit(MOST_FILES + 1).collect()]
+    return taken.where(F.col("file_name").isin(files)) if len(files) <= MOST_FILES else taken
+
+
 def _ready_items(batch: DataFrame, batch_id: int, runs: DataFrame, out_root: str) -> DataFrame:
     """The new and waiting items whose run has landed, each once over all batches; the others go on waiting."""
     spark = batch.sparkSession
-    taken = _others(spark, out_root, "_taken", batch_id, "file_name string, position int")
     known = runs.select("file_name").distinct()
     batch.join(known, "file_name", "left_anti").write.mode("overwrite").parquet(f"{out_root}/_pending/batch_id={batch_id}")
-    ready = (batch.unionByName(_waiting(spark, out_root, batch_id)).join(known, "file_name", "left_semi")
-             .join(taken, KEY, "left_anti").dropDuplicates(KEY))
+    pending = _others(spark, out_root, "_pending", batch_id, _ddl(SNAPSHOT_ITEMS))
+    ready = batch.unionByName(pending).join(known, "file_name", "left_semi")
+    ready = distinct_items(ready.join(_taken_of(spark, out_root, batch_id, ready), KEY, "left_anti"))
     path = f"{out_root}/_staging_ready/batch_id={batch_id}"
     ready.write.mode("overwrite").parquet(path)
     ready = spark.read.schema(ready.schema).parquet(path)
-    ready.select(*KEY).write.mode("overwrite").parquet(f"{out_root}/_taken/batch_id={batch_id}")
+    ready.select(*KEY).write.mode("overwrite").partitionBy("file_name").parquet(f"{out_root}/_taken/batch_id={batch_id}")
     return ready
 
 
@@ -178,7 +190,8 @@ def run_ingest(spark: SparkSession, items: DataFrame, runs_loader, out_root: str
     # an empty ledger entry, so the first batch finds a ledger to read
     for name, schema in (("_id_ledger", "table string, max_id long"), ("_taken", "file_name string, position int"),
                          ("_pending", SNAPSHOT_ITEMS)):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out_root}/{name}/batch_id=-1")
+        seed = spark.createDataFrame([], schema).write.mode("overwrite")
+        (seed.partitionBy("file_name") if name == "_taken" else seed).parquet(f"{out_root}/{name}/batch_id=-1")
     query = (items.writeStream
              .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, runs_loader, out_root))
              .option("checkpointLocation", checkpoint)

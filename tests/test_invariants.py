@@ -18,23 +18,16 @@ def _rows(df):
     return sorted(tuple(r) for r in df.drop("run_date").collect())
 
 
-def test_build_then_update_equals_one_build(spark, tmp_path):
+def test_two_loads_equal_one(spark, tmp_path):
     runs, items = frames(spark)
-    all_writer = w.WarehouseWriter(spark, str(tmp_path / "all"))
-    w.load(all_writer, runs, items, load_time=LOAD_TIME)
-
-    first = w.WarehouseWriter(spark, str(tmp_path / "inc"), version="1")
-    w.load(first, runs.where(F.col("file_name") != F2), items.where(F.col("file_name") != F2), load_time=LOAD_TIME)
-    stored = {t: first.read(t).drop("run_date") for t in HISTORIES}
-    second = w.WarehouseWriter(spark, str(tmp_path / "inc"), version="2")
-    w.load(second, runs.where(F.col("file_name") == F2), items.where(F.col("file_name") == F2),
-           first.read("products"), first.read("sellers"), stored, load_time=LOAD_TIME)
-
-    for t in HISTORIES:
-        combined = stored[t].unionByName(second.read(t).drop("run_date"))
-        assert _rows(combined) == _rows(all_writer.read(t)), t
-    assert _rows(second.read("products")) == _rows(all_writer.read("products"))
-    assert _rows(second.read("sellers")) == _rows(all_writer.read("sellers"))
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    w.load(once, runs, items, load_time=LOAD_TIME)
+    second = F.col("file_name") == F2
+    w.load(twice, runs.where(~second), items.where(~second), load_time=LOAD_TIME)
+    before = {t: read_table(spark, twice, t) for t in ("products", "sellers", "crawl_logs", *HISTORIES)}
+    w.load(twice, runs.where(second), items.where(second), before, load_time=LOAD_TIME)
+    for t in before:
+        assert _rows(read_table(spark, twice, t)) == _rows(read_table(spark, once, t)), t
 
 
 def test_sequence_independent_of_partitioning_and_blocks(spark):
@@ -125,19 +118,3 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf_dir):
             assert run(n) == base[n], n
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
-
-
-def test_chained_loads_continue_ids_from_the_manifest(spark, tmp_path):
-    runs, items = frames(spark)
-    root = str(tmp_path / "wh")
-    first = w.WarehouseWriter(spark, root, version="1")
-    w.load(first, runs.where(F.col("file_name") != F2), items.where(F.col("file_name") != F2), load_time=LOAD_TIME)
-    recorded = w.published_max_ids(spark, root)
-    assert recorded == {t: first.read(t).agg(F.max("id")).first()[0] for t in HISTORIES + ["crawl_logs"]}
-    second = w.WarehouseWriter(spark, root, version="2")
-    w.load(second, runs.where(F.col("file_name") == F2), items.where(F.col("file_name") == F2),
-           first.read("products"), first.read("sellers"), None, load_time=LOAD_TIME, max_ids=recorded)
-    ids = [r.id for r in second.read("price_history").collect()]
-    assert min(ids) == recorded["price_history"] + 1
-    log_ids = sorted(r.id for r in second.read("crawl_logs").collect())
-    assert log_ids == list(range(recorded["crawl_logs"] + 1, recorded["crawl_logs"] + 1 + len(log_ids)))

@@ -8,18 +8,18 @@ from shelfwatch import queries as q
 from shelfwatch.functions.json_text import parse_lenient
 from shelfwatch.functions.timestamps import file_name_time
 from shelfwatch.operators import profiling
-from shelfwatch.plans import regularize
+from shelfwatch.plans import regularize, warehouse
 from shelfwatch.sources import tables
 
 
-def test_updated_warehouse_holds_both_loads_and_serves_every_job(spark, sf_dir):
-    staged, root = q._update(spark, sf_dir)
+def test_updated_warehouse_holds_old_and_new_history(spark, sf_dir, tmp_path):
+    before = q._stored_tables(spark, sf_dir)
+    staged = warehouse.load(str(tmp_path), *q._landed(spark, sf_dir), before)
     new = staged.where("reject_reason is null").count()
+    after = warehouse.tables_after(spark, str(tmp_path), before)
     for table in tables.HISTORY_TABLES:
-        ids = tables.read_table(spark, root, table, "id")
-        assert ids.count() == ids.distinct().count() == tables.read_table(spark, sf_dir, table).count() + new
-    assert q.product_features(spark, root).count() == tables.read_table(spark, root, "products").count()
-    assert q.export_price_history(spark, root).count() > q.export_price_history(spark, sf_dir).count()
+        assert after[table].count() == after[table].select("id").distinct().count() == before[table].count() + new
+    assert after["products"].count() > before["products"].count()
 
 
 def test_refreshed_features_keep_creation_times(spark, sf_dir):

@@ -79,3 +79,13 @@ def test_late_runs_and_later_copies_give_one_row(spark, tmp_path):
     assert sorted(run(runs)) == want
     ids = sorted(r.id for r in spark.read.parquet(f"{out}/price_history").collect())
     assert ids == list(range(1, len(want) + 1))
+
+
+def test_item_tables_stored_as_folders_are_taken_in(spark, tmp_path):
+    from shelfwatch import queries as q
+    from shelfwatch.sources.tables import table_path
+    runs, items = frames(spark)
+    runs.write.parquet(table_path(str(tmp_path), "crawl_runs"))
+    items.repartition(3).write.parquet(table_path(str(tmp_path), "snapshot_items"))
+    want = w.stored(w.classified_items(runs, items)).select("file_name", "position").collect()
+    assert sorted(q.stream_ingest(spark, str(tmp_path)).select("file_name", "position").collect()) == sorted(want)

@@ -1,9 +1,11 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.plans import warehouse as w
 from shelfwatch.sources.snapshots import observations
+from shelfwatch.sources.tables import read_table
 from tests.landing_fixture import F1, F2, F4, frames
 
 LOAD_TIME = dt.datetime(2025, 3, 5, 0, 0, 0)
@@ -42,11 +44,11 @@ def test_projections(spark):
 def test_upserts_and_first_sight(spark):
     runs, items = frames(spark)
     st = w.stored(w.classified_items(runs, items))
-    empty_p = spark.createDataFrame([], w.EMPTY_PRODUCTS)
+    empty_p = w.empty(spark, "products")
     products = {r.id: r for r in w.products_upsert(empty_p, st, LOAD_TIME).collect()}
     assert products[100].name == "New name"
     assert products[100].created_at == LOAD_TIME
-    empty_s = spark.createDataFrame([], w.EMPTY_SELLERS)
+    empty_s = w.empty(spark, "sellers")
     sellers = {r.seller_id: r for r in w.sellers_insert_new(empty_s, st, LOAD_TIME).collect()}
     assert set(sellers) == {7} and sellers[7].seller_total_follower == 5
     refreshed = {r.seller_id: r for r in w.sellers_upsert(empty_s, st, LOAD_TIME).collect()}
@@ -70,15 +72,31 @@ def test_new_vs_updated_and_ids(spark):
     assert ids[0].price_id == 42
 
 
-def test_build_publishes_all_tables(spark, tmp_path):
+def test_build_writes_all_tables(spark, tmp_path):
     runs, items = frames(spark)
-    writer = w.WarehouseWriter(spark, str(tmp_path / "wh"))
-    w.load(writer, runs, items, load_time=LOAD_TIME)
-    assert w.current_version(spark, str(tmp_path / "wh")) == writer.version
-    prices = writer.read("price_history")
-    assert prices.count() == 7
-    assert sorted(r.id for r in prices.collect()) == list(range(1, 8))
-    assert writer.read("quarantine").count() == 4
+    root = str(tmp_path)
+    w.load(root, runs, items, load_time=LOAD_TIME)
+    assert sorted(r.id for r in read_table(spark, root, "price_history").collect()) == list(range(1, 8))
+    assert {t: read_table(spark, root, t).count() for t in ("quarantine", "crawl_logs", "sellers")} == {"quarantine": 4, "crawl_logs": 3, "sellers": 1}
+
+
+def test_a_load_without_stored_items_leaves_a_readable_warehouse(spark, tmp_path):
+    runs, items = frames(spark)
+    root = str(tmp_path)
+    w.load(root, runs, items.where("not success"), load_time=LOAD_TIME)
+    assert read_table(spark, root, "price_history").count() == read_table(spark, root, "products").count() == 0
+    w.load(root, runs, items, {t: read_table(spark, root, t) for t in ("products", "sellers", *w.HISTORY_PROJECTIONS)}, load_time=LOAD_TIME)
+    assert read_table(spark, root, "price_history").count() == 7
+
+
+def test_a_failed_load_changes_nothing(spark, tmp_path):
+    runs, items = frames(spark)
+    root = str(tmp_path)
+    w.load(root, runs, items, load_time=LOAD_TIME)
+    prices, products = read_table(spark, root, "price_history"), read_table(spark, root, "products")
+    with pytest.raises(Exception, match="broken"):
+        w.write_load(root, {"price_history": prices, "products": products.withColumn("name", F.raise_error(F.lit("broken")).cast("string"))})
+    assert read_table(spark, root, "price_history").count() == 7 and read_table(spark, root, "products").count() == products.count()
 
 
 def test_reloading_a_file_doubles_history(spark):
