@@ -9,8 +9,12 @@ quotes, ``None``, ``True`` and ``False``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwatch.functions.attributes import (
     badge_code_list, clean_brand_name, export_brand_name, json_array_count)
@@ -18,7 +22,11 @@ from shelfwatch.functions.json_text import as_array, field, is_object, parse_len
 from shelfwatch.functions.numeric import text_to_double
 from shelfwatch.functions.timestamps import parse_iso_timestamp
 from shelfwatch.operators.one_row import attach
-from shelfwatch.plans.reports import export_product_details
+from shelfwatch.plans.reports import HISTORY_MEASURES, export_product_details
+from shelfwatch.sources.csv import MISSING_WORDS, read_text, typed_column, write_csv
+from shelfwatch.sources.tables import SCHEMAS
+
+log = logging.getLogger(__name__)
 
 NUMERIC_FIELDS = ["price", "original_price", "discount", "discount_rate", "rating_average", "review_count",
                   "all_time_quantity_sold"]
@@ -144,10 +152,6 @@ def clean_tables(frames: dict, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write the cleaned detail table and the typed other tables; return the
     cleaned details.  ``frames`` holds the typed report frames by table name;
     ``fmt="csv"`` writes plain UTF-8 CSV with arrays as JSON text."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    from shelfwatch.sources.csv import write_csv
-
     details = frames["product_details"]
     cleaned = clean_exported_details(details.where(F.col("seller_id").isNotNull()))
     outputs = dict(frames, product_details=cleaned)
@@ -166,6 +170,51 @@ def clean_tables(frames: dict, out_dir: str, fmt: str = "parquet") -> DataFrame:
     return cleaned.sparkSession.read.parquet(f"{out_dir}/product_details")
 
 
+def _report_schema(name: str) -> T.StructType:
+    """Columns and types of a text report."""
+    product = [T.StructField("product_name", T.StringType()), T.StructField("category_name", T.StringType())]
+    stored = {f.name: f for f in SCHEMAS[name].fields}
+    if name in ("products", "sellers"):
+        return SCHEMAS[name]
+    if name in HISTORY_MEASURES:
+        return T.StructType([stored["id"], stored["product_id"], *product, *[stored[c] for c in HISTORY_MEASURES[name]], stored["crawl_timestamp"]])
+    sellers = {f.name: f for f in SCHEMAS["sellers"].fields}
+    return T.StructType([stored["id"], stored["product_id"], *product, *[stored[c] for c in ("brand", "categories", "specifications", "badges", "seller_id")],
+                         sellers["seller_name"], sellers["seller_total_follower"], stored["crawl_timestamp"],
+                         T.StructField("brand_name", T.StringType()), T.StructField("spec_count", T.IntegerType()),
+                         T.StructField("badge_count", T.IntegerType()), T.StructField("badge_names", T.StringType())])
+
+
+def clean_exports(spark: SparkSession, folder: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Type the six text reports below ``folder`` and write them cleaned below ``out_dir``.
+
+    Returns the cleaned details and, for every column, how many values typing
+    turned to null (``table_name``, ``column``, ``lost``).  The losses, and the
+    detail rows removed for a missing seller, are counted while the tables are
+    written.
+    """
+    def clean(name: str) -> list[tuple]:
+        schema = _report_schema(name)
+        text = read_text(spark, f"{folder}/{name}", schema.fieldNames())
+        typed = {f.name: typed_column(F.col(f.name), f.dataType) for f in schema.fields}
+        lost = {c: F.count_if(~F.col(c).isin(*MISSING_WORDS) & typed[c].isNull()).alias(c) for c in typed}
+        seen = Observation(f"typed_{name}")
+        df = text.observe(seen, F.count(F.lit(1)).alias("_rows"), *lost.values()).select(*[v.alias(c) for c, v in typed.items()])
+        if name == "product_details":
+            kept = Observation("kept_details")
+            df = clean_exported_details(df.where(F.col("seller_id").isNotNull()).observe(kept, F.count(F.lit(1)).alias("n")))
+        df.write.parquet(f"{out_dir}/{name}")
+        if name == "product_details":
+            log.info("clean_exports: %d of %d detail rows removed for a missing seller", seen.get["_rows"] - kept.get["n"], seen.get["_rows"])
+        return [(name, c, seen.get[c]) for c in typed]
+
+    names = ("products", "sellers", *HISTORY_MEASURES, "product_details")
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        losses = [row for rows in pool.map(clean, names) for row in rows]
+    return (spark.read.parquet(f"{out_dir}/product_details"),
+            spark.createDataFrame(losses, "table_name string, column string, lost bigint"))
+
+
 # Equivalent SQL (DuckDB, tables as views).
 def _audit_sql() -> str:
     from shelfwatch.plans.regularize import _labelled_sql

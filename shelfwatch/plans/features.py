@@ -18,11 +18,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.numeric import floor_div, round_half_even
 from shelfwatch.functions.timestamps import MICROS_PER_DAY, micros_between, ntz_literal
+from shelfwatch.operators.latest import latest_row
 
 DEFAULT_AS_OF = dt.datetime(2025, 4, 1, 0, 0, 0)
 
@@ -181,6 +182,24 @@ def write_feature_outputs(features: DataFrame, out_dir: str, top_n: int = 10, fm
     return paths
 
 
+def seller_market_share(products: DataFrame, sales: DataFrame, details: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Each seller's share of the units sold in every category during the period.
+
+    A product belongs to the seller of its newest detail row.  Products without
+    a category or seller form groups of their own.  The share is null where a
+    category sold nothing on balance.
+    """
+    seller_of = latest_row(details, keep=["seller_id"])
+    sold = (products.select(F.col("id").alias("product_id"), "category_id")
+            .join(target_variable(products, sales).select("product_id", "quantity_sold_in_period"), "product_id")
+            .join(seller_of, "product_id", "left"))
+    groups = sold.groupBy("category_id", "seller_id").agg(F.count("*").alias("products"), F.sum("quantity_sold_in_period").alias("units_sold"))
+    whole = F.sum("units_sold").over(Window.partitionBy("category_id"))
+    share = F.when(whole != 0, F.col("units_sold") / whole)
+    return (groups.withColumn("share", share).join(sellers.select("seller_id", "seller_name"), "seller_id", "left")
+            .select("category_id", "seller_id", "seller_name", "products", "units_sold", "share"))
+
+
 # Equivalent SQL (DuckDB, tables as views) for the jobs above.
 PERIOD_BOUNDS_SQL = """
 SELECT min(crawl_timestamp) AS period_start, max(crawl_timestamp) AS period_end,
@@ -272,3 +291,14 @@ SELECT product_id, name, created_at, qty_old, qty_new, CAST(sold AS BIGINT) AS q
          AS review_density
 FROM c
 """
+
+SELLER_MARKET_SHARE_SQL = f"""
+WITH d AS (SELECT product_id, arg_max({{'s': seller_id}}, (crawl_timestamp, id)).s AS seller_id
+           FROM product_details WHERE crawl_timestamp IS NOT NULL GROUP BY product_id),
+g AS (SELECT p.category_id, d.seller_id, count(*) AS products, CAST(sum(t.quantity_sold_in_period) AS BIGINT) AS units_sold
+      FROM products p JOIN ({TARGET_VARIABLE_SQL}) t ON t.product_id = p.id LEFT JOIN d ON d.product_id = p.id GROUP BY ALL),
+c AS (SELECT category_id, sum(units_sold) AS whole FROM g GROUP BY category_id)
+SELECT g.category_id, g.seller_id, s.seller_name, g.products, g.units_sold,
+       CASE WHEN c.whole <> 0 THEN g.units_sold / c.whole END AS share
+FROM g JOIN c ON c.category_id IS NOT DISTINCT FROM g.category_id LEFT JOIN sellers s ON s.seller_id = g.seller_id
+"""

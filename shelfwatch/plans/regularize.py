@@ -11,7 +11,7 @@ next day's after-midnight row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.sections import DEFAULT_SECTIONS, business_date, section_column_name, section_label
@@ -153,6 +153,32 @@ def observation_histogram(regular: DataFrame, bins: int = 50) -> DataFrame:
             .orderBy("bin"))
 
 
+def price_slots(regular: DataFrame, sections=DEFAULT_SECTIONS) -> DataFrame:
+    """(position, date, crawl_section) of every slot in which some product was observed, numbered from 1 in time order."""
+    order = F.array_position(F.array(*[F.lit(s.label) for s in sections]), F.col("crawl_section"))
+    slots = regular.select("date", "crawl_section").distinct()
+    # A slot is a third of a day, so this window stays small for any number of prices.
+    return slots.select(F.row_number().over(Window.orderBy("date", order)).alias("position"), "date", "crawl_section")
+
+
+def price_matrix(regular: DataFrame, slots: DataFrame) -> DataFrame:
+    """Each product's prices, one for every slot, null where it wasn't observed.
+
+    ``regular`` holds one row for each product and slot.  A list is put together
+    from the observed prices and the runs of nulls between them, so its cost
+    follows its length.
+    """
+    n_slots = slots.count()
+    placed = regular.join(F.broadcast(slots), ["date", "crawl_section"])
+    seen = placed.groupBy("product_id").agg(F.first("product_name").alias("product_name"),
+                                            F.sort_array(F.collect_list(F.struct("position", "price"))).alias("seen"))
+    gap = lambda n: F.array_repeat(F.lit(None).cast("double"), n.cast("int"))
+    before = lambda i: F.when(i == 0, F.lit(0)).otherwise(F.get("seen", i - 1)["position"])
+    parts = F.transform("seen", lambda x, i: F.concat(gap(x["position"] - before(i) - 1), F.array(x["price"])))
+    rest = gap(F.lit(n_slots) - F.element_at("seen", -1)["position"])
+    return seen.select("product_id", "product_name", F.concat(F.flatten(parts), rest).alias("prices"))
+
+
 # Equivalent SQL (DuckDB, tables as views).
 _LABEL_SQL = """
 SELECT *, CAST(crawl_timestamp AS DATE) AS section_date,
@@ -242,3 +268,12 @@ SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + (g.bin - 1) * (b.hi - b.lo) / 50.0
        CAST((SELECT count(*) FROM k WHERE k.bin = g.bin) AS BIGINT) AS products
 FROM range(1, 51) g(bin), b
 """
+
+REGULARIZED_PRICE_MATRIX_SQL = f"""
+WITH r AS ({REGULARIZE_HISTORY_SQL}),
+s AS (SELECT DISTINCT date, crawl_section FROM r),
+p AS (SELECT DISTINCT product_id, product_name FROM r)
+SELECT p.product_id, p.product_name, list(r.price ORDER BY s.date, list_position(['10h-13h', '15h30-17h30', '20h30-1h'], s.crawl_section)) AS prices
+FROM p CROSS JOIN s LEFT JOIN r ON r.product_id = p.product_id AND r.date = s.date AND r.crawl_section = s.crawl_section
+GROUP BY ALL
+"""

@@ -17,13 +17,14 @@ import logging
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwatch.functions.attributes import (
     export_authors, export_badge_names, export_brand_name, json_array_count)
 from shelfwatch.operators.latest import latest_row, latest_rows_with_ties
 from shelfwatch.operators.quantiles import approx_quantiles, exact_quantiles, flag_above
 from shelfwatch.operators.ranking import ranked_report
-from shelfwatch.sources.csv import report_name, write_csv
+from shelfwatch.sources.csv import NTZ_FORMAT, report_name, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -167,6 +168,19 @@ def latest_snapshot(products, prices, sales, ratings, details, sellers, one_row:
         F.coalesce(F.col("rating_average") >= 4.5, F.lit(False)).alias("high_rating"))
 
 
+def snapshot_text(snapshot: DataFrame) -> DataFrame:
+    """The latest-state report as its text export shows it: flags as True or False, ISO times without empty fractions."""
+    def shown(f):
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.BooleanType):
+            return F.when(c, "True").otherwise("False").alias(f.name)
+        if isinstance(f.dataType, T.TimestampNTZType):
+            whole = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
+            return F.when(c == F.date_trunc("second", c), whole).otherwise(F.date_format(c, NTZ_FORMAT)).alias(f.name)
+        return c
+    return snapshot.select(*[shown(f) for f in snapshot.schema.fields])
+
+
 def bestseller_flag(sales: DataFrame, approximate: bool = False) -> DataFrame:
     """Latest lifetime counter per product against the 75th percentile of all
     products' latest counters."""
@@ -358,3 +372,12 @@ FROM j, t
 
 LATEST_SNAPSHOT_SQL = _latest_snapshot_sql(_latest_ties_sql, "product_details")
 LATEST_SNAPSHOT_ONE_ROW_SQL = _latest_snapshot_sql(_latest_one_sql, _latest_one_sql("product_details"))
+
+_ISO_TEXT = "CASE WHEN epoch_us({0}) % 1000000 = 0 THEN strftime({0}, '%Y-%m-%dT%H:%M:%S') ELSE strftime({0}, '%Y-%m-%dT%H:%M:%S.%f') END AS {0}"
+LATEST_SNAPSHOT_CSV_SQL = f"""
+SELECT * REPLACE (
+  {", ".join(f"nullif({c}, '') AS {c}" for c in ("product_name", "short_description", "url_key", "category_name", "seller_name", "brand_name", "authors", "badge_names"))},
+  {", ".join(_ISO_TEXT.format(c) for c in ("last_price_update", "last_sales_update", "last_rating_update"))},
+  {", ".join(f"CASE WHEN {c} THEN 'True' ELSE 'False' END AS {c}" for c in ("has_discount", "is_bestseller", "high_rating"))})
+FROM ({LATEST_SNAPSHOT_SQL}) s
+"""

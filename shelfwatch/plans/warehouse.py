@@ -38,7 +38,7 @@ from shelfwatch.functions.timestamps import ntz_literal
 from shelfwatch.operators.load_order import load_order_key, sequence
 from shelfwatch.operators.one_row import attach
 from shelfwatch.session import work_dir
-from shelfwatch.sources.snapshots import details_variant, landed_items, parsed_runs, readable_runs
+from shelfwatch.sources.snapshots import details_variant, landed_items, parsed_runs, readable_runs, shred_documents
 from shelfwatch.sources.tables import LOAD, LOADS, SCHEMAS, read_table, table_path
 
 REJECT_REASONS = ("failed", "bad_details", "null_id", "null_name", "null_price", "null_quantity_sold")
@@ -551,6 +551,22 @@ def tables_after(spark, root: str, before: dict[str, DataFrame]) -> dict[str, Da
     return after
 
 
+def load_documents(spark, landing: str, root: str, before: dict[str, DataFrame], files: str | list[str] = "all",
+                   load_time=None) -> DataFrame:
+    """Load JSON snapshot documents landed below ``landing`` into the warehouse at ``root``.
+
+    ``files`` chooses all documents, the latest one, or named ones.  Returns one
+    row for each chosen document with its outcome; one that can't be read is
+    passed over and counts nothing.
+    """
+    runs, items = shred_documents(spark, landing, files)
+    staged = load(root, runs, items, before, load_time)
+    report = update_report(runs, staged, before["products"], before["sellers"])
+    return (runs.select("file_name").join(report.withColumn("readable", F.lit(True)), "file_name", "left")
+            .select("file_name", F.coalesce("readable", F.lit(False)).alias("readable"),
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in report.columns if c != "file_name"]))
+
+
 # ------------------------------------------------------------------ equivalent SQL (DuckDB, tables as views)
 
 _ISO = r"'^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$'"

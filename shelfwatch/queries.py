@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import dedup, latest, profiling
 from shelfwatch.operators.one_row import attach
-from shelfwatch.plans import cleaning, features, landing, model, regularize, reports, warehouse
+from shelfwatch.plans import cleaning, daily, features, forecast, landing, model, regularize, repair, reports, warehouse
 from shelfwatch.sources import categories, csv, snapshots, tables
 from shelfwatch.functions.timestamps import ntz_literal
 from shelfwatch.session import work_dir
@@ -81,6 +81,29 @@ def product_features(spark: SparkSession, base: str, as_of=features.DEFAULT_AS_O
     return spark.read.parquet(paths["features"])
 
 
+def daily_sales(spark: SparkSession, base: str) -> DataFrame:
+    return daily.daily_sales(_t(spark, base, "sales_history"))
+
+
+def price_episodes(spark: SparkSession, base: str) -> DataFrame:
+    return daily.price_episodes(_t(spark, base, "price_history"), _t(spark, base, "sales_history"))
+
+
+def sales_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast daily sales; the model is saved, and its error on the last day logged."""
+    out = work_dir(spark, "sales_forecast")
+    daily.last_readings(_t(spark, base, "sales_history")).write.parquet(f"{out}/readings")
+    forecasts = forecast.forecast(spark.read.parquet(f"{out}/readings"), f"{out}/model")
+    forecasts.write.parquet(f"{out}/forecasts")
+    forecasts = spark.read.schema(forecasts.schema).parquet(f"{out}/forecasts")
+    log.info("sales_forecast: mean absolute error on the last day: %s", forecast.held_out_errors(forecasts).first())
+    return forecasts
+
+
+def seller_market_share(spark: SparkSession, base: str) -> DataFrame:
+    return features.seller_market_share(*[_t(spark, base, t) for t in ("products", "sales_history", "product_details", "sellers")])
+
+
 # ---------------------------------------------------------------- reports
 
 def _written(df: DataFrame, order, label: str) -> DataFrame:
@@ -115,6 +138,15 @@ def latest_snapshot_one_row(spark: SparkSession, base: str) -> DataFrame:
     return _written(df, None, "latest_snapshot_one_row")
 
 
+def latest_snapshot_csv(spark: SparkSession, base: str, name: str | None = None) -> DataFrame:
+    """Write the latest-state report as headed CSV files, in report order, and read their text back."""
+    products, sellers, prices, sales, ratings, details = _report_inputs(spark, base)
+    shown = reports.snapshot_text(reports.latest_snapshot(products, prices, sales, ratings, details, sellers, order=reports.snapshot_order()))
+    out = f"{work_dir(spark, 'latest_snapshot_csv')}/{csv.report_name('products_latest_snapshot', name)}"
+    csv.write_csv(shown, out)
+    return csv.read_csv(spark, out, shown.schema, missing_words=("",))
+
+
 def bestseller_flag(spark: SparkSession, base: str) -> DataFrame:
     return reports.bestseller_flag(_t(spark, base, "sales_history"))
 
@@ -230,6 +262,16 @@ def _regular(spark: SparkSession, base: str) -> DataFrame:
     return regularize.regularize_history(_t(spark, base, "price_history"), _t(spark, base, "products"))
 
 
+def regularized_price_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Write the list of (date, section) slots and each product's prices in them; return the matrix."""
+    out = work_dir(spark, "price_matrix")
+    slots = regularize.price_slots(regular := regularize_history(spark, base))
+    slots.write.parquet(f"{out}/slots")
+    matrix = regularize.price_matrix(regular, spark.read.schema(slots.schema).parquet(f"{out}/slots"))
+    matrix.write.parquet(f"{out}/matrix")
+    return spark.read.schema(matrix.schema).parquet(f"{out}/matrix")
+
+
 def daily_counts(spark: SparkSession, base: str) -> DataFrame:
     return regularize.daily_counts(_regular(spark, base))
 
@@ -360,6 +402,12 @@ def cleaning_audit(spark: SparkSession, base: str) -> DataFrame:
                                    _t(spark, base, "sellers"), _t(spark, base, "price_history"))
 
 
+def repair_histories(spark: SparkSession, base: str) -> DataFrame:
+    """Write the four histories without copies, rows of unknown products apart; return the counts."""
+    histories = {t: _t(spark, base, t) for t in tables.HISTORY_TABLES}
+    return repair.repair_histories(histories, _t(spark, base, "products"), work_dir(spark, "repaired"))
+
+
 def describe_table(spark: SparkSession, base: str) -> DataFrame:
     prices = _t(spark, base, "price_history")
     products = _t(spark, base, "products")

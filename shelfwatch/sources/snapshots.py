@@ -13,6 +13,8 @@ Items re-delivered with the same file and position are copies and count once.
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,26 +43,76 @@ DOCUMENT_SCHEMA = T.StructType([
     T.StructField("_corrupt_record", T.StringType())])
 
 
-def read_snapshot_documents(spark: SparkSession, path: str, glob: str = "parallel_crawl_results_*.json"):
+SNAPSHOT_GLOB = "parallel_crawl_results_*.json"
+
+
+def _below(path, folder: str) -> Column:
+    """A file's name below the landing folder, from its full path."""
+    root = urlsplit(folder).path.rstrip("/") + "/"
+    return F.substr(path, F.instr(path, root) + len(root))
+
+
+def _document_files(spark: SparkSession, path: str | list[str], glob: str) -> DataFrame:
+    return (spark.read.schema(DOCUMENT_SCHEMA)
+            .option("multiLine", True).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "_corrupt_record")
+            .option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+            .json(path))
+
+
+def read_snapshot_documents(spark: SparkSession, path: str, glob: str = SNAPSHOT_GLOB):
     """Read landed multi-line JSON documents into ``(crawl_runs, snapshot_items)``.
 
     Each document is one task (multi-line JSON cannot be split).  A document
     that does not parse yields a run row with NULL times, so it is reported as
     unreadable and skipped by the loaders while the rest continue.
     """
-    docs = (spark.read.schema(DOCUMENT_SCHEMA)
-            .option("multiLine", True).option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", "_corrupt_record")
-            .option("pathGlobFilter", glob).option("recursiveFileLookup", True)
-            .json(path)
-            .withColumn("file_name", F.col("_metadata.file_path")))
+    docs = _document_files(spark, path, glob).withColumn("file_name", F.col("_metadata.file_path"))
     runs = docs.select("file_name", "start_time", "end_time", "duration_seconds")
     items = (docs.select("file_name", F.posexplode("all_products").alias("position", "item"))
              .select("file_name", F.col("position").cast("int"), "item.*"))
     return runs, items
 
 
-def list_snapshot_files(spark: SparkSession, path: str, glob: str = "parallel_crawl_results_*.json") -> DataFrame:
+def choose_snapshot_files(spark: SparkSession, folder: str, files: str | list[str] = "all", glob: str = SNAPSHOT_GLOB) -> list[str]:
+    """Paths to read for ``files``: ``"all"``, ``"latest"`` in load order, or names below ``folder``.
+
+    A named file that isn't there is an error.
+    """
+    if files == "all":
+        return [folder]
+    listed = list_snapshot_files(spark, folder, glob).select(_below(F.col("file_name"), folder).alias("name"), "load_rank")
+    if files == "latest":
+        chosen = [r.name for r in listed.orderBy(F.desc("load_rank")).limit(1).collect()]
+    else:
+        found = {r.name for r in listed.where(F.col("name").isin(list(files))).collect()}
+        missing = sorted(set(files) - found)
+        if missing:
+            raise FileNotFoundError(f"no landed snapshot document: {', '.join(missing)}")
+        chosen = sorted(found)
+    return [f"{folder.rstrip('/')}/{name}" for name in chosen]
+
+
+def shred_documents(spark: SparkSession, folder: str, files: str | list[str] = "all", glob: str = SNAPSHOT_GLOB):
+    """Shred the chosen documents into ``(crawl_runs, snapshot_items)``, parsing each once.
+
+    Files are named by their path below ``folder``.  The rows are written to the
+    work folder, so later steps don't read the documents again.
+    """
+    shredded = work_dir(spark, "shredded_documents")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    paths = choose_snapshot_files(spark, folder, files, glob)
+    docs = _document_files(spark, paths, glob) if paths else spark.createDataFrame([], DOCUMENT_SCHEMA).withColumn("_metadata", F.struct(F.lit("").alias("file_path")))
+    rows = docs.select(_below(path, folder).alias("file_name"), "start_time", "end_time", "duration_seconds",
+                       F.posexplode_outer("all_products").alias("position", "item"))
+    rows = rows.select("file_name", "start_time", "end_time", "duration_seconds", F.col("position").cast("int"), "item.*")
+    rows.write.parquet(shredded)
+    rows = spark.read.schema(rows.schema).parquet(shredded)
+    return (rows.select("file_name", "start_time", "end_time", "duration_seconds").distinct(),
+            rows.where("position is not null").drop("start_time", "end_time", "duration_seconds"))
+
+
+def list_snapshot_files(spark: SparkSession, path: str, glob: str = SNAPSHOT_GLOB) -> DataFrame:
     """Landed snapshot files below ``path`` in load order, without reading them.
 
     The ``binaryFile`` source lists files with their size and modification
