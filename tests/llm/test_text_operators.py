@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -97,8 +98,38 @@ def test_matches_on_a_passage_that_many_texts_share(spark):
         same = words(rng, 12)
         texts += [passage + same + words(rng, 14), passage + same + words(rng, 14)]
     docs = spark.createDataFrame([(n, " ".join(text)) for n, text in enumerate(texts)], "doc_id int, text string")
-    found = {r.doc_id: (r.class_id, r.n_links) for r in order_minhash.near_copies(docs).collect()}
-    assert found == {n: (0, 1 if n in (0, 119) else 2) if n < 120 else (n - n % 2, 1) for n in range(240)}
+    found = {r.doc_id: r.class_id for r in order_minhash.near_copies(docs, exact=True).collect()}
+    assert found == {n: 0 if n < 120 else n - n % 2 for n in range(240)}
+    links = sorted(tuple(r) for r in order_minhash.near_links(docs, exact=True).collect())
+    assert links == [(n, n + 1) for n in range(119)] + [(n, n + 1) for n in range(120, 240, 2)]
+
+
+def crowd_of_copies(rng, n_copies):
+    """Copies of one text with every tenth to thirtieth word changed, and as many texts that share half of it."""
+    base = words(rng, 200)
+    copy = lambda: [f"new{rng.random()}" if rng.random() < 0.02 else w for w in base]
+    return [copy() for _ in range(n_copies)], [base[:100] + words(rng, 100) for _ in range(n_copies)]
+
+
+def test_copies_are_found_in_crowds_with_few_comparisons(spark):
+    rng = random.Random(17)
+    copies, others = crowd_of_copies(rng, 600)
+    shingled = [order_minhash.numbered(order_minhash.shingles(order_minhash.word_codes([w.encode() for w in t]))) for t in copies]
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(copies + others)], "doc_id int, text string")
+    found = {r.doc_id: r.class_id for r in order_minhash.near_copies(docs).collect()}
+    root = list(range(600))
+    find = lambda n: n if root[n] == n else find(root[n])
+    for a, b in itertools.combinations(range(600), 2):
+        common = len(np.intersect1d(shingled[a], shingled[b], assume_unique=True))
+        if common >= 0.8 * (len(shingled[a]) + len(shingled[b]) - common):
+            root[max(find(a), find(b))] = min(find(a), find(b))
+    classes = [[n for n in range(600) if find(n) == r] for r in range(600) if find(r) == r]
+    linked = [c for c in classes if len(c) > 1]
+    together = sum(Counter(found[n] for n in c).most_common(1)[0][1] for c in linked)
+    assert sum(map(len, linked)) > 300 and together >= 0.9 * sum(map(len, linked))
+    assert all(found[n] == n for n in range(600, 1200))
+    sketched = docs.select(order_minhash._sketch("text").alias("s")).select("s.text_id", "s.sketches")
+    assert order_minhash._candidates(sketched, exact=False).count() < 60 * 1200
 
 
 def test_repeated_lines_go_from_later_documents(spark):
