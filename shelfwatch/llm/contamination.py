@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwatch.llm.classes import packed, unpacked
 from shelfwatch.llm.words import word_spans, words_of
 
 WINDOW = 13
@@ -178,5 +179,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, max_words: int = MAX_W
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
-    """The rows of ``docs`` that are not contaminated, with their own columns."""
-    return _measured(docs, items, max_words).where(~F.col("_contaminated")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The rows of ``docs`` that are not contaminated, with all their own columns.
+
+    Null and empty texts are clean; repeated rows are judged alike and all stay or all go.
+    """
+    return unpacked(_measured(packed(docs), items, max_words).where(~F.col("_contaminated")), docs.columns)

@@ -12,16 +12,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _address(host, path) -> F.Column:
+    """A host in lower case and the parts of a path as written, without empty ones, joined by slashes."""
+    parts = F.filter(F.split(path, "/"), lambda part: part != "")
+    return F.array_join(F.concat(F.array(F.lower(host)), parts), "/")
+
+
+def listed_value(value) -> F.Column:
+    """A listed domain or URL beginning in the form that captures are looked up by."""
+    return _address(F.regexp_extract(value, "^([^/:]*)", 1), F.regexp_extract(value, "^[^/]*/(.*)$", 1))
+
+
 def listed_periods(entries: DataFrame) -> DataFrame:
     """(value, periods) of each listed domain or URL beginning.
 
     ``periods`` holds (category, since, until), until exclusive and null while
     still listed, both to the instant.  Entries that repeat what already holds
     start no new period; at equal times taking off wins.  Entries without a
-    value, category or date are ignored.
+    value, category or date are ignored.  Hosts are compared without regard to
+    case, paths as written; a slash at the end doesn't count.
     """
     states = (entries.where(F.col("value").isNotNull() & F.col("category").isNotNull() & F.col("dated").isNotNull())
-              .groupBy(F.lower("value").alias("value"), "category", F.col("dated").alias("since"))
+              .groupBy(listed_value(F.col("value")).alias("value"), "category", F.col("dated").alias("since"))
               .agg(F.min(F.coalesce("listed", F.lit(False))).alias("on")))
     each = Window.partitionBy("value", "category").orderBy("since")
     changes = states.withColumn("was", F.lag("on", 1, False).over(each)).where(F.col("on") != F.col("was"))
@@ -33,7 +45,7 @@ def lookup_values(url) -> F.Column:
     """The host, its parent domains of two labels or more, and the URL's beginnings at each slash."""
     address = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^?#]*)", 1)
     host = F.lower(F.regexp_extract(address, "^([^/:]*)", 1))
-    path = F.filter(F.split(F.lower(F.regexp_extract(address, "^[^/]*/(.*)$", 1)), "/"), lambda part: part != "")
+    path = F.filter(F.split(F.regexp_extract(address, "^[^/]*/(.*)$", 1), "/"), lambda part: part != "")
     labels = F.split(host, r"\.")
     last = F.greatest(F.size(labels) - 1, F.lit(1))
     domains = F.transform(F.sequence(F.lit(1), last), lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))

@@ -282,3 +282,26 @@ def test_lists_change_within_a_day(spark):
                        "page_id int, url string, fetched_at string", "fetched_at")
     assert {r.page_id: r.listed for r in url_lists.check_captures(captures, entries).collect()} == dict(enumerate(expected.values()))
     assert [len(r.periods) for r in url_lists.listed_periods(entries).collect()] == [2]
+
+
+def test_other_columns_keep_their_values_whatever_their_names(spark, tables):
+    names = ["_runs", "_words", "_found", "_text", "_text_hash", "_removed", "_id", "_hash", "rest", "row", "id", "hash", "_contaminated"]
+    rng = random.Random(2)
+    rows = [(n, " ".join(words(rng, 30)), *[f"{n}{c}" for c in names]) for n in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, " + ", ".join(f"`{c}` string" for c in names))
+    for apply in (lambda d: contamination.drop_contaminated(d, tables("benchmark")), line_edit_join.without_repeated_lines, order_minhash.keep_one):
+        out = apply(docs)
+        assert out.columns == docs.columns and sorted(map(tuple, out.collect())) == rows
+
+
+def test_short_lines_go_where_they_repeat_exactly(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\nOf."), (2, "One.\nAll rights reserved.\nOf.")], "doc_id int, text string")
+    assert {r.doc_id: r.text for r in line_edit_join.dedup_lines(docs).collect()} == {1: "All rights reserved.\nOf.", 2: "One.\nOf."}
+
+
+def test_listed_paths_keep_their_case_and_may_end_in_a_slash(spark):
+    captures = spark.sql("select id as page_id, url, timestamp_ntz'2025-01-02' as fetched_at from values "
+                         "(1, 'https://OK.example/shop/x'), (2, 'https://ok.example/secret'), (3, 'https://ok.example/Secret?a') as t(id, url)")
+    entries = spark.sql("select value, 'c' as category, true as listed, timestamp_ntz'2025-01-01' as dated from values "
+                        "('ok.example/shop/'), ('OK.example/Secret') as t(value)")
+    assert {r.page_id: r.listed for r in url_lists.check_captures(captures, entries).collect()} == {1: True, 2: False, 3: True}
