@@ -52,6 +52,13 @@ def describe_text(df: DataFrame, columns: list[str]) -> DataFrame:
     ).select("column", "count", "distinct", F.col("_m.v").alias("mode"), F.when(F.col("_m.v").isNotNull(), F.col("_m.c")).alias("mode_freq"))
 
 
+def _every_column(profile: DataFrame, numeric: list[str], text: list[str]) -> DataFrame:
+    """``profile`` with a row of no values for columns of empty tables."""
+    names = profile.sparkSession.createDataFrame([(c, None) for c in numeric] + [(c, 0) for c in text], "column string, _none bigint")
+    filled = {"count": F.coalesce("count", F.lit(0)), "distinct": F.coalesce("distinct", "_none")}
+    return names.join(profile, "column", "left").select(*[filled[c].alias(c) if c in filled else c for c in profile.columns])
+
+
 def describe(numeric: list[tuple[DataFrame, list[str]]], text: list[tuple[DataFrame, list[str]]]) -> DataFrame:
     """One row per profiled column; numeric rows carry moments and quartiles,
     text rows distinct count and mode."""
@@ -65,12 +72,12 @@ def describe(numeric: list[tuple[DataFrame, list[str]]], text: list[tuple[DataFr
         d = describe_text(df, cols)
         nulls = [F.lit(None).cast("double").alias(c) for c in ["mean", "std", "min", "q25", "q50", "q75", "max"]]
         parts.append(d.select("column", "count", "distinct", "mode", "mode_freq", *nulls))
-    return reduce(DataFrame.unionByName, parts)
+    return _every_column(reduce(DataFrame.unionByName, parts), [c for _, cols in numeric for c in cols], [c for _, cols in text for c in cols])
 
 
 def describe_approx(df: DataFrame, columns: list[str]) -> DataFrame:
-    return describe_numeric(df, columns, approximate=True).select(
-        "column", "count", "mean", "min", "q25", "q50", "q75", "max")
+    profile = describe_numeric(df, columns, approximate=True).withColumn("distinct", F.lit(None).cast("long"))
+    return _every_column(profile, columns, []).select("column", "count", "mean", "min", "q25", "q50", "q75", "max")
 
 
 def null_profile(df: DataFrame, non_zero_only: bool = False) -> DataFrame:

@@ -527,10 +527,13 @@ def snapshot_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 
 def snapshot_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Readable snapshot files with their counts; the names of unreadable ones are written beside."""
     runs, items = _landed(spark, base)
-    skipped = [r.file_name for r in warehouse.unreadable_files(runs).collect()]
-    if skipped:
-        log.warning("skipped unreadable snapshot files: %s", ", ".join(skipped))
+    skipped = work_dir(spark, "unreadable_files")
+    warehouse.unreadable_files(runs).write.parquet(skipped)
+    n = spark.read.parquet(skipped).count()
+    if n:
+        log.warning("skipped %d unreadable snapshot files, listed in %s", n, skipped)
     return warehouse.snapshot_scan(runs, items)
 
 

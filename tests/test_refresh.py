@@ -76,3 +76,21 @@ def test_a_product_may_be_called_none(spark, tmp_path):
     df = spark.createDataFrame([(n, x, None, None, 1, "c", dt.datetime(2025, 3, 1)) for n, x in enumerate(names)], tables.PRODUCTS)
     df.write.parquet(tables.table_path(str(tmp_path), "products"))
     assert sorted(r.name for r in q.csv_export(spark, str(tmp_path)).collect()) == sorted(names)
+
+
+def test_empty_tables_still_profile_every_column(spark):
+    empty = spark.createDataFrame([], "n double, t string")
+    rows = {r["column"]: r for r in profiling.describe([(empty, ["n"])], [(empty, ["t"])]).collect()}
+    assert {c: (r["count"], r["distinct"], r["mean"]) for c, r in rows.items()} == {"n": (0, None, None), "t": (0, 0, None)}
+    assert [r["count"] for r in profiling.describe_approx(empty, ["n"]).collect()] == [0]
+
+
+def test_full_detail_report_keeps_stored_rows_and_adds_full_ones(spark, sf_dir):
+    report = {r.id: r for r in q.full_detail_report(spark, sf_dir).collect()}
+    fields = {r.id: r for r in q.detail_json_fields(spark, sf_dir).collect()}
+    last = max(fields)
+    assert all(tuple(report[n][c] for c in ("brand_name", "authors", "spec_count", "badge_count", "badge_names")) == tuple(fields[n])[1:]
+               for n in report if n <= last)
+    new = [r for r in report.values() if r.id > last]
+    assert len(new) == warehouse.stored(warehouse.classified_items(*q._landed(spark, sf_dir))).count()
+    assert any(r.authors for r in new) and any(r.spec_count for r in new)
