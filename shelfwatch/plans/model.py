@@ -13,7 +13,6 @@ a product never moves between the two sides.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -66,8 +65,3 @@ def evaluate(predictions: DataFrame) -> DataFrame:
         F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).alias("rmse"),
         F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae"),
         F.sqrt(F.avg(F.pow(F.col("m") - F.col("label"), 2))).alias("baseline_rmse"))
-
-
-def rmse(predictions: DataFrame) -> float:
-    test = predictions.where(F.col("split") == "test").withColumn("label", F.col(TARGET).cast("double"))
-    return RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse").evaluate(test)

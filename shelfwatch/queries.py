@@ -712,12 +712,15 @@ def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def period_sales_model(spark: SparkSession, base: str) -> DataFrame:
     """Train the period-sales model on the feature table; return each product's
-    prediction with its train/test side (held-out metrics are logged)."""
+    prediction with its train/test side (held-out metrics are logged).  Without
+    products to learn from, predictions are null."""
     feats = features.product_features(_t(spark, base, "products"), _t(spark, base, "sales_history"),
                                       _t(spark, base, "price_history"), _t(spark, base, "rating_history"))
     path = work_dir(spark, "model_features")
     feats.write.mode("overwrite").parquet(path)
     frame = model.model_frame(spark.read.parquet(path), _t(spark, base, "products"))
+    if frame.where("split = 'train'").isEmpty():
+        return frame.select("product_id", "split", model.TARGET, F.lit(None).cast("double").alias("prediction"))
     fitted = model.train(frame)
     predictions = model.predict(fitted, frame)
     log.info("period sales model, held-out products: %s", model.evaluate(predictions).first())

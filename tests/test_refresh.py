@@ -94,3 +94,9 @@ def test_full_detail_report_keeps_stored_rows_and_adds_full_ones(spark, sf_dir):
     new = [r for r in report.values() if r.id > last]
     assert len(new) == warehouse.stored(warehouse.classified_items(*q._landed(spark, sf_dir))).count()
     assert any(r.authors for r in new) and any(r.spec_count for r in new)
+
+
+def test_model_of_empty_tables_predicts_nothing(spark, tmp_path):
+    for name in ("products", "sales_history", "price_history", "rating_history"):
+        spark.createDataFrame([], tables.SCHEMAS[name]).write.parquet(tables.table_path(str(tmp_path), name))
+    assert q.period_sales_model(spark, str(tmp_path)).count() == 0
