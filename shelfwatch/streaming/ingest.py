@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.plans import warehouse
-from shelfwatch.sources.snapshots import DOCUMENT_SCHEMA, distinct_items
+from shelfwatch.sources.snapshots import DOCUMENT_SCHEMA, distinct_items, landed_items
 from shelfwatch.sources.tables import SNAPSHOT_ITEMS
 
 OBSERVATION_COLUMNS = ["file_name", "position", "product_id", "crawl_timestamp", "price", "all_time_quantity_sold",
@@ -152,7 +152,7 @@ def process_batch(batch: DataFrame, batch_id: int, runs_loader, out_root: str) -
     spark = batch.sparkSession
     runs = runs_in_batch(batch) if runs_loader is None else runs_loader(spark)
     batch = _ready_items(batch.select(*SNAPSHOT_ITEMS.fieldNames()).where(F.col("position").isNotNull()), batch_id, runs, out_root)
-    classified = warehouse.with_payload_fields(warehouse.classified_items(runs, batch),
+    classified = warehouse.with_payload_fields(warehouse.classify(landed_items(runs, batch, distinct=False)),
                                                warehouse.LOADER_FIELDS).drop("v", "details")
     path = f"{out_root}/_staging/batch_id={batch_id}"
     warehouse.stored(classified).write.mode("overwrite").parquet(path)
