@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import dedup, latest, profiling
 from shelfwatch.operators.one_row import attach
-from shelfwatch.plans import cleaning, daily, features, forecast, landing, model, regularize, repair, reports, warehouse
+from shelfwatch.plans import cleaning, daily, demand, features, forecast, landing, model, regularize, repair, reports, warehouse
 from shelfwatch.sources import categories, csv, snapshots, tables
 from shelfwatch.functions.timestamps import ntz_literal
 from shelfwatch.session import work_dir
-from shelfwatch.streaming import ingest
+from shelfwatch.streaming import ingest, price_watch
 from shelfwatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -100,6 +100,22 @@ def sales_forecast(spark: SparkSession, base: str) -> DataFrame:
     return forecasts
 
 
+def category_trends(spark: SparkSession, base: str) -> DataFrame:
+    return demand.category_trends(*[_t(spark, base, t) for t in ("sales_history", "price_history", "products", "categories")])
+
+
+def forecast_training_set(spark: SparkSession, base: str) -> DataFrame:
+    """Write the training table for sales forecasts and return it."""
+    rows = demand.forecast_training_set(*[_t(spark, base, t) for t in ("sales_history", "price_history", "rating_history", "product_details")])
+    path = work_dir(spark, "forecast_training_set")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def price_response(spark: SparkSession, base: str) -> DataFrame:
+    return demand.price_response(*[_t(spark, base, t) for t in ("sales_history", "price_history", "products")])
+
+
 def seller_market_share(spark: SparkSession, base: str) -> DataFrame:
     return features.seller_market_share(*[_t(spark, base, t) for t in ("products", "sales_history", "product_details", "sellers")])
 
@@ -710,6 +726,15 @@ def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     return ingest.ingested(spark, f"{root}/tables")
 
 
+def stream_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Watch the landed items as a stream and return the price changes they bring."""
+    root = work_dir(spark, "stream_price_changes")
+    items = ingest.item_stream(spark, tables.table_path(base, "snapshot_items"))
+    price_watch.watch(spark, items, lambda s: _t(s, base, "crawl_runs"), lambda s: _t(s, base, "price_history"),
+                      f"{root}/tables", f"{root}/checkpoint")
+    return price_watch.current_changes(spark, f"{root}/tables")
+
+
 def period_sales_model(spark: SparkSession, base: str) -> DataFrame:
     """Train the period-sales model on the feature table; return each product's
     prediction with its train/test side (held-out metrics are logged).  Without
