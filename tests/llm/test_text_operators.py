@@ -142,6 +142,40 @@ def test_repeated_lines_go_from_later_documents(spark):
     assert all(found[n].text == f"{own[n]}\nshort" for n in range(1, 60))
 
 
+def test_long_lines_go_up_to_a_few_changed_words_like_brute_force(spark):
+    """Made-up lines of 15 to 90 words, each followed by one with words dropped, added or replaced."""
+    rng = random.Random(12)
+    lines = []
+    for n in range(150):
+        line = words(rng, rng.randint(15, 90))
+        other = list(line)
+        for _ in range(rng.randint(1, 5)):
+            at = rng.randrange(len(other))
+            other[at:at + 1] = rng.choice([[], ["#"], ["#", other[at]]])
+        lines += [line, other]
+
+    def apart(a, b):
+        row = list(range(len(b) + 1))
+        for n, x in enumerate(a, 1):
+            last, row = row, [n]
+            for m, y in enumerate(b):
+                row.append(min(last[m] + (x != y), last[m + 1] + 1, row[m] + 1))
+        return row[-1]
+
+    rows = [(n, " ".join(line)) for n, line in enumerate(lines)]
+    found = {r.doc_id: r.text for r in line_edit_join.dedup_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    gone = {n for n in range(1, 300, 2) if apart(lines[n - 1], lines[n]) <= min(min(len(lines[n - 1]), len(lines[n])) // 20, 3)}
+    assert 50 < len(gone) < 120 and {n for n, text in found.items() if text == ""} == gone
+
+
+def test_a_crowd_of_copies_with_changed_words_leaves_one_line(spark):
+    rng = random.Random(13)
+    line = words(rng, 66)
+    copies = [" ".join("#%d" % n if at == n % 66 else w for at, w in enumerate(line) if at != n % 61 + 3) for n in range(400)]
+    found = line_edit_join.dedup_lines(spark.createDataFrame(list(enumerate([" ".join(line), *copies])), "doc_id int, text string")).collect()
+    assert [r.doc_id for r in found if r.text] == [0]
+
+
 def test_one_edit_is_found_among_many_lines_with_a_common_half(spark):
     rng = random.Random(6)
     half = " ".join(words(rng, 12))
