@@ -8,12 +8,12 @@ into the other.  Texts that share a sketch are candidates.
 Where few texts share a sketch, all of them meet.  Where many do, they all meet
 the most typical one, the one whose sketches are shared most, and are then split
 by two, four, eight and sixteen sketches in a row until few are left together.
-So a text takes part in a bounded number of comparisons however large a crowd
-is.  Copies of one text find it, or one another, in some of the many groups;
-two texts at the threshold that share crowded sketches only can miss each other
-(see ``exact``).  A link counts when the longest common subsequence of shingles,
-aligned within the band that the threshold allows, makes up 0.8 of both texts
-together.
+That brings most copies together in few comparisons.  What is left of a crowd,
+texts that are in different classes so far, is then compared wherever two of
+them share one of their rarest shingles, as all texts above the threshold do, so
+no class stays in parts.  A link counts when the longest common subsequence of
+shingles, aligned within the band that the threshold allows, makes up 0.8 of
+both texts together.
 """
 
 from collections import defaultdict
@@ -23,11 +23,12 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwatch.llm.classes import connected, having, stored
+from shelfwatch.llm.rare_items import sharing_rare_items
 from shelfwatch.llm.words import words_of
 
 SHINGLE = 5
@@ -39,6 +40,8 @@ SKETCHES, PICKED = 16, 3
 CELLS = 1 << 20
 #: Texts that share their sketches and still all meet one another.
 FEW = 24
+#: Numbers of 64 bits that tell most texts apart before they are aligned.
+PARITIES = 8
 
 _ODD = np.random.default_rng(11).integers(1, 2 ** 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -156,23 +159,45 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=_SKETCHED.names)
 
 
+def parities(items: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the items falls into each of ``64 * PARITIES`` bins, as bits.
+
+    An item that only one of two sets has changes one bit, so two sets differ in at least as many items as bits.
+    """
+    odd = np.bincount((items % np.uint64(64 * PARITIES)).astype(np.int64), minlength=64 * PARITIES) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+@F.pandas_udf(T.StructType([T.StructField(name, T.ArrayType(T.LongType())) for name in ("items", "parities")]))
+def _numbered(codes: pd.Series) -> pd.DataFrame:
+    found = [numbered(shingles(np.frombuffer(data, np.uint16))) for data in codes]
+    return pd.DataFrame({"items": [x.view(np.int64) for x in found], "parities": [parities(x) for x in found]})
+
+
 @F.pandas_udf(T.DoubleType())
 def _similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     read = lambda data: shingles(np.frombuffer(data, np.uint16))
     return pd.Series([similarity(read(a), read(b)) for a, b in zip(left, right)], dtype="float64")
 
 
-def _candidates(texts: DataFrame, exact: bool) -> DataFrame:
-    """Pairs (a, b) to compare, from texts (text_id, sketches)."""
-    def shared(members: DataFrame) -> DataFrame:
-        sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-        return stored(members.join(sizes, "key"), "members")
+def _shared(members: DataFrame) -> DataFrame:
+    """The rows (key, ...) whose key others have too, with their number ``n``."""
+    sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    return stored(members.join(sizes, "key"), "members")
+
+
+def _members(texts: DataFrame) -> DataFrame:
+    """(key, text_id, first, n): the shared sketches of texts (text_id, sketches); ``first`` numbers a text's sketches."""
+    return _shared(texts.select("text_id", F.posexplode("sketches").alias("first", "key")))
 
+
+def _candidates(texts: DataFrame, exact: bool, members: DataFrame | None = None) -> DataFrame:
+    """Pairs (a, b) to compare first, from texts (text_id, sketches); with ``exact`` all that share a sketch."""
     def all_meet(members: DataFrame) -> DataFrame:
         side = lambda name: members.select("key", F.col("text_id").alias(name))
         return side("a").join(side("b"), "key").where("a < b").select("a", "b")
 
-    members = shared(texts.select("text_id", F.posexplode("sketches").alias("first", "key")))
+    members = members or _members(texts)
     if exact:
         return all_meet(members).distinct()
     # Few texts are in crowds, so only these carry all their sketches along.
@@ -189,12 +214,38 @@ def _candidates(texts: DataFrame, exact: bool) -> DataFrame:
             break
         in_a_row *= 2
         row = F.slice(F.concat("sketches", "sketches"), F.col("first") + 1, in_a_row)
-        members = shared(crowd.select("text_id", "first", "sketches", "typical", F.xxhash64("first", row).alias("key")))
+        members = _shared(crowd.select("text_id", "first", "sketches", "typical", F.xxhash64("first", row).alias("key")))
         pairs.append(all_meet(members.where(F.col("n") <= FEW)))
         crowd = members.where(F.col("n") > FEW).drop("n")
     return reduce(DataFrame.unionByName, pairs).distinct()
 
 
+def _between_classes(members: DataFrame, links: DataFrame, sketched: DataFrame) -> DataFrame | None:
+    """Pairs (a, b) of crowded texts that may match though ``links`` leave them in different classes; none if no crowd has two.
+
+    Two texts that match have four fifths of the larger one's shingles in
+    common, and eight ninths of the smaller one's.
+    """
+    crowds = members.where(F.col("n") > FEW).select("key", "text_id")
+    if crowds.isEmpty():
+        return None
+    classed = crowds.join(connected(links).withColumnRenamed("node", "text_id"), "text_id", "left").withColumn("class", F.coalesce("root", "text_id"))
+    mixed = classed.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b").select("key")
+    apart = stored(classed.join(mixed, "key").select("text_id", "class").distinct(), "apart")
+    if apart.isEmpty():
+        return None
+    codes = having(sketched.select("text_id", "codes"), apart.select("text_id"), "text_id").groupBy("text_id").agg(F.any_value("codes").alias("codes"))
+    sets = codes.select("text_id", _numbered("codes").alias("set")).select("text_id", "set.*").join(apart, "text_id").withColumn("size", F.size("items"))
+    lead = lambda share: (F.col("size") - F.ceil(F.col("size") * share - 1e-9) + 1).cast("int")
+    pairs = sharing_rare_items(sets.select(F.struct("text_id", "class", "size", "parities").alias("of"), "size", "items",
+                                           lead(2 * SIMILARITY / (1 + SIMILARITY)).alias("lead"), lead(SIMILARITY).alias("lead_longer")))
+    total = F.col("one.size") + F.col("other.size")
+    differ = reduce(Column.__add__, [F.bit_count(F.col("one.parities")[n].bitwiseXOR(F.col("other.parities")[n])) for n in range(PARITIES)])
+    near = differ <= total * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9
+    return (pairs.where((F.col("one.class") != F.col("other.class")) & near)
+            .select(F.least("one.text_id", "other.text_id").alias("a"), F.greatest("one.text_id", "other.text_id").alias("b")).distinct())
+
+
 def _links(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
     """The pairs that alignment confirms; only texts in some pair are fetched."""
     pairs = stored(pairs, "pairs")
@@ -211,7 +262,10 @@ def _sketched_and_linked(docs: DataFrame, exact: bool) -> tuple[DataFrame, DataF
     sketched = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _sketch("text").alias("_s"))
                       .select("doc_id", "text_hash", "_s.*"), "sketched")
     texts = sketched.groupBy("text_id").agg(F.any_value("sketches").alias("sketches"))
-    return sketched, stored(_links(_candidates(texts, exact), sketched), "links")
+    members = _members(texts)
+    links = stored(_links(_candidates(texts, exact, members), sketched), "links")
+    rest = None if exact else _between_classes(members, links, sketched)
+    return sketched, links if rest is None else links.unionByName(stored(_links(rest, sketched), "links"))
 
 
 def _grouped(docs: DataFrame, exact: bool = False) -> DataFrame:
@@ -222,7 +276,10 @@ def _grouped(docs: DataFrame, exact: bool = False) -> DataFrame:
 
 
 def near_links(docs: DataFrame, exact: bool = False) -> DataFrame:
-    """(a, b): pairs of different texts found to match, each text named by its smallest document id."""
+    """(a, b): pairs of different texts that match, each text named by its smallest document id.
+
+    They join every class; ``exact`` gives all pairs inside large classes too.
+    """
     sketched, links = _sketched_and_linked(docs, exact)
     first = sketched.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
     return (links.join(first.select(F.col("text_id").alias("a"), F.col("doc_id").alias("left")), "a")
@@ -234,9 +291,9 @@ def near_copies(docs: DataFrame, exact: bool = False) -> DataFrame:
     """One row for each document: its class of near copies.
 
     ``class_id`` is the smallest id in the class and ``class_size`` counts its
-    documents.  ``exact`` compares every two texts that share a sketch, which
-    takes time with the square of the largest crowd.  Case and punctuation
-    don't count.  Null texts and texts without words are copies of one another.
+    documents.  ``exact`` gives the same classes by comparing every two texts that
+    share a sketch, which takes time with the square of the largest crowd.  Case
+    and punctuation don't count.  Null texts and texts without words are copies of one another.
     A null id is smaller than any other.  Repeated rows are copies, and other
     columns of ``docs`` are left out, so their names can't clash.
     """

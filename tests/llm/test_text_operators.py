@@ -104,6 +104,20 @@ def test_matches_on_a_passage_that_many_texts_share(spark):
     assert links == [(n, n + 1) for n in range(119)] + [(n, n + 1) for n in range(120, 240, 2)]
 
 
+def test_crowds_keep_every_class_whole(spark):
+    """Made-up revisions, each matching only the next, and pairs, all with most of their words in common: no comparison may be left out."""
+    rng = random.Random(13)
+    passage = words(rng, 174)
+    parts = [words(rng, 13) for _ in range(121)]
+    texts = [passage + a + b for a, b in zip(parts, parts[1:])]
+    for _ in range(60):
+        same = words(rng, 12)
+        texts += [passage + same + words(rng, 14), passage + same + words(rng, 14)]
+    docs = spark.createDataFrame([(n, " ".join(text)) for n, text in enumerate(texts)], "doc_id int, text string")
+    expected = {n: 0 if n < 120 else n - n % 2 for n in range(240)}
+    assert {r.doc_id: r.class_id for r in order_minhash.near_copies(docs).collect()} == expected
+
+
 def crowd_of_copies(rng, n_copies):
     """Copies of one text with every tenth to thirtieth word changed, and as many texts that share half of it."""
     base = words(rng, 200)
