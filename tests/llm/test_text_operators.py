@@ -116,6 +116,7 @@ def test_crowds_keep_every_class_whole(spark):
     docs = spark.createDataFrame([(n, " ".join(text)) for n, text in enumerate(texts)], "doc_id int, text string")
     expected = {n: 0 if n < 120 else n - n % 2 for n in range(240)}
     assert {r.doc_id: r.class_id for r in order_minhash.near_copies(docs).collect()} == expected
+    assert {r.doc_id for r in order_minhash.keep_one(docs).collect()} == set(expected.values())
 
 
 def crowd_of_copies(rng, n_copies):
