@@ -75,3 +75,11 @@ def test_products_report_is_written_in_parallel(spark, sf_dir):
         spark.conf.unset(merged)
     assert len(found.inputFiles()) > 1
     assert found.count() == read_table(spark, sf_dir, "products").count()
+
+
+def test_large_reports_are_cut_into_files_that_several_tasks_can_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "FILE_ROWS", 10)
+    rows = spark.range(35).coalesce(1).selectExpr("id", "concat('line', chr(10), id) AS text")
+    csv.write_csv(rows, str(tmp_path / "report"))
+    assert len(list((tmp_path / "report").glob("*.csv"))) == 4
+    assert sorted(csv.read_csv(spark, str(tmp_path / "report"), rows.schema).collect()) == sorted(rows.collect())
