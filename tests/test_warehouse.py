@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwatch import queries as q
 from shelfwatch.plans import warehouse as w
 from shelfwatch.sources.snapshots import observations
 from shelfwatch.sources.tables import read_table
@@ -108,3 +109,9 @@ def test_reloading_a_file_doubles_history(spark):
         runs.schema))
     st = w.stored(w.classified_items(runs2, twice))
     assert st.count() == 2 * 4 + 2 + 1
+
+
+def test_payloads_are_parsed_before_they_are_filtered(spark, sf_dir, capsys):
+    for job in (q.new_vs_updated, q.ingest_report, q.sellers_insert_new):
+        job(spark, sf_dir).explain()
+        assert "parse_json" not in capsys.readouterr().out
