@@ -12,19 +12,26 @@ and its earliest line settles the others without any pairs.
 
 Long lines are joined a second time with words in place of characters: one
 changed, added or missing word is allowed for every ``WORDS_PER_EDIT``, up to
-``MOST_WORDS``.  Segments and keys are the same as above, and for the distance
-every word is coded as one character.  Where many lines share a segment, each meets
-the earliest line of those that it shares most segments with.
+``MOST_WORDS``, and for the distance every word is coded as one character.  Two
+lines that differ in so few words share two of their rarest ones, so they meet
+under pairs of these.  Where many lines share such a pair, all meet the
+earliest one first; those that it doesn't settle meet every earlier line there.
 
 The earliest of the alike lines stays, in order of document id and line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import combinations
+from zlib import crc32
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.classes import MAX_SENT, having, packed, stored, unpacked
+from shelfwatch.llm.rare_items import BINS, bin_counts
 
 EDITS = 1
 #: Shorter lines must be equal, as they come within an edit by chance; still shorter ones are even equal by chance and are left alone.
@@ -35,16 +42,18 @@ WORDS_PER_EDIT, MOST_WORDS = 20, 3
 FEW = 16
 #: Finer parts for segments that more lines share.
 PARTS = 12
+#: Numbers of 64 bits that tell most crowded lines apart before they are compared.
+PARITIES = 4
 
 
-def _segment_keys(line, size, longer: int, edits: int, cut=F.substring) -> F.Column:
+def _segment_keys(line, size, longer: int, edits: int) -> F.Column:
     """Hashes of the segments that a line within ``edits``, and shorter by ``longer``, may share with this one."""
     keys, other = [], size - longer
     width = F.floor(other / (edits + 1)).cast("int")
     for n in range(edits + 1):
         start, length = width * n + 1, width if n < edits else other - width * n
         for shift in range(max(-n, longer - (edits - n)), min(n, longer + (edits - n)) + 1):
-            keys.append(F.xxhash64(other, F.lit(n), cut(line, start + shift, length)))
+            keys.append(F.xxhash64(other, F.lit(n), F.substring(line, start + shift, length)))
     return F.array(*keys)
 
 
@@ -64,11 +73,29 @@ def _words_apart(size) -> F.Column:
     return F.least(F.floor(size / WORDS_PER_EDIT), F.lit(MOST_WORDS))
 
 
-def _word_keys(words) -> F.Column:
-    """Keys of a line, given as hashes of its words, for every shorter line that it may be compared with; none for short lines."""
-    size, none = F.size(words), F.array().cast("array<bigint>")
-    return F.concat(*[F.when(_words_apart(size - longer) == edits, _segment_keys(words, size, longer, edits, F.slice)).otherwise(none)
-                      for edits in range(1, MOST_WORDS + 1) for longer in range(edits + 1)])
+def rare_word_pairs(line: str, counts: list[int]) -> list[int]:
+    """Keys of which a line has one in common with every line that it is within the allowed words of; none for short lines.
+
+    ``counts`` tells how common the words of each bin are.  If each of two lines
+    has at most n words that the other lacks, two of the common words are among
+    the n + 2 rarest of both.  Two marks after the last word stand for common
+    words where a line repeats nearly all of its own.
+    """
+    words = line.split(" ")
+    apart = min((len(words) + 1) // WORDS_PER_EDIT, MOST_WORDS)
+    if not apart:
+        return []
+    ranked = sorted({counts[code % BINS] << 32 | code for code in map(crc32, {word.encode("utf-8", "replace") for word in words})})
+    rarest = [code & 0xFFFFFFFF for code in ranked[:apart + 2]] + [0, 1]
+    return [(a << 32 | b) - (1 << 63) for a, b in combinations(rarest[:apart + 2], 2)]
+
+
+def _word_keys(docs: DataFrame, line: Column) -> Column:
+    """``rare_word_pairs`` of a line by how common words are in ``docs``."""
+    words = docs.select(F.explode(F.split("text", "[ \n]+")).alias("word"))
+    counts = bin_counts(words.select(F.crc32("word").alias("item"))).tolist()
+    keys = F.pandas_udf(lambda lines: pd.Series([None if x is None else np.array(rare_word_pairs(x, counts), np.int64) for x in lines], dtype=object), "array<bigint>")
+    return keys(line)
 
 
 def _part(size, number) -> tuple[F.Column, F.Column]:
@@ -108,7 +135,9 @@ def _without_one(key, number, line) -> F.Column:
 
 def _lines(docs: DataFrame, least: int = LEAST_CHARS) -> DataFrame:
     """(place, line_id, line) of every line long enough; ``place`` orders lines by document and position."""
-    split = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    # Hashed before the split, so that no line carries its whole text along.
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    split = hashed.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     return (split.where(F.length("line") >= least)
             .select(F.struct("doc_id", "text_hash", "at").alias("place"), F.unhex(F.md5("line")).alias("line_id"), "line"))
 
@@ -128,12 +157,31 @@ def _meetings(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_earliest(crowds: DataFrame, places: DataFrame) -> DataFrame:
-    """Pairs of each crowded line with the earliest line of its crowds, the one that most of its keys lead to."""
-    crowds = crowds.select("key", "id")
+    """Pairs of each crowded line with the earliest line of each of its crowds."""
     first = crowds.join(places, "id").groupBy("key").agg(F.min_by("id", "place").alias("first"))
-    shared = crowds.join(first, "key").where("id != first").groupBy("id", "first").agg(F.count("*").alias("n"))
-    best = shared.groupBy("id").agg(F.max(F.struct("n", "first")).alias("best"))
-    return best.select(F.least("id", "best.first").alias("a"), F.greatest("id", "best.first").alias("b"))
+    return (crowds.join(first, "key").where("id != first")
+            .select(F.least("id", "first").alias("a"), F.greatest("id", "first").alias("b")).distinct())
+
+
+def _parities(line) -> F.Column:
+    """Whether an odd number of the line's words falls into each of ``64 * PARITIES`` bins, as bits; a changed word changes two at most."""
+    bins = F.transform(F.split(line, " +"), lambda word: F.pmod(F.xxhash64(word), F.lit(64 * PARITIES)).cast("int"))
+    bit = lambda at: F.call_function("shiftleft", F.lit(1).cast("long"), at % 64)
+    return F.array(*[F.aggregate(F.filter(bins, lambda at, n=n: F.floor(at / 64) == n), F.lit(0).cast("long"), lambda bits, at: bits.bitwiseXOR(bit(at)))
+                     for n in range(PARITIES)])
+
+
+def _with_all_earlier(crowds: DataFrame, texts: DataFrame, settled: DataFrame) -> DataFrame:
+    """Pairs of each crowded line that isn't among the ``settled`` ones with every earlier line of its crowds that may be alike."""
+    known = having(texts, crowds.select("id").distinct(), "id").select(
+        "id", F.struct("id", "line_id", "place", F.size(F.split("line", " +")).alias("size"), _parities(F.col("line")).alias("parities")).alias("of"))
+    crowds = stored(crowds.join(known, "id").select("key", "of"), "crowds")
+    one = crowds.join(settled, F.col("of.line_id") == settled["line_id"], "left_anti").select("key", F.col("of").alias("one"))
+    differ = sum((F.bit_count(F.col("of.parities")[n].bitwiseXOR(F.col("one.parities")[n])) for n in range(PARITIES)), F.lit(0))
+    apart = _words_apart(F.least("of.size", "one.size"))
+    near = (F.abs(F.col("of.size") - F.col("one.size")) <= apart) & (differ <= 2 * apart)
+    return (one.join(crowds, "key").where((F.col("of.place") < F.col("one.place")) & near)
+            .select(F.least("of.id", "one.id").alias("a"), F.greatest("of.id", "one.id").alias("b")).distinct())
 
 
 def _alike(one, other) -> F.Column:
@@ -143,6 +191,13 @@ def _alike(one, other) -> F.Column:
     return (F.levenshtein(one, other, EDITS) >= 0) | ((apart >= 0) & (apart <= _words_apart(F.least(size(one), size(other)))))
 
 
+def _later_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(line_id) of the later line of each pair (a, b) of alike lines."""
+    side = lambda name: texts.select(F.col("id").alias(name), F.struct("line_id", "place", "line").alias(f"of_{name}"))
+    alike = pairs.join(side("a"), "a").join(side("b"), "b").where(_alike(F.col("of_a.line"), F.col("of_b.line")))
+    return alike.select(F.when(F.col("of_a.place") < F.col("of_b.place"), F.col("of_b.line_id")).otherwise(F.col("of_a.line_id")).alias("line_id"))
+
+
 def _later_in_crowds(crowds: DataFrame) -> DataFrame:
     """Lines within one edit of an earlier one under the same key, from rows (key, number, line_id, line, place)."""
     cut = crowds.select("line_id", "place", F.explode(_without_one(F.col("key"), F.col("number"), F.col("line"))).alias("cut"))
@@ -162,24 +217,25 @@ def _later(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     pairs, crowded = _meetings(distinct.select(short, F.explode("keys").alias("key")))
     again = having(_lines(docs).select("line_id", "line", short), crowded.select("id").distinct(), "id").dropDuplicates(["line_id"])
     finer, still = _meetings(again.select("id", F.posexplode(_finer_keys(F.col("line"), F.length("line"))).alias("number", "key")))
-    earliest = _with_earliest(crowded, distinct.select(short, "place"))
-    pairs = stored(pairs.unionByName(finer).unionByName(earliest).distinct(), "pairs")
+    by_words, alike_words = _meetings(distinct.select(short, F.explode("word_keys").alias("key")))
+    crowds = stored(alike_words.select("key", "id"), "crowds")
+    earliest = _with_earliest(crowds, distinct.select(short, "place"))
+    pairs = stored(pairs.unionByName(finer).unionByName(by_words).unionByName(earliest).distinct(), "pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(still.select("id")).distinct()
     texts = having(_lines(docs).select("line_id", "line", short), asked, "id").groupBy("line_id").agg(F.any_value("line").alias("line"))
     texts = stored(texts.join(distinct.select("line_id", "place"), "line_id").select("*", short), "texts")
-    side = lambda name: texts.select(F.col("id").alias(name), F.struct("line_id", "place", "line").alias(f"of_{name}"))
-    alike = pairs.join(side("a"), "a").join(side("b"), "b").where(_alike(F.col("of_a.line"), F.col("of_b.line")))
-    later = alike.select(F.when(F.col("of_a.place") < F.col("of_b.place"), F.col("of_b.line_id")).otherwise(F.col("of_a.line_id")).alias("line_id"))
-    return later.unionByName(_later_in_crowds(still.join(texts, "id"))).distinct()
+    later = stored(_later_of(pairs, texts).unionByName(_later_in_crowds(still.join(texts, "id"))).distinct(), "later")
+    return later.unionByName(_later_of(_with_all_earlier(crowds, texts, later), texts)).distinct()
 
 
 def _repeated(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, removed) of the documents that hold repeated lines; ``removed`` lists line numbers from 0."""
     lines = _lines(docs, LEAST_EQUAL_CHARS)
-    keys = F.when(F.length("line") >= LEAST_CHARS, F.concat(_character_keys(F.col("line")), _word_keys(F.col("words"))))
+    long = F.length("line") >= LEAST_CHARS
+    keys, word_keys = F.when(long, _character_keys(F.col("line"))), _word_keys(docs, F.when(long, F.col("line")))
     distinct = stored(
-        lines.withColumn("words", F.transform(F.split("line", " +"), lambda word: F.xxhash64(word))).select("place", "line_id", keys.alias("keys"))
-        .groupBy("line_id").agg(F.min("place").alias("place"), F.count("*").alias("n"), F.any_value("keys").alias("keys")),
+        lines.select("place", "line_id", keys.alias("keys"), word_keys.alias("word_keys"))
+        .groupBy("line_id").agg(F.min("place").alias("place"), F.count("*").alias("n"), F.any_value("keys").alias("keys"), F.any_value("word_keys").alias("word_keys")),
         "lines")
     later = stored(_later(docs, distinct), "later").withColumn("later", F.lit(True))
     repeated = (distinct.join(later, "line_id", "left").where((F.col("n") > 1) | F.col("later"))

@@ -9,6 +9,7 @@ miss each other.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,19 @@ from shelfwatch.llm.classes import stored
 
 #: Sets under one item that a task pairs with all others there.
 BLOCK = 1000
+#: Items are counted by bins, so that the counts stay small enough for every task.
+BINS = 1 << 16
+
+
+def bin_counts(items: DataFrame) -> np.ndarray:
+    """How many of the rows (item) fall into each of ``BINS`` bins, by the remainder.
+
+    An order by these counts puts rare items first, but for the few in a bin with a common one.
+    """
+    found = items.groupBy(F.pmod("item", F.lit(BINS)).cast("int").alias("bin")).agg(F.count("*").alias("n")).where("bin is not null").toArrow()
+    counts = np.zeros(BINS, np.int64)
+    counts[found["bin"].to_numpy()] = found["n"].to_numpy()
+    return counts
 
 
 def sharing_rare_items(sets: DataFrame) -> DataFrame:

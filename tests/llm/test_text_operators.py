@@ -191,6 +191,18 @@ def test_a_crowd_of_copies_with_changed_words_leaves_one_line(spark):
     assert [r.doc_id for r in found if r.text] == [0]
 
 
+def test_changed_words_are_found_where_every_part_of_a_line_is_common(spark):
+    """Made-up lines of four parts, each part in many lines; any two differ in four words, and each has a copy with one changed."""
+    rng = random.Random(14)
+    parts = [words(rng, 13) for _ in range(4)]
+    lines = [[w for part, n in zip(parts, (a, b, c, (a + b + c) % 4)) for w in [*part[:6], f"one{n}", f"two{n}", *part[6:]]]
+             for a, b, c in itertools.product(range(4), repeat=3)]
+    copies = [line[:at] + ["changed"] + line[at + 1:] for line in lines for at in [15 * rng.randrange(4) + rng.choice([4, 5, 8, 9])]]
+    rows = [(n, " ".join(line)) for n, line in enumerate(lines + copies)]
+    found = line_edit_join.dedup_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r.doc_id for r in found if r.text} == set(range(len(lines)))
+
+
 def test_one_edit_is_found_among_many_lines_with_a_common_half(spark):
     rng = random.Random(6)
     half = " ".join(words(rng, 12))
