@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: About how many rows one task groups, which bounds its memory.
+TASK_ROWS = 100_000
+
 
 def repair_history(history: DataFrame, products: DataFrame, path: str, name: str) -> DataFrame:
     """Write a history without copies, orphans apart, and return its row counts.
@@ -14,9 +17,14 @@ def repair_history(history: DataFrame, products: DataFrame, path: str, name: str
     Rows equal in everything but id are copies of the one with the lowest id.
     What stays goes below ``path/kept``, rows of products that aren't in
     ``products`` below ``path/orphans``, in one pass over the history.
+
+    Rows are dealt out before they are grouped.  Grouping them where they are
+    read would hold all texts of a file split at once, and these take many times
+    the memory that they take in the file.
     """
     spark, others = history.sparkSession, [c for c in history.columns if c != "id"]
-    unique = history.groupBy(*others).agg(F.min("id").alias("id"), F.count("*").alias("_rows"))
+    dealt = history.repartition(history.count() // TASK_ROWS + 1, *others)
+    unique = dealt.groupBy(*others).agg(F.min("id").alias("id"), F.count("*").alias("_rows"))
     known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known")).distinct()
     part = F.when(F.col("_known"), "kept").otherwise("orphans")
     marked = unique.join(known, "product_id", "left").select(*history.columns, "_rows", part.alias("part"))

@@ -31,6 +31,15 @@ def test_copies_go_and_orphans_stand_apart(spark, products, tmp_path):
     assert counts(prices.limit(0), "none") == ("price_history", 0, 0, 0, 0)
 
 
+def test_tasks_group_a_bounded_number_of_rows(spark, products, tmp_path, monkeypatch):
+    monkeypatch.setattr(repair, "TASK_ROWS", 100, raising=False)
+    products.write.parquet(str(tmp_path / "products"))  # a small file, so the join leaves the parts as they are
+    stored, out = spark.read.parquet(str(tmp_path / "products")), tmp_path / "many"
+    numbers = spark.range(2000).select("id", (F.col("id") % 2 + 1).alias("product_id"), (F.col("id") % 1900).alias("price"))
+    assert tuple(repair.repair_history(numbers, stored, str(out), "prices").first()) == ("prices", 2000, 100, 0, 1900)
+    assert len(list((out / "part=kept").glob("*.parquet"))) > 15
+
+
 def test_matrix_lines_up_all_products(spark):
     day = lambda n: dt.date(2025, 3, n)
     rows = [(1, "a", day(1), "20h30-1h", 5.0), (1, "a", day(3), "10h-13h", 0.0), (2, "b", day(1), "10h-13h", 2.0), (3, "c", day(3), "15h30-17h30", 4.0)]
