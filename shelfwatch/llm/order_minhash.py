@@ -237,12 +237,12 @@ def _between_classes(members: DataFrame, links: DataFrame, sketched: DataFrame)
     codes = having(sketched.select("text_id", "codes"), apart.select("text_id"), "text_id").groupBy("text_id").agg(F.any_value("codes").alias("codes"))
     sets = codes.select("text_id", _numbered("codes").alias("set")).select("text_id", "set.*").join(apart, "text_id").withColumn("size", F.size("items"))
     lead = lambda share: (F.col("size") - F.ceil(F.col("size") * share - 1e-9) + 1).cast("int")
-    pairs = sharing_rare_items(sets.select(F.struct("text_id", "class", "size", "parities").alias("of"), "size", "items",
+    pairs = sharing_rare_items(sets.select(F.struct("text_id", "size", "parities").alias("of"), "class", "size", "items",
                                            lead(2 * SIMILARITY / (1 + SIMILARITY)).alias("lead"), lead(SIMILARITY).alias("lead_longer")))
     total = F.col("one.size") + F.col("other.size")
     differ = reduce(Column.__add__, [F.bit_count(F.col("one.parities")[n].bitwiseXOR(F.col("other.parities")[n])) for n in range(PARITIES)])
     near = differ <= total * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9
-    return (pairs.where((F.col("one.class") != F.col("other.class")) & near)
+    return (pairs.where(near)
             .select(F.least("one.text_id", "other.text_id").alias("a"), F.greatest("one.text_id", "other.text_id").alias("b")).distinct())
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfwatch.llm import (contamination, html_paths, line_crf, line_edit_join, neighbour_quality, order_minhash, packing,
                             toxic_segments, url_lists)
 from shelfwatch.llm.classes import connected
+from shelfwatch.llm.rare_items import sharing_rare_items
 from shelfwatch.sources.tables import read_table
 
 ODD = [(1, None), (2, ""), (3, "one"), (3, "one"), (None, "x " * 30), (4, "\n\n"), (5, "word " * 40_000)]
@@ -119,6 +120,19 @@ def test_crowds_keep_every_class_whole(spark):
     assert {r.doc_id for r in order_minhash.keep_one(docs).collect()} == set(expected.values())
 
 
+def test_sets_meet_by_rare_items_only_across_classes(spark):
+    """Made-up sets with many common items: those that overlap by four fifths meet if their classes differ, and no others of a class do."""
+    rng = random.Random(19)
+    base = [rng.getrandbits(62) - (1 << 61) for _ in range(60)]
+    sets = [base[:50 + n % 10] + [rng.getrandbits(62) for _ in range(n % 4 * 3)] for n in range(80)]
+    rows = [(n, n // 70, len(items), items, len(items) - -(-8 * len(items) // 9) + 1, len(items) - -(-4 * len(items) // 5) + 1) for n, items in enumerate(sets)]
+    found = sharing_rare_items(spark.createDataFrame(rows, "of int, class int, size int, items array<bigint>, lead int, lead_longer int"))
+    met = {frozenset(pair) for pair in found.collect()}
+    apart = {frozenset((a, b)) for a in range(70) for b in range(70, 80)}
+    alike = {pair for pair in apart for a, b in [pair] if len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})}
+    assert alike and alike <= met <= apart
+
+
 def crowd_of_copies(rng, n_copies):
     """Copies of one text with every tenth to thirtieth word changed, and as many texts that share half of it."""
     base = words(rng, 200)
